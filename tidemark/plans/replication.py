@@ -19,13 +19,14 @@ from tidemark.session import work_location
 from tidemark.sources.tables import read_change_feed, read_table, table_path
 
 
-def _feed(spark: SparkSession, folder: str) -> DataFrame:
+def change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The change feed of a folder, read with its declared schema."""
     return read_change_feed(spark, table_path(folder, "change_feed"))
 
 
 def _events(spark: SparkSession, folder: str, run: MigrationRun, with_hash: bool = False
             ) -> DataFrame:
-    feed = _feed(spark, folder)
+    feed = change_feed(spark, folder)
     carry = {"content_hash": run.content_hash(feed, "data.value.fields")} if with_hash else None
     return R.intake_events(feed, run.source_database, carry)
 
@@ -53,7 +54,7 @@ def quarantined_changes(spark: SparkSession, folder: str, run: MigrationRun = RU
     and ``no_document`` (neither value nor old value named). Gated events are
     not listed.
     """
-    feed = _feed(spark, folder).where(F.col("database") == run.source_database)
+    feed = change_feed(spark, folder).where(F.col("database") == run.source_database)
     first = F.min_by(F.struct("event_ns", F.col("data").isNull().alias("no_data"),
                               R.change_name().isNull().alias("no_name")),
                      F.struct("arrival_ns", "attempt"))
@@ -171,7 +172,8 @@ def rekey_documents(spark: SparkSession, folder: str, run: MigrationRun = RUN) -
 
 # ------------------------------------------------------------------ journal checks
 
-def _destination_keyed(spark: SparkSession, folder: str, run: MigrationRun) -> DataFrame:
+def destination_by_source_name(spark: SparkSession, folder: str, run: MigrationRun = RUN
+                               ) -> DataFrame:
     """Destination documents keyed by their source name and journal key."""
     dst = R.well_formed(read_table(spark, folder, "dest_docs"))
     source_name = N.full_name(run.source_root, N.relative_path("dest_name"))
@@ -206,7 +208,7 @@ def backfill_outcomes(spark: SparkSession, folder: str, run: MigrationRun = RUN)
 
 def journal_orphans(spark: SparkSession, folder: str, run: MigrationRun = RUN) -> DataFrame:
     """Documents without a usable mark, and marks without a document (tombstones)."""
-    docs = _destination_keyed(spark, folder, run).select("journal_key", "dest_name",
+    docs = destination_by_source_name(spark, folder, run).select("journal_key", "dest_name",
                                                           F.lit(True).alias("_doc"))
     journal = read_table(spark, folder, "hwm_journal").select(
         "journal_key", "hwm_ns", F.lit(True).alias("_row"))
@@ -316,7 +318,7 @@ def backfill_snapshot(spark: SparkSession, folder: str, run: MigrationRun = RUN)
     snap_docs = _snapshot(spark, folder, run)
     snap_docs = snap_docs.withColumn("content_hash", run.content_hash(snap_docs))
     muts = R.snapshot_mutations(snap_docs, run.backfill_arrival_ns, payload=["content_hash"])
-    prior = _destination_keyed(spark, folder, run)
+    prior = destination_by_source_name(spark, folder, run)
     prior = prior.withColumn("content_hash", run.content_hash(prior))
     journal = read_table(spark, folder, "hwm_journal")
     state = R.apply_mutations(prior, journal, muts, payload=["content_hash"])
@@ -337,7 +339,7 @@ def full_migration(spark: SparkSession, folder: str, run: MigrationRun = RUN) ->
     """
     snap_docs = _snapshot(spark, folder, run)
     snap = R.snapshot_mutations(snap_docs, run.backfill_arrival_ns, payload=["fields"])
-    feed = _feed(spark, folder)
+    feed = change_feed(spark, folder)
     events = R.intake_events(feed, run.source_database, {"fields": F.col("data.value.fields")})
     live = R.decode_changes(events, run.cutoff_ns, payload=["fields"])
     state = R.apply_mutations(None, None, snap.unionByName(live), payload=["fields"])
