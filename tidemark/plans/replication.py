@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import names as N
 from tidemark.functions.ordering import exact_percentiles, ns_to_ms, rank_fraction, rank_half, rank_last
 from tidemark.operators import replicate as R
+from tidemark.plans.migration import migrate
 from tidemark.plans.settings import RUN, MigrationRun
 from tidemark.session import work_location
 from tidemark.sources.tables import read_change_feed, read_table, table_path
@@ -337,12 +338,9 @@ def full_migration(spark: SparkSession, folder: str, run: MigrationRun = RUN) ->
     (documents with their marks) is written, then the marks and tombstones are
     purged and the names moved to the destination database.
     """
-    snap_docs = _snapshot(spark, folder, run)
-    snap = R.snapshot_mutations(snap_docs, run.backfill_arrival_ns, payload=["fields"])
     feed = change_feed(spark, folder)
     events = R.intake_events(feed, run.source_database, {"fields": F.col("data.value.fields")})
-    live = R.decode_changes(events, run.cutoff_ns, payload=["fields"])
-    state = R.apply_mutations(None, None, snap.unionByName(live), payload=["fields"])
+    state = migrate(_snapshot(spark, folder, run), events, run.cutoff_ns, run.backfill_arrival_ns)
     state = _write_state(state, work_location(spark, "migration-state"))
     docs = R.rekey(R.purge_journal(state), run.destination_root)
     return docs.select("name", run.content_hash(docs).alias("content_hash"))
