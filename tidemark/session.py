@@ -16,6 +16,8 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+_PACKAGE_PARENT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
 # Fallback work folders of sessions that run without spark.checkpoint.dir.
 _LOCAL_ROOTS: dict[str, str] = {}
 
@@ -45,6 +47,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     )
     if checkpoint_dir:
         builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
+    # Python workers of a local session must find this package too.
+    paths = [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if _PACKAGE_PARENT not in paths:
+        os.environ["PYTHONPATH"] = os.pathsep.join([_PACKAGE_PARENT, *paths])
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -70,3 +76,4 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_location(spark: SparkSession, job: str) -> str:
     """A new, unique folder below the shared work folder for one job run."""
     return os.path.join(checkpoint_root(spark), "tidemark", f"{job}-{uuid.uuid4().hex[:12]}")
+
