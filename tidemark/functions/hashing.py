@@ -211,10 +211,21 @@ def strict_digest(path: Column, fields: Column, schema: T.StructType, hints: Val
 
 
 def java_string_hash(s: Column) -> Column:
-    """``String.hashCode()`` of a string: h = 31*h + unit over UTF-16 code units.
+    """``String.hashCode()`` of a string: h = 31*h + unit over UTF-16 code units, as int.
 
-    Folded in longs modulo 2^32 and read as a signed 32-bit value at the end,
-    since ANSI mode rejects int overflow.
+    Evaluated by the JVM's own ``String.hashCode`` through ``reflect``
+    (``java.util.Objects.hashCode`` takes the string as an ``Object``), so it is
+    exact by construction and costs one call per row.
+    """
+    return F.reflect(F.lit("java.util.Objects"), F.lit("hashCode"), s).cast("int")
+
+
+def java_string_hash_folded(s: Column) -> Column:
+    """The same hash as :func:`java_string_hash`, folded unit by unit in SQL.
+
+    Kept for engines or settings where ``reflect`` is disabled: longs modulo
+    2^32, read as a signed 32-bit value at the end (ANSI mode rejects int
+    overflow). About twenty times slower.
     """
     hx = F.hex(F.encode(s, "UTF-16BE"))
     units = (F.length(hx) / 4).cast("int")

@@ -4,9 +4,9 @@ The destination state lives under one folder::
 
     base/                      documents and marks before the first batch
     batches/batch_id=N/        rows accepted by batch N: document and mark together
-    outcomes/batch_id=N/       one outcome per change of batch N
+    outcomes/batch_id=N/       one outcome per change of batch N, written last:
+                               its _SUCCESS marker commits the batch
     quarantine/batch_id=N/     deliveries without an event time
-    committed/batch_id=N/      written last: batch N is complete
 
 A document and its high-water mark share one row, so they can never
 disagree. Batch N classifies its changes against ``base`` and batches ``< N``
@@ -84,18 +84,28 @@ class ReplicationState:
         return self.spark.read.parquet(path) if self._exists(path) else None
 
     def committed_batches(self) -> set[int]:
-        path = self._path("committed")
-        if not self._exists(path):
+        """Batch ids whose outcomes were written completely (the commit marker)."""
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self._path("outcomes"))
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
             return set()
-        return {r.batch_id for r in self.spark.read.parquet(path).select("batch_id").collect()}
+        done = set()
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("batch_id=") and fs.exists(
+                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                done.add(int(name.split("=", 1)[1]))
+        return done
 
     def marks_before(self, batch_id: int, keys: DataFrame) -> DataFrame:
         """Current marks of ``keys`` as left by the base and batches before ``batch_id``."""
         marks = self.spark.read.parquet(self._path("base")).select("journal_key", "hwm_ns")
-        earlier = self._batches()
-        if earlier is not None:
-            marks = marks.unionByName(earlier.where(F.col("batch_id") < batch_id)
-                                      .select("journal_key", "hwm_ns"))
+        if self._exists(self._path("outcomes")):
+            accepted = (self.spark.read.parquet(self._path("outcomes"))
+                        .where((F.col("batch_id") < batch_id) & F.col("op").isin(R.WRITE, R.DELETE))
+                        .select("journal_key", F.col("version_ns").alias("hwm_ns")))
+            marks = marks.unionByName(accepted)
         wanted = keys.select("journal_key").distinct()
         return (marks.join(wanted, "journal_key", "left_semi")
                 .groupBy("journal_key").agg(F.max("hwm_ns").alias("hwm_ns")))
@@ -104,32 +114,36 @@ class ReplicationState:
                      quarantine: DataFrame | None = None) -> None:
         """Apply one batch of events (one row per event, ``intake_events`` shape).
 
-        Writes the batch's accepted rows, its outcomes and its quarantine, then
-        marks it committed. Idempotent for a given ``batch_id``.
+        Writes the batch's quarantine, its accepted document rows (when the
+        state carries documents) and last its outcomes, whose completion
+        commits the batch. Idempotent for a given ``batch_id``.
         """
         part = f"batch_id={batch_id}"
+        if quarantine is not None:
+            quarantine.write.mode("overwrite").parquet(self._path("quarantine", part))
         gated = (R.gate_sync_start(events, cutoff_ns).where(~F.col("passed"))
-                 .select("event_id", "name", F.col("event_ns").alias("version_ns"), "op",
+                 .select("event_id", "name", F.lit(None).cast("string").alias("journal_key"),
+                         F.col("event_ns").alias("version_ns"),
+                         F.lit(None).cast("boolean").alias("deleted"), "op",
                          F.lit(None).cast("bigint").alias("hwm_before"),
                          F.col("first_arrival_ns").alias("seq_ns")))
         muts = R.decode_changes(events, cutoff_ns, payload=self.payload)
         labelled = R.label_mutations(muts, self.marks_before(batch_id, muts), self.segment_ns)
-        labelled = labelled.persist()
-        try:
+        cols = ["event_id", "name", "journal_key", "version_ns", "deleted", "op", "hwm_before",
+                "seq_ns"]
+        if self.payload:
+            labelled = labelled.persist()
             accepted = R.newest_per_key(labelled.where(F.col("op").isin(R.WRITE, R.DELETE)),
                                         self.payload)
             (accepted.select("journal_key", "name", F.col("version_ns").alias("hwm_ns"), "deleted",
                              "seq_ns", "event_id", *self.payload)
              .write.mode("overwrite").parquet(self._path("batches", part)))
-            cols = ["event_id", "name", "version_ns", "op", "hwm_before", "seq_ns"]
+        try:
             (labelled.select(*cols).unionByName(gated.select(*cols))
              .write.mode("overwrite").parquet(self._path("outcomes", part)))
         finally:
-            labelled.unpersist()
-        if quarantine is not None:
-            quarantine.write.mode("overwrite").parquet(self._path("quarantine", part))
-        (self.spark.range(1).select(F.lit(batch_id).alias("batch_id"))
-         .write.mode("overwrite").parquet(self._path("committed", part)))
+            if self.payload:
+                labelled.unpersist()
 
     def state(self) -> DataFrame:
         """Latest row per key over the base and every batch (documents and tombstones)."""
