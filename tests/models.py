@@ -85,3 +85,135 @@ def relative_path(name: str) -> str | None:
 def journal_key(name: str) -> str:
     import base64
     return base64.urlsafe_b64encode(hashlib.sha256(name.encode("utf-8")).digest()).decode().rstrip("=")
+
+
+# --------------------------------------------------------------------------- migration models
+
+SOURCE_ROOT = "projects/src-proj-41/databases/prod-db/documents/"
+DEST_ROOT = "projects/dst-proj-07/databases/replica-db/documents/"
+CUTOFF_NS = 1772431200000000000
+BACKFILL_NS = 1772431320000000000
+
+
+def rows(folder: str, table: str, columns=None) -> list[dict]:
+    import pyarrow.parquet as pq
+    return pq.read_table(f"{folder}/{table}.parquet", columns=columns).to_pylist()
+
+
+def comparable(name: str) -> bool:
+    return "/documents/" in name and "_SyncJournal" not in name
+
+
+def events(folder: str, database: str = "prod-db") -> dict[str, dict]:
+    """One event per event_id (rows with an event time), values of the first delivery."""
+    deliveries: dict[str, list] = {}
+    for r in rows(folder, "change_feed"):
+        if r["database"] == database and r["event_ns"] is not None:
+            deliveries.setdefault(r["event_id"], []).append(r)
+    out = {}
+    for event_id, rs in deliveries.items():
+        r = min(rs, key=lambda x: (x["arrival_ns"], x["attempt"]))
+        data = r["data"] or {}
+        value, old = data.get("value"), data.get("old_value")
+        vname = value["name"] if value else None
+        oname = old["name"] if old else None
+        out[event_id] = {
+            "event_id": event_id, "event_ns": r["event_ns"],
+            "first_arrival": min(x["arrival_ns"] for x in rs), "deliveries": len(rs),
+            "name": vname if vname is not None else oname,
+            "is_delete": False if vname is not None else (True if oname is not None else None),
+            "fields": value["fields"] if vname is not None else None}
+    return out
+
+
+def live_mutations(folder: str) -> list[dict]:
+    return [e for e in events(folder).values()
+            if e["event_ns"] > CUTOFF_NS and e["name"] is not None]
+
+
+def full_migration(folder: str) -> dict[str, str | None]:
+    """name -> content hash of a fresh destination after snapshot + live changes."""
+    cands: dict[str, list] = {}
+    for d in rows(folder, "source_docs", ["name", "version_ns", "fields"]):
+        if comparable(d["name"]):
+            cands.setdefault(d["name"], []).append(
+                ((-d["version_ns"], BACKFILL_NS, 0, ""), False, d["fields"], d["version_ns"]))
+    for e in live_mutations(folder):
+        cands.setdefault(e["name"], []).append(
+            ((-e["event_ns"], e["first_arrival"], 1, e["event_id"]), e["is_delete"], e["fields"],
+             e["event_ns"]))
+    out = {}
+    for name, cs in cands.items():
+        cs = [c for c in cs if c[3] > 0]
+        if not cs:
+            continue
+        best = min(cs, key=lambda c: c[0])
+        if not best[1]:
+            out[DEST_ROOT + relative_path(name)] = fingerprint(best[2])
+    return out
+
+
+def live_replication(folder: str) -> dict[str, str | None]:
+    """name -> content hash of the destination after every live change is applied."""
+    marks = {r["journal_key"]: r["hwm_ns"] for r in rows(folder, "hwm_journal")}
+    docs = {}
+    for d in rows(folder, "dest_docs", ["name", "fields"]):
+        if "/documents/" in d["name"]:
+            docs[SOURCE_ROOT + relative_path(d["name"])] = d["fields"]
+    best: dict[str, tuple] = {}
+    for e in live_mutations(folder):
+        key = (-e["event_ns"], e["first_arrival"], e["event_id"])
+        if e["name"] not in best or key < best[e["name"]][0]:
+            best[e["name"]] = (key, e)
+    for name, (_, e) in best.items():
+        mark = marks.get(journal_key(name)) or 0
+        if e["event_ns"] > mark:
+            if e["is_delete"]:
+                docs.pop(name, None)
+            else:
+                docs[name] = e["fields"]
+    return {DEST_ROOT + relative_path(n): fingerprint(f) for n, f in docs.items()}
+
+
+def canon(v):
+    """Canonical form for typed equality: doubles by bits, containers as tuples."""
+    if isinstance(v, float):
+        return ("d", struct.pack(">d", v))
+    if isinstance(v, bool):
+        return ("b", v)
+    if isinstance(v, list):
+        return ("a", tuple(canon(e) for e in v))
+    if isinstance(v, dict):
+        return ("m", tuple((k, canon(v[k])) for k in sorted(v)))
+    return (type(v).__name__, v)
+
+
+def sides(folder: str) -> dict[str, dict[str, dict]]:
+    out = {"source": {}, "destination": {}}
+    for side, table in (("source", "source_docs"), ("destination", "dest_docs")):
+        for d in rows(folder, table, ["name", "fields"]):
+            if comparable(d["name"]):
+                out[side][relative_path(d["name"])] = d["fields"]
+    return out
+
+
+def diff(src: dict, dst: dict) -> dict[str, str]:
+    kinds = {}
+    for p in src.keys() | dst.keys():
+        if p not in dst:
+            kinds[p] = "MISSING"
+        elif p not in src:
+            kinds[p] = "EXTRA"
+        elif canon(src[p]) != canon(dst[p]):
+            kinds[p] = "MISMATCH"
+    return kinds
+
+
+def shard_sums(docs: dict) -> dict[int, tuple[int, str]]:
+    acc: dict[int, list] = {}
+    for p, f in docs.items():
+        s = shard(p)
+        c = acc.setdefault(s, [0, 0])
+        c[0] += 1
+        c[1] ^= int(fingerprint(f), 16)
+    return {s: (n, format(x, "x")) for s, (n, x) in acc.items()}
