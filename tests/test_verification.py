@@ -131,3 +131,25 @@ def test_tagged_export(spark, odd):
     hashes = VP.fingerprint_tagged_documents(spark, odd).collect()
     assert len(hashes) == len(docs)
     assert all(h.content_hash == h.content_hash.lower() and not h.content_hash.startswith("0") for h in hashes)
+
+
+def test_strict_checksums_see_swapped_contents(spark):
+    paths = [f"k/{i}" for i in range(400)]
+    by_shard = {}
+    for p in paths:
+        by_shard.setdefault(models.shard(p), []).append(p)
+    a, b = next(v for v in by_shard.values() if len(v) >= 2)[:2]
+    src = [("source", "s/documents/" + p, p, {"status": p, "amount": 1.0}) for p in (a, b)]
+    dst = [("destination", "d/documents/" + a, a, {"status": b, "amount": 1.0}),
+           ("destination", "d/documents/" + b, b, {"status": a, "amount": 1.0})]
+    digests = V.typed_digests(_docs(spark, src + dst), FIELDS, H.ValueHints(), strict=True)
+    assert {r.kind for r in V.verify_digests(digests).diffs.collect()} == {"MISMATCH"}
+
+
+def test_scan_database(spark):
+    from tidemark.operators import replicate as R
+    docs = spark.createDataFrame([
+        ("projects/p/databases/d/documents/users/u",), ("projects/p/databases/d/documents/users/u/devices/x",),
+        ("projects/p/databases/d/documents/_SyncJournal/k",), ("projects/p/databases/d/users",)], "name string")
+    assert R.scan_database(docs).count() == 2
+    assert R.scan_database(docs, root_groups_only=True).count() == 1

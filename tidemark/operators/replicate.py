@@ -86,6 +86,19 @@ def scan_root_groups_only(docs: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(roots), "_cid", "left_semi").drop("_cid")
 
 
+def scan_database(docs: DataFrame, root_groups_only: bool = False,
+                  marker: str = N.JOURNAL_MARKER) -> DataFrame:
+    """The backfill's scan of a whole database.
+
+    Every well-formed document except journal bookkeeping documents. With
+    ``root_groups_only`` it reproduces the legacy scan that only reads
+    collection groups named after a root collection (and so misses, for
+    example, ``users/<u>/devices/<d>``).
+    """
+    scanned = scan_root_groups_only(docs) if root_groups_only else well_formed(docs)
+    return exclude_journal(scanned, marker)
+
+
 # ------------------------------------------------------------------- mutations
 
 def snapshot_mutations(docs: DataFrame, arrival_ns: int | Column | None = None,
@@ -284,6 +297,11 @@ def apply_mutations(state: DataFrame | None, journal: DataFrame | None, muts: Da
     return out
 
 
+def outcome_counts(outcomes: DataFrame) -> DataFrame:
+    """Outcomes per origin and op, each mutation counted once."""
+    return outcomes.groupBy("origin", "op").agg(F.count(F.lit(1)).alias("n"))
+
+
 def build_journal(journal: DataFrame | None, muts: DataFrame) -> DataFrame:
     """The journal after ``muts``: each key's newest version when it beats the prior mark.
 

@@ -39,9 +39,21 @@ def assign_shards(docs: DataFrame, shards: int = 100, path: str = "path") -> Dat
 
 
 def typed_digests(docs: DataFrame, schema: T.StructType, hints: H.ValueHints,
-                  shards: int = 100, fields: str = "fields") -> DataFrame:
-    """Digest rows of typed documents (``side``, ``name``, ``path`` present)."""
+                  shards: int = 100, fields: str = "fields", strict: bool = False) -> DataFrame:
+    """Digest rows of typed documents (``side``, ``name``, ``path`` present).
+
+    With ``strict`` the checksum digest binds the relative path and value
+    boundaries, so swapped contents and nesting collisions change the shard
+    checksums too; ``content_hash`` stays the verifier fingerprint.
+    """
     digest = H.fingerprint_digest(F.col(fields), schema, hints)
+    if strict:
+        printed = H.hex_without_leading_zeros(digest)
+        return (assign_shards(docs, shards)
+                .select("side", "name", "path", "shard",
+                        H.strict_digest(F.col("path"), F.col(fields), schema, hints).alias("digest"),
+                        H.strict_fields_digest(F.col(fields), schema, hints).alias("fields_digest"),
+                        printed.alias("content_hash")))
     return (assign_shards(docs, shards)
             .select("side", "name", "path", "shard", digest.alias("digest"),
                     H.strict_fields_digest(F.col(fields), schema, hints).alias("fields_digest"))
@@ -51,7 +63,7 @@ def typed_digests(docs: DataFrame, schema: T.StructType, hints: H.ValueHints,
 def shard_checksums(digests: DataFrame) -> DataFrame:
     """Per side and shard: document count and XOR of the fingerprints.
 
-    Equal fingerprints in one shard cancel out, as in the reference verifier.
+    Equal fingerprints in one shard cancel out; that is part of the checksum's definition.
     The XOR runs as eight 32-bit ``bit_xor`` lanes, partially aggregated.
     """
     lanes = H.digest_lanes(F.col("digest"))
