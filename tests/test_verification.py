@@ -153,3 +153,9 @@ def test_scan_database(spark):
         ("projects/p/databases/d/documents/_SyncJournal/k",), ("projects/p/databases/d/users",)], "name string")
     assert R.scan_database(docs).count() == 2
     assert R.scan_database(docs, root_groups_only=True).count() == 1
+
+
+def test_verify_strict_finds_every_difference(spark, odd):
+    sd = models.sides(odd)
+    expected = {p: (models.shard(p), k) for p, k in models.diff(sd["source"], sd["destination"]).items()}
+    assert {r.path: (r.shard, r.kind) for r in VP.verify_strict(spark, odd).collect()} == expected

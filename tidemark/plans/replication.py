@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import names as N
-from tidemark.functions.ordering import exact_percentiles, ns_to_ms, rank_fraction, rank_half, rank_last
+from tidemark.functions.ordering import (
+    exact_percentiles, ns_to_ms, ns_to_timestamp, rank_fraction, rank_half, rank_last,
+)
 from tidemark.operators import replicate as R
 from tidemark.plans.migration import migrate
 from tidemark.plans.settings import RUN, MigrationRun
@@ -279,6 +281,17 @@ def commit_lag_by_collection(spark: SparkSession, folder: str, run: MigrationRun
     return exact_percentiles(lags, ["collection"], "lag_ms", PERCENTILES)
 
 
+def replication_lag_by_minute(spark: SparkSession, folder: str, run: MigrationRun = RUN
+                              ) -> DataFrame:
+    """Exact commit-lag percentiles of accepted live changes per minute of commit (first arrival)."""
+    _, labelled = _live_labelled(spark, folder, run)
+    lags = (labelled.where(F.col("op").isin(R.WRITE, R.DELETE))
+            .select(F.date_trunc("minute", ns_to_timestamp(F.col("seq_ns"))).alias("minute"),
+                    (ns_to_ms(F.col("seq_ns")) - ns_to_ms(F.col("version_ns"))).alias("lag_ms")))
+    return exact_percentiles(lags, ["minute"], "lag_ms",
+                             {"p50": rank_half, "p99": rank_fraction(99), "p100": rank_last})
+
+
 def migration_outcome_counts(spark: SparkSession, folder: str, run: MigrationRun = RUN
                              ) -> DataFrame:
     """The five outcomes per origin over a full migration into a fresh destination."""

@@ -133,6 +133,19 @@ def verify_migration(spark: SparkSession, folder: str, run: MigrationRun = RUN)
     return result.diffs.select("path", "shard", "kind")
 
 
+def verify_strict(spark: SparkSession, folder: str, run: MigrationRun = RUN) -> DataFrame:
+    """Two-phase verification whose checksums bind paths and value boundaries.
+
+    Swapped contents, equal documents cancelling in pairs and nesting
+    collisions all change a shard's strict checksum, so every differing path
+    is found in phase two. Same outputs and files as :func:`verify_migration`.
+    """
+    docs = _sides(spark, folder, run)
+    digests = V.typed_digests(docs, run.fields_schema(docs), run.hints, run.shards, strict=True)
+    result = run_verification(spark, digests, work_location(spark, "verify-strict"))
+    return result.diffs.select("path", "shard", "kind")
+
+
 def verification_report(spark: SparkSession, folder: str, run: MigrationRun = RUN) -> DataFrame:
     """The report's lines (section, ord, text), also written as one text file."""
     location = work_location(spark, "verify-report")
