@@ -153,6 +153,14 @@ def intake_events(feed: DataFrame, database: str, carry: dict[str, Column] | Non
                     "_first.name", "_first.is_delete", *[f"_first.{c}" for c in carry]))
 
 
+def passes_sync_start(cutoff_ns: int | None) -> Column:
+    """True for an event strictly after the sync start; an event without a time is an error."""
+    checked = F.when(F.col("event_ns").isNull(),
+                     F.raise_error(F.lit("change event without an event time")))
+    passed = (F.col("event_ns") > F.lit(cutoff_ns)) if cutoff_ns is not None else F.lit(False)
+    return F.coalesce(checked.cast("boolean"), passed)
+
+
 def gate_sync_start(events: DataFrame, cutoff_ns: int | None) -> DataFrame:
     """Label events at or before the sync start NOOP_TIMEDELAY; later ones pass.
 
@@ -160,13 +168,8 @@ def gate_sync_start(events: DataFrame, cutoff_ns: int | None) -> DataFrame:
     quarantined before (:func:`missing_event_time`); one reaching the gate
     fails the job, as an unusable event must never be dropped silently.
     """
-    checked = F.when(F.col("event_ns").isNull(),
-                     F.raise_error(F.lit("change event without an event time")))
-    passed = (F.col("event_ns") > F.lit(cutoff_ns)) if cutoff_ns is not None else F.lit(False)
-    return (events.withColumn("_checked", checked)
-            .withColumn("passed", F.coalesce(F.col("_checked").cast("boolean"), passed))
-            .withColumn("op", F.when(~F.col("passed"), F.lit(NOOP_TIMEDELAY)))
-            .drop("_checked"))
+    return (events.withColumn("passed", passes_sync_start(cutoff_ns))
+            .withColumn("op", F.when(~F.col("passed"), F.lit(NOOP_TIMEDELAY))))
 
 
 def decode_changes(events: DataFrame, cutoff_ns: int | None,
@@ -201,17 +204,20 @@ def outcome(deleted: Column, applies: Column) -> Column:
 
 
 def label_mutations(muts: DataFrame, journal: DataFrame | None = None,
-                    segment_ns: int = NS_PER_SECOND) -> DataFrame:
+                    segment_ns: int = NS_PER_SECOND, counts: str | None = None) -> DataFrame:
     """Label each mutation against its key's HWM at the moment it arrived.
 
     ``hwm_before`` = max(journal mark, versions of every earlier mutation of the
     key in (``seq_ns``, ``origin_rank``, ``event_id``) order); ``op`` follows.
-    A two-level prefix scan: segments of ``segment_ns`` of arrival split hot
-    keys, a per-(key, segment) table carries earlier segments and the journal
-    mark, and a window finishes each segment.
+    Rows whose boolean ``counts`` column is false are labelled but raise no
+    mark. A two-level prefix scan: segments of ``segment_ns`` of arrival split
+    hot keys, a per-(key, segment) table carries earlier segments and the
+    journal mark, and a window finishes each segment.
     """
-    m = muts.withColumn("_seg", floor_div(F.col("seq_ns"), segment_ns))
-    seg_max = m.groupBy("journal_key", "_seg").agg(F.max("version_ns").alias("_seg_max"))
+    contribution = F.when(F.col(counts), F.col("version_ns")) if counts else F.col("version_ns")
+    m = (muts.withColumn("_seg", floor_div(F.col("seq_ns"), segment_ns))
+         .withColumn("_v", contribution))
+    seg_max = m.groupBy("journal_key", "_seg").agg(F.max("_v").alias("_seg_max"))
     earlier = Window.partitionBy("journal_key").orderBy("_seg").rowsBetween(
         Window.unboundedPreceding, -1)
     prior = seg_max.select("journal_key", "_seg", F.max("_seg_max").over(earlier).alias("_prior"))
@@ -221,12 +227,41 @@ def label_mutations(muts: DataFrame, journal: DataFrame | None = None,
                  .withColumn("_prior", F.greatest("_prior", "_mark")).drop("_mark"))
     within = Window.partitionBy("journal_key", "_seg").orderBy(*ORDER).rowsBetween(
         Window.unboundedPreceding, -1)
-    hwm = F.coalesce(F.greatest(F.col("_prior"), F.max("version_ns").over(within)),
+    hwm = F.coalesce(F.greatest(F.col("_prior"), F.max("_v").over(within)),
                      F.lit(0).cast("bigint"))
     return (m.join(prior, ["journal_key", "_seg"])
             .withColumn("hwm_before", hwm)
             .withColumn("op", outcome(F.col("deleted"), F.col("version_ns") > F.col("hwm_before")))
-            .drop("_seg", "_prior"))
+            .drop("_seg", "_prior", "_v"))
+
+
+def label_changes(events: DataFrame, journal: DataFrame | None, cutoff_ns: int | None,
+                  segment_ns: int = NS_PER_SECOND, snapshot: DataFrame | None = None,
+                  payload: Sequence[str] = ()) -> DataFrame:
+    """Every event's outcome in one pass over the events (and an optional snapshot).
+
+    Events at or before the sync start are ``NOOP_TIMEDELAY`` with a null
+    ``hwm_before``: they get a key of their own, so they are labelled in the
+    same scan without touching any document's mark. Later events without a
+    named document get no outcome. ``snapshot`` holds snapshot mutations
+    (:func:`snapshot_mutations`) taking part in the same order.
+    """
+    rows = events.withColumn("_gated", ~passes_sync_start(cutoff_ns))
+    rows = rows.where(F.col("_gated") | F.col("name").isNotNull()).select(
+        "event_id", "name",
+        F.when(F.col("_gated"), F.concat(F.lit("~"), F.col("event_id")))
+        .otherwise(N.journal_key("name")).alias("journal_key"),
+        F.col("event_ns").alias("version_ns"), F.col("is_delete").alias("deleted"),
+        F.lit(LIVE).alias("origin"), F.lit(1).alias("origin_rank"),
+        F.col("first_arrival_ns").alias("seq_ns"), (~F.col("_gated")).alias("_counts"), *payload)
+    if snapshot is not None:
+        rows = rows.unionByName(snapshot.withColumn("_counts", F.lit(True)))
+    labelled = label_mutations(rows, journal, segment_ns, counts="_counts")
+    return (labelled
+            .withColumn("op", F.when(F.col("_counts"), F.col("op")).otherwise(F.lit(NOOP_TIMEDELAY)))
+            .withColumn("hwm_before", F.when(F.col("_counts"), F.col("hwm_before")))
+            .withColumn("journal_key", F.when(F.col("_counts"), F.col("journal_key")))
+            .drop("_counts"))
 
 
 def newest_per_key(muts: DataFrame, payload: Sequence[str] = ()) -> DataFrame:

@@ -241,29 +241,21 @@ def collection_counts_compare(spark: SparkSession, folder: str, run: MigrationRu
 # ------------------------------------------------------------------ live labelling
 
 def _live_labelled(spark: SparkSession, folder: str, run: MigrationRun, journal: bool = True
-                   ) -> tuple[DataFrame, DataFrame]:
-    """(gated events, labelled live mutations) of the change feed."""
-    events = _events(spark, folder, run)
-    gated = (R.gate_sync_start(events, run.cutoff_ns).where(~F.col("passed"))
-             .select("event_id", "name", F.col("event_ns").alias("version_ns"), "op",
-                     F.lit(None).cast("bigint").alias("hwm_before"),
-                     F.col("first_arrival_ns").alias("seq_ns")))
-    muts = R.decode_changes(events, run.cutoff_ns)
+                   ) -> DataFrame:
+    """Every live change labelled (NOOP_TIMEDELAY included) in one pass over the feed."""
     marks = read_table(spark, folder, "hwm_journal") if journal else None
-    labelled = R.label_mutations(muts, marks, run.segment_ns)
-    return gated, labelled
+    return R.label_changes(_events(spark, folder, run), marks, run.cutoff_ns, run.segment_ns)
 
 
 def classify_live_changes(spark: SparkSession, folder: str, run: MigrationRun = RUN) -> DataFrame:
     """Every live change labelled against the journal as it stood when the change arrived."""
-    gated, labelled = _live_labelled(spark, folder, run)
-    cols = ["event_id", "name", "version_ns", "op", "hwm_before"]
-    return labelled.select(*cols).unionByName(gated.select(*cols))
+    return _live_labelled(spark, folder, run).select(
+        "event_id", "name", "version_ns", "op", "hwm_before")
 
 
 def commit_lag(spark: SparkSession, folder: str, run: MigrationRun = RUN) -> DataFrame:
     """Lag of each accepted live mutation: commit (first arrival) minus source commit, in ms."""
-    _, labelled = _live_labelled(spark, folder, run)
+    labelled = _live_labelled(spark, folder, run)
     accepted = labelled.where(F.col("op").isin(R.WRITE, R.DELETE))
     return accepted.select("event_id", "name", F.lit(R.LIVE).alias("origin"),
                            (ns_to_ms(F.col("seq_ns")) - ns_to_ms(F.col("version_ns"))).alias("lag_ms"))
@@ -284,7 +276,7 @@ def commit_lag_by_collection(spark: SparkSession, folder: str, run: MigrationRun
 def replication_lag_by_minute(spark: SparkSession, folder: str, run: MigrationRun = RUN
                               ) -> DataFrame:
     """Exact commit-lag percentiles of accepted live changes per minute of commit (first arrival)."""
-    _, labelled = _live_labelled(spark, folder, run)
+    labelled = _live_labelled(spark, folder, run)
     lags = (labelled.where(F.col("op").isin(R.WRITE, R.DELETE))
             .select(F.date_trunc("minute", ns_to_timestamp(F.col("seq_ns"))).alias("minute"),
                     (ns_to_ms(F.col("seq_ns")) - ns_to_ms(F.col("version_ns"))).alias("lag_ms")))
@@ -296,13 +288,9 @@ def migration_outcome_counts(spark: SparkSession, folder: str, run: MigrationRun
                              ) -> DataFrame:
     """The five outcomes per origin over a full migration into a fresh destination."""
     snap = R.snapshot_mutations(_snapshot(spark, folder, run), run.backfill_arrival_ns, payload=())
-    events = _events(spark, folder, run)
-    gated = (R.gate_sync_start(events, run.cutoff_ns).where(~F.col("passed"))
-             .select(F.lit(R.LIVE).alias("origin"), "op"))
-    live = R.decode_changes(events, run.cutoff_ns)
-    labelled = R.label_mutations(snap.unionByName(live), None, run.segment_ns)
-    return (labelled.select("origin", "op").unionByName(gated)
-            .groupBy("origin", "op").agg(F.count(F.lit(1)).alias("n")))
+    labelled = R.label_changes(_events(spark, folder, run), None, run.cutoff_ns, run.segment_ns,
+                               snapshot=snap)
+    return labelled.groupBy("origin", "op").agg(F.count(F.lit(1)).alias("n"))
 
 
 def rebuild_journal(spark: SparkSession, folder: str, run: MigrationRun = RUN) -> DataFrame:

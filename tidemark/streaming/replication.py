@@ -121,14 +121,9 @@ class ReplicationState:
         part = f"batch_id={batch_id}"
         if quarantine is not None:
             quarantine.write.mode("overwrite").parquet(self._path("quarantine", part))
-        gated = (R.gate_sync_start(events, cutoff_ns).where(~F.col("passed"))
-                 .select("event_id", "name", F.lit(None).cast("string").alias("journal_key"),
-                         F.col("event_ns").alias("version_ns"),
-                         F.lit(None).cast("boolean").alias("deleted"), "op",
-                         F.lit(None).cast("bigint").alias("hwm_before"),
-                         F.col("first_arrival_ns").alias("seq_ns")))
-        muts = R.decode_changes(events, cutoff_ns, payload=self.payload)
-        labelled = R.label_mutations(muts, self.marks_before(batch_id, muts), self.segment_ns)
+        muts = R.decode_changes(events, cutoff_ns)
+        labelled = R.label_changes(events, self.marks_before(batch_id, muts), cutoff_ns,
+                                   self.segment_ns, payload=self.payload)
         cols = ["event_id", "name", "journal_key", "version_ns", "deleted", "op", "hwm_before",
                 "seq_ns"]
         if self.payload:
@@ -139,7 +134,7 @@ class ReplicationState:
                              "seq_ns", "event_id", *self.payload)
              .write.mode("overwrite").parquet(self._path("batches", part)))
         try:
-            (labelled.select(*cols).unionByName(gated.select(*cols))
+            (labelled.select(*cols)
              .write.mode("overwrite").parquet(self._path("outcomes", part)))
         finally:
             if self.payload:
