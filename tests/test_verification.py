@@ -159,3 +159,24 @@ def test_verify_strict_finds_every_difference(spark, odd):
     sd = models.sides(odd)
     expected = {p: (models.shard(p), k) for p, k in models.diff(sd["source"], sd["destination"]).items()}
     assert {r.path: (r.shard, r.kind) for r in VP.verify_strict(spark, odd).collect()} == expected
+
+
+def test_repair_removes_extra_only_shards(spark, tmp_path):
+    from tidemark.plans.settings import RUN
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    folder = str(tmp_path)
+    fields = pa.struct([("stage", pa.string())])
+    src_root, dst_root = RUN.source_root, RUN.destination_root
+    paths = [f"c/{i}" for i in range(300)]
+    lonely = next(p for p in (f"x/{i}" for i in range(1000))
+                  if models.shard(p) not in {models.shard(q) for q in paths})
+    src = pa.table({"name": [src_root + p for p in paths], "create_ns": [1] * 300, "version_ns": [1] * 300,
+                    "fields": pa.array([{"stage": p} for p in paths], fields)})
+    dst_paths = paths[:-1] + [lonely]  # one document missing, one extra in a shard of its own
+    dst = pa.table({"name": [dst_root + p for p in dst_paths], "version_ns": [1] * 300,
+                    "fields": pa.array([{"stage": p} for p in dst_paths], fields)})
+    pq.write_table(src, f"{folder}/source_docs.parquet")
+    pq.write_table(dst, f"{folder}/dest_docs.parquet")
+    got = {r.name: r.rounds for r in VP.repair_until_clean(spark, folder).collect()}
+    assert got == {dst_root + p: 2 for p in paths}

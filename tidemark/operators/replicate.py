@@ -78,12 +78,12 @@ def scan_collection_group(docs: DataFrame, collection: str) -> DataFrame:
 def scan_root_groups_only(docs: DataFrame) -> DataFrame:
     """The legacy backfill scan: only groups named after some root collection.
 
-    The root ids are few (bounded by the database's root collections), so the
-    semi join broadcasts them.
+    The root ids are usually few; adaptive execution broadcasts them when
+    their measured size allows and shuffles otherwise.
     """
     docs = well_formed(docs).withColumn("_cid", N.collection_id(N.relative_path("name")))
     roots = list_collections(docs).withColumnRenamed("collection", "_cid")
-    return docs.join(F.broadcast(roots), "_cid", "left_semi").drop("_cid")
+    return docs.join(roots, "_cid", "left_semi").drop("_cid")
 
 
 def scan_database(docs: DataFrame, root_groups_only: bool = False,

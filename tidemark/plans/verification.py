@@ -19,6 +19,7 @@ from tidemark.functions import names as N
 from tidemark.functions import tagged as TG
 from tidemark.operators import replicate as R
 from tidemark.operators import verify as V
+from tidemark.plans.cutover import remove_folder_made_here
 from tidemark.plans.settings import RUN, MigrationRun
 from tidemark.session import work_location
 from tidemark.sources.tables import read_table
@@ -182,11 +183,15 @@ def repair_until_clean(spark: SparkSession, folder: str, run: MigrationRun = RUN
                        max_rounds: int = 10) -> DataFrame:
     """Verify and recopy differing shards until a round finds nothing (at most ``max_rounds``).
 
-    Each round diffs every shard (so faults the checksums cannot see are found
-    too), replaces the destination's documents in the differing shards by the
-    source's, writes the repaired destination and records the round's shards.
+    The destination is copied once into a table partitioned by shard. Each
+    round diffs the shards still in question (all of them in the first round,
+    so faults the checksums cannot see are found too), records them, and
+    overwrites only those shard partitions with the source's documents.
+    Shards a round found equal stay equal - neither side of them changes -
+    so the next round re-checks only the shards it rewrote.
     """
     location = work_location(spark, "repair")
+    destination = os.path.join(location, "destination")
     src_docs = V.comparable_documents(read_table(spark, folder, "source_docs").select(
         "name", "fields"), V.SOURCE, run.journal_marker)
     schema = run.fields_schema(src_docs)
@@ -195,24 +200,42 @@ def repair_until_clean(spark: SparkSession, folder: str, run: MigrationRun = RUN
                              os.path.join(location, "source-digests"))
     dst = V.comparable_documents(read_table(spark, folder, "dest_docs").select("name", "fields"),
                                  V.DESTINATION, run.journal_marker)
-    dst = V.assign_shards(dst, run.shards)
+    V.assign_shards(dst, run.shards).write.partitionBy("shard").parquet(destination)
+    in_question = None
     rounds = 0
     for rounds in range(1, max_rounds + 1):
+        dst = spark.read.parquet(destination)
+        src_part = src_digests
+        if in_question is not None:
+            dst = dst.join(F.broadcast(in_question), "shard", "left_semi")
+            src_part = src_digests.join(F.broadcast(in_question), "shard", "left_semi")
         dst_digests = V.typed_digests(dst, schema, run.hints, run.shards)
-        diffs = V.diff_documents(src_digests.unionByName(dst_digests))
+        diffs = V.diff_documents(src_part.unionByName(dst_digests))
         bad = _persisted(diffs.select("shard").distinct(),
-                         os.path.join(location, f"round={rounds}", "shards"))
+                         os.path.join(location, "rounds", f"round={rounds}"))
         if bad.limit(1).count() == 0:
             break
-        keep = dst.join(F.broadcast(bad), "shard", "left_anti")
         copied = (src.join(F.broadcast(bad), "shard", "left_semi")
                   .withColumn("side", F.lit(V.DESTINATION))
                   .withColumn("name", N.full_name(run.destination_root, F.col("path"))))
-        dst = _persisted(keep.unionByName(copied.select(*keep.columns)),
-                         os.path.join(location, f"round={rounds}", "destination"))
-    return dst.select(N.full_name(run.destination_root, F.col("path")).alias("name"),
-                      H.fingerprint(F.col("fields"), schema, run.hints).alias("content_hash"),
-                      F.lit(rounds).alias("rounds"))
+        # Dynamic overwrite replaces exactly the shard partitions written; a
+        # repaired shard the source has no document in is removed instead
+        # (the partition was made by this run).
+        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        try:
+            (copied.select("side", "name", "path", "fields", "shard")
+             .write.mode("overwrite").partitionBy("shard").parquet(destination))
+        finally:
+            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        refilled = {r.shard for r in copied.select("shard").distinct().collect()}
+        for shard in {r.shard for r in bad.collect()} - refilled:
+            remove_folder_made_here(spark, os.path.join(destination, f"shard={shard}"))
+        in_question = bad
+    docs = spark.read.parquet(destination)
+    return docs.select(N.full_name(run.destination_root, F.col("path")).alias("name"),
+                       H.fingerprint(F.col("fields"), schema, run.hints).alias("content_hash"),
+                       F.lit(rounds).alias("rounds"))
 
 
 # ------------------------------------------------------------------ read time
