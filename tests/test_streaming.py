@@ -35,12 +35,14 @@ def test_live_replication_survives_a_restart(spark, odd):
     location = work_location(spark, "live-restart-test")
     for f in files[:2]:
         shutil.copy(f, feed_dir)
-    live.run_live_replication(spark, odd, location, max_files_per_trigger=1, feed_location=feed_dir)
+    live.run_live_replication(spark, odd, location, max_files_per_trigger=1, feed_location=feed_dir,
+                              compact_every=3)
     for f in files[2:]:
         shutil.copy(f, feed_dir)
     state = live.run_live_replication(spark, odd, location, max_files_per_trigger=1,
-                                      feed_location=feed_dir)
+                                      feed_location=feed_dir, compact_every=3)
     assert len(state.committed_batches()) == 4
+    assert os.path.isdir(os.path.join(state.location, "bases", "covered=2"))
     docs = R.rekey(state.documents(), models.DEST_ROOT)
     from tidemark.plans.settings import RUN
     got = {r.name: r.content_hash for r in docs.select("name", RUN.content_hash(docs).alias("h"))

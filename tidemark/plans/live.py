@@ -28,7 +28,8 @@ HOUR_NS = 3_600_000_000_000
 
 def run_live_replication(spark: SparkSession, folder: str, location: str,
                          run: MigrationRun = RUN, max_files_per_trigger: int | None = None,
-                         feed_location: str | None = None) -> ReplicationState:
+                         feed_location: str | None = None, compact_every: int = 100
+                         ) -> ReplicationState:
     """Bootstrap the destination state and apply the change-feed stream to it.
 
     Re-running with the same ``location`` resumes from its checkpoint.
@@ -39,7 +40,7 @@ def run_live_replication(spark: SparkSession, folder: str, location: str,
     stream = read_change_feed(spark, feed_location or table_path(folder, "change_feed"),
                               stream=True, max_files_per_trigger=max_files_per_trigger)
     query = replicate_stream(stream, state, os.path.join(location, "checkpoint"),
-                             run.source_database, run.cutoff_ns)
+                             run.source_database, run.cutoff_ns, compact_every=compact_every)
     query.awaitTermination()
     return state
 

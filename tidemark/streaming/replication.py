@@ -3,6 +3,7 @@
 The destination state lives under one folder::
 
     base/                      documents and marks before the first batch
+    bases/covered=N/           compacted state after batch N (newest complete one wins)
     batches/batch_id=N/        rows accepted by batch N: document and mark together
     outcomes/batch_id=N/       one outcome per change of batch N, written last:
                                its _SUCCESS marker commits the batch
@@ -79,37 +80,76 @@ class ReplicationState:
         if not self._exists(self._path("base", "_SUCCESS")):
             state.write.mode("overwrite").parquet(self._path("base"))
 
-    def _batches(self) -> DataFrame | None:
-        path = self._path("batches")
-        return self.spark.read.parquet(path) if self._exists(path) else None
-
-    def committed_batches(self) -> set[int]:
-        """Batch ids whose outcomes were written completely (the commit marker)."""
+    def _fs(self):
         jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self._path("outcomes"))
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        root = jvm.org.apache.hadoop.fs.Path(self.location)
+        return jvm, root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _complete_partitions(self, folder: str, key: str) -> set[int]:
+        """Values of ``key=<n>`` sub-folders of ``folder`` that hold a _SUCCESS marker."""
+        jvm, fs = self._fs()
+        root = jvm.org.apache.hadoop.fs.Path(self._path(folder))
         if not fs.exists(root):
             return set()
         done = set()
         for status in fs.listStatus(root):
             name = status.getPath().getName()
-            if name.startswith("batch_id=") and fs.exists(
+            if name.startswith(key + "=") and fs.exists(
                     jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 done.add(int(name.split("=", 1)[1]))
         return done
 
+    def committed_batches(self) -> set[int]:
+        """Batch ids whose outcomes were written completely (the commit marker)."""
+        return self._complete_partitions("outcomes", "batch_id")
+
+    def _base(self, before: int | None = None) -> tuple[DataFrame, int]:
+        """The newest compacted base covering only batches before ``before``, and its cover."""
+        covers = [g for g in self._complete_partitions("bases", "covered")
+                  if before is None or g < before]
+        if covers:
+            g = max(covers)
+            return self.spark.read.parquet(self._path("bases", f"covered={g}")), g
+        return self.spark.read.parquet(self._path("base")), -1
+
+    def _accepted_rows(self) -> DataFrame | None:
+        """Accepted rows of all batches: (journal_key, name, hwm_ns, deleted, payload, batch_id)."""
+        if self.payload:
+            path = self._path("batches")
+            if not self._exists(path):
+                return None
+            return self.spark.read.parquet(path).select(
+                "journal_key", "name", "hwm_ns", "deleted", *self.payload, "batch_id")
+        if not self._exists(self._path("outcomes")):
+            return None
+        return (self.spark.read.parquet(self._path("outcomes"))
+                .where(F.col("op").isin(R.WRITE, R.DELETE))
+                .select("journal_key", "name", F.col("version_ns").alias("hwm_ns"), "deleted",
+                        "batch_id"))
+
     def marks_before(self, batch_id: int, keys: DataFrame) -> DataFrame:
         """Current marks of ``keys`` as left by the base and batches before ``batch_id``."""
-        marks = self.spark.read.parquet(self._path("base")).select("journal_key", "hwm_ns")
+        base, cover = self._base(before=batch_id)
+        marks = base.select("journal_key", "hwm_ns")
         if self._exists(self._path("outcomes")):
             accepted = (self.spark.read.parquet(self._path("outcomes"))
-                        .where((F.col("batch_id") < batch_id) & F.col("op").isin(R.WRITE, R.DELETE))
+                        .where((F.col("batch_id") > cover) & (F.col("batch_id") < batch_id)
+                               & F.col("op").isin(R.WRITE, R.DELETE))
                         .select("journal_key", F.col("version_ns").alias("hwm_ns")))
             marks = marks.unionByName(accepted)
         wanted = keys.select("journal_key").distinct()
         return (marks.join(wanted, "journal_key", "left_semi")
                 .groupBy("journal_key").agg(F.max("hwm_ns").alias("hwm_ns")))
 
+    def compact(self, upto: int) -> None:
+        """Fold every batch up to ``upto`` into a new base generation.
+
+        Later batches and reads start from the newest complete generation, so
+        the per-batch mark lookup no longer grows with the stream's history.
+        Older generations and batch folders stay untouched.
+        """
+        self.state(upto).write.mode("overwrite").parquet(self._path("bases", f"covered={upto}"))
+
     def apply_events(self, events: DataFrame, batch_id: int, cutoff_ns: int | None,
                      quarantine: DataFrame | None = None) -> None:
         """Apply one batch of events (one row per event, ``intake_events`` shape).
@@ -140,14 +180,17 @@ class ReplicationState:
             if self.payload:
                 labelled.unpersist()
 
-    def state(self) -> DataFrame:
-        """Latest row per key over the base and every batch (documents and tombstones)."""
-        base = self.spark.read.parquet(self._path("base")).select(
-            "journal_key", "name", "hwm_ns", "deleted", *self.payload,
-            F.lit(-1).alias("batch_id"))
-        batches = self._batches()
-        rows = base if batches is None else base.unionByName(batches.select(
-            "journal_key", "name", "hwm_ns", "deleted", *self.payload, "batch_id"))
+    def state(self, upto: int | None = None) -> DataFrame:
+        """Latest row per key over the newest base and the batches after it (up to ``upto``)."""
+        base, cover = self._base(before=None if upto is None else upto + 1)
+        rows = base.select("journal_key", "name", "hwm_ns", "deleted", *self.payload,
+                           F.lit(-1).alias("batch_id"))
+        deltas = self._accepted_rows()
+        if deltas is not None:
+            deltas = deltas.where(F.col("batch_id") > cover)
+            if upto is not None:
+                deltas = deltas.where(F.col("batch_id") <= upto)
+            rows = rows.unionByName(deltas)
         latest = F.max_by(F.struct("name", "hwm_ns", "deleted", *self.payload),
                           F.struct(F.coalesce("hwm_ns", F.lit(0).cast("bigint")), "batch_id"))
         return rows.groupBy("journal_key").agg(latest.alias("s")).select(
@@ -164,13 +207,15 @@ class ReplicationState:
 
 def replicate_stream(deliveries: DataFrame, state: ReplicationState, checkpoint: str,
                      database: str, cutoff_ns: int | None, available_now: bool = True,
-                     processing_time: str | None = None) -> StreamingQuery:
+                     processing_time: str | None = None, compact_every: int = 100
+                     ) -> StreamingQuery:
     """Continuously apply a change-feed stream: gate, decode, classify, write.
 
     ``deliveries`` is the raw feed as a streaming DataFrame (declared schema).
     Other databases are dropped, redeliveries collapsed by event id (state in
     ``checkpoint``), and each micro-batch is applied with
-    :meth:`ReplicationState.apply_events`. Restarting with the same checkpoint
+    :meth:`ReplicationState.apply_events`; every ``compact_every`` batches the
+    state is folded into a new base. Restarting with the same checkpoint
     resumes after the last committed micro-batch.
     """
     mine = deliveries.where(F.col("database") == database).dropDuplicates(["event_id"])
@@ -182,6 +227,8 @@ def replicate_stream(deliveries: DataFrame, state: ReplicationState, checkpoint:
         quarantine = R.missing_event_time(batch, database).select(
             "event_id", "arrival_ns", "attempt", F.lit("missing_event_time").alias("reason"))
         state.apply_events(events, batch_id, cutoff_ns, quarantine)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            state.compact(batch_id)
 
     writer = mine.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     if processing_time:
