@@ -31,7 +31,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.ordering import floor_div
+from tidemark.functions.ordering import floor_div, ntz_micros
 
 # Value type tags of the fingerprint, in tag order.
 TAG_UNSET, TAG_STRING, TAG_INTEGER, TAG_DOUBLE, TAG_BOOLEAN, TAG_TIMESTAMP = 0, 1, 2, 3, 4, 5
@@ -109,8 +109,7 @@ def _sized(c: Column, strict: bool) -> Column:
 
 
 def _timestamp_bytes(c: Column, dt: T.DataType) -> Column:
-    ts = c.cast("timestamp") if isinstance(dt, T.TimestampNTZType) else c
-    micros = F.unix_micros(ts)
+    micros = ntz_micros(c) if isinstance(dt, T.TimestampNTZType) else F.unix_micros(c)
     seconds = floor_div(micros, 1_000_000)
     nanos = F.pmod(micros, F.lit(1_000_000)) * 1000
     return F.concat(long_bytes(seconds), u32_bytes(nanos))

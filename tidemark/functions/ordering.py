@@ -40,7 +40,25 @@ def ns_to_ms(ns: Column) -> Column:
 
 def hour_start_ns(ns: Column) -> Column:
     """UTC hour of a nanosecond instant, as a timestamp."""
-    return F.date_trunc("hour", ns_to_timestamp(ns))
+    return F.timestamp_micros(floor_div(ns, 3_600_000_000_000) * 3_600_000_000)
+
+
+def truncate_timestamp(ts: Column, seconds: int) -> Column:
+    """Start of the UTC-aligned period of ``seconds`` holding ``ts`` (independent of the session zone)."""
+    period = seconds * 1_000_000
+    return F.timestamp_micros(floor_div(F.unix_micros(ts), period) * period)
+
+
+def ntz_micros(ts: Column) -> Column:
+    """Microseconds since the epoch of a TIMESTAMP_NTZ read as UTC wall time."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+
+
+def utc_timestamp(text: str) -> Column:
+    """A timestamp literal for a UTC wall time such as ``2026-03-02 20:30:00``."""
+    import datetime as dt
+    when = dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)
+    return F.timestamp_micros(F.lit(int(when.timestamp()) * 1_000_000 + when.microsecond))
 
 
 def running_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.ordering import floor_div, ns_to_ms, previous_in_order
+from tidemark.functions.ordering import floor_div, ns_to_ms, previous_in_order, utc_timestamp
 
 METRIC_MARKER = "MIGRATION_METRIC: "
 DOC_COUNT, LAG_MS, POTENTIAL_LAG_MS = "doc_count", "lag_ms", "potential_lag_ms"
@@ -102,12 +102,12 @@ def mean_lag_per_window(points: DataFrame, window: str = "1 minute") -> DataFram
 
 def replication_activity(points: DataFrame, at: str, reporting: str = "5 minutes",
                          quiet: str = "2 minutes", origin: str = "live") -> DataFrame:
-    """Was live replication reporting at ``at``, and had it drained?
+    """Was live replication reporting at ``at`` (UTC wall time), and had it drained?
 
     Reporting: a live document-count point in ``(at - reporting, at]``.
     Drained: none in ``(at - quiet, at]``. One row.
     """
-    at_ts = F.lit(at).cast("timestamp")
+    at_ts = utc_timestamp(at)
     pts = points.where((F.col("metric") == DOC_COUNT) & (F.col("origin") == origin)
                        & (F.col("ts") <= at_ts))
     in_last = lambda d: F.count_if(F.col("ts") > at_ts - F.expr(f"INTERVAL {d}")) > 0

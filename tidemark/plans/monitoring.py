@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.ordering import exact_percentiles, rank_fraction, rank_half, rank_last
+from tidemark.functions.ordering import (
+    exact_percentiles, rank_fraction, rank_half, rank_last, truncate_timestamp,
+)
 from tidemark.operators import feed as FD
 from tidemark.operators import monitor as M
 from tidemark.operators import replicate as R
@@ -67,7 +69,7 @@ def approx_lag_percentiles(spark: SparkSession, folder: str, run: MigrationRun =
     lags = _points(spark, folder).where((F.col("metric") == M.LAG_MS) & (F.col("origin") == "live")
                                         & F.col("value").isNotNull())
     q = F.percentile_approx("value", [0.5, 0.9, 0.99], accuracy)
-    return (lags.groupBy(F.date_trunc("hour", "ts").alias("hour_start"))
+    return (lags.groupBy(truncate_timestamp(F.col("ts"), 3600).alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("hour_start", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                     F.col("_q")[2].alias("p99")))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import names as N
 from tidemark.functions.ordering import (
     exact_percentiles, ns_to_ms, ns_to_timestamp, rank_fraction, rank_half, rank_last,
+    truncate_timestamp,
 )
 from tidemark.operators import replicate as R
 from tidemark.plans.migration import migrate
@@ -278,7 +279,7 @@ def replication_lag_by_minute(spark: SparkSession, folder: str, run: MigrationRu
     """Exact commit-lag percentiles of accepted live changes per minute of commit (first arrival)."""
     labelled = _live_labelled(spark, folder, run)
     lags = (labelled.where(F.col("op").isin(R.WRITE, R.DELETE))
-            .select(F.date_trunc("minute", ns_to_timestamp(F.col("seq_ns"))).alias("minute"),
+            .select(truncate_timestamp(ns_to_timestamp(F.col("seq_ns")), 60).alias("minute"),
                     (ns_to_ms(F.col("seq_ns")) - ns_to_ms(F.col("version_ns"))).alias("lag_ms")))
     return exact_percentiles(lags, ["minute"], "lag_ms",
                              {"p50": rank_half, "p99": rank_fraction(99), "p100": rank_last})
