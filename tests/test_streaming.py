@@ -86,3 +86,56 @@ def test_hourly_replication_resumes(spark, odd):
         shutil.rmtree(os.path.join(outcomes, b))
     again = sorted(map(tuple, live.hourly_incremental_replication(spark, odd, location=location).collect()))
     assert again == first
+
+
+def _events_frame(spark, rows):
+    from pyspark.sql import types as T
+    schema = T.StructType([
+        T.StructField("event_id", T.StringType()), T.StructField("event_ns", T.LongType()),
+        T.StructField("first_arrival_ns", T.LongType()), T.StructField("deliveries", T.LongType()),
+        T.StructField("name", T.StringType()), T.StructField("is_delete", T.BooleanType()),
+        T.StructField("fields", T.StructType([T.StructField("stage", T.StringType())]))])
+    return spark.createDataFrame(rows, schema)
+
+
+def test_rebatching_and_replay_give_the_same_state(spark):
+    """Batches of any size, and a replayed batch, end in the state one batch gives."""
+    import random
+    from tidemark.streaming.replication import ReplicationState, initial_state
+    rng = random.Random(7)
+    names = [f"projects/p/databases/d/documents/c/{k}" for k in "abcde"]
+    rows = []
+    for i in range(60):
+        deleted = rng.random() < 0.25
+        rows.append((f"e{i:03d}", rng.randint(1, 40) * 1_000_000_000 + i, i * 1_000_000_000, 1,
+                     rng.choice(names), deleted, None if deleted else {"stage": f"s{i}"}))
+    cutoff = 5_000_000_000
+    journal = spark.createDataFrame([(models.journal_key(names[0]), 30_000_000_000),
+                                     (models.journal_key(names[1]), None)], "journal_key string, hwm_ns long")
+
+    def run(cuts, replay=None):
+        state = ReplicationState(spark, work_location(spark, "rebatch"), ["fields"], 2_000_000_000)
+        state.bootstrap(initial_state(None, journal, ["fields"]))
+        bounds = [0, *cuts, len(rows)]
+        for b, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
+            state.apply_events(_events_frame(spark, rows[lo:hi]), b, cutoff)
+            if b == replay:
+                state.apply_events(_events_frame(spark, rows[lo:hi]), b, cutoff)
+        docs = {r.name: r.fields.stage for r in state.documents().collect()}
+        ops = {r.event_id: r.op for r in state.outcomes().collect()}
+        return docs, ops
+
+    one = run([])
+    assert run([7, 20, 21, 45]) == one
+    assert run([30], replay=0) == one
+    seq, hwm = {}, {names[0]: 30_000_000_000}
+    for eid, v, _, _, n, d, f in rows:
+        if v <= cutoff:
+            assert one[1][eid] == "NOOP_TIMEDELAY"
+            continue
+        applies = v > hwm.get(n, 0)
+        assert one[1][eid] == (("DELETE" if d else "WRITE") if applies else ("NOOP_DELETE" if d else "NOOP_WRITE"))
+        if applies:
+            hwm[n] = v
+            seq[n] = None if d else f["stage"]
+    assert one[0] == {n: s for n, s in seq.items() if s is not None}
