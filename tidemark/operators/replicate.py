@@ -161,6 +161,23 @@ def passes_sync_start(cutoff_ns: int | None) -> Column:
     return F.coalesce(checked.cast("boolean"), passed)
 
 
+def delivery_events(feed: DataFrame, database: str, carry: dict[str, Column] | None = None
+                    ) -> DataFrame:
+    """Deliveries of one database in the ``intake_events`` shape, without collapsing them.
+
+    For consumers that only keep each key's winner (the final state, a scan
+    as of a read time), redeliveries need no de-duplication shuffle: they
+    share their event's version, so the winner - lowest (-version, arrival,
+    origin, event id) - is always the event's earliest delivery. The carried
+    payload then moves through one partially aggregated shuffle only.
+    """
+    carry = carry or {}
+    return feed.where((F.col("database") == database) & F.col("event_ns").isNotNull()).select(
+        "event_id", "event_ns", F.col("arrival_ns").alias("first_arrival_ns"),
+        F.lit(1).cast("bigint").alias("deliveries"), change_name().alias("name"),
+        change_is_delete().alias("is_delete"), *[expr.alias(alias) for alias, expr in carry.items()])
+
+
 def gate_sync_start(events: DataFrame, cutoff_ns: int | None) -> DataFrame:
     """Label events at or before the sync start NOOP_TIMEDELAY; later ones pass.
 

@@ -151,8 +151,10 @@ def scan_as_of(spark: SparkSession, folder: str, run: MigrationRun = RUN,
                        F.lit(None).cast("bigint").alias("seq_ns"),
                        F.lit(None).cast("string").alias("event_id"), F.lit(False).alias("deleted"),
                        run.content_hash(docs).alias("content_hash"))
-    events = _events(spark, folder, run, with_hash=True).where(F.col("name").isNotNull())
-    changes = events.select("name", F.col("event_ns").alias("version_ns"), F.lit(0).alias("rank"),
+    feed = change_feed(spark, folder)
+    events = R.delivery_events(feed, run.source_database,
+                               {"content_hash": run.content_hash(feed, "data.value.fields")})
+    changes = events.where(F.col("name").isNotNull()).select("name", F.col("event_ns").alias("version_ns"), F.lit(0).alias("rank"),
                             F.col("first_arrival_ns").alias("seq_ns"), "event_id",
                             F.col("is_delete").alias("deleted"),
                             F.when(~F.col("is_delete"), F.col("content_hash")).alias("content_hash"))
@@ -341,7 +343,7 @@ def full_migration(spark: SparkSession, folder: str, run: MigrationRun = RUN) ->
     purged and the names moved to the destination database.
     """
     feed = change_feed(spark, folder)
-    events = R.intake_events(feed, run.source_database, {"fields": F.col("data.value.fields")})
+    events = R.delivery_events(feed, run.source_database, {"fields": F.col("data.value.fields")})
     state = migrate(_snapshot(spark, folder, run), events, run.cutoff_ns, run.backfill_arrival_ns)
     state = _write_state(state, work_location(spark, "migration-state"))
     docs = R.rekey(R.purge_journal(state), run.destination_root)

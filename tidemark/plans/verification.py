@@ -258,7 +258,7 @@ def verify_as_of(spark: SparkSession, folder: str, run: MigrationRun = RUN,
                            F.lit(None).cast("bigint").alias("seq_ns"),
                            F.lit(None).cast("string").alias("event_id"),
                            F.lit(False).alias("deleted"), "fields")
-    events = _events_with_fields(spark, folder, run)
+    events = _deliveries_with_fields(spark, folder, run)
     named = events.where(F.col("name").isNotNull())
     changes = named.select("name", F.col("event_ns").alias("version_ns"), F.lit(0).alias("rank"),
                            F.col("first_arrival_ns").alias("seq_ns"), "event_id",
@@ -284,10 +284,10 @@ def verify_as_of(spark: SparkSession, folder: str, run: MigrationRun = RUN,
     return result.diffs.select("path", "shard", "kind")
 
 
-def _events_with_fields(spark: SparkSession, folder: str, run: MigrationRun) -> DataFrame:
+def _deliveries_with_fields(spark: SparkSession, folder: str, run: MigrationRun) -> DataFrame:
     from tidemark.plans.replication import change_feed
     feed = change_feed(spark, folder)
-    return R.intake_events(feed, run.source_database, {"fields": F.col("data.value.fields")})
+    return R.delivery_events(feed, run.source_database, {"fields": F.col("data.value.fields")})
 
 
 # ------------------------------------------------------------------ schemaless export
