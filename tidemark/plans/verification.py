@@ -200,7 +200,7 @@ def repair_until_clean(spark: SparkSession, folder: str, run: MigrationRun = RUN
                              os.path.join(location, "source-digests"))
     dst = V.comparable_documents(read_table(spark, folder, "dest_docs").select("name", "fields"),
                                  V.DESTINATION, run.journal_marker)
-    V.assign_shards(dst, run.shards).write.partitionBy("shard").parquet(destination)
+    _write_by_shard(V.assign_shards(dst, run.shards), destination, "errorifexists")
     in_question = None
     rounds = 0
     for rounds in range(1, max_rounds + 1):
@@ -224,8 +224,8 @@ def repair_until_clean(spark: SparkSession, folder: str, run: MigrationRun = RUN
         previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
-            (copied.select("side", "name", "path", "fields", "shard")
-             .write.mode("overwrite").partitionBy("shard").parquet(destination))
+            _write_by_shard(copied.select("side", "name", "path", "fields", "shard"), destination,
+                            "overwrite")
         finally:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
         refilled = {r.shard for r in copied.select("shard").distinct().collect()}
@@ -238,6 +238,16 @@ def repair_until_clean(spark: SparkSession, folder: str, run: MigrationRun = RUN
                        F.lit(rounds).alias("rounds"))
 
 
+def _write_by_shard(df: DataFrame, path: str, mode: str) -> None:
+    """Write partitioned by shard behind a rebalance, so adaptive execution sizes the files.
+
+    The rebalance hashes rows by shard, splits a large shard over several
+    tasks and merges small ones, so file counts follow the data size rather
+    than tasks x shards.
+    """
+    df.hint("rebalance", "shard").write.mode(mode).partitionBy("shard").parquet(path)
+
+
 # ------------------------------------------------------------------ read time
 
 def verify_as_of(spark: SparkSession, folder: str, run: MigrationRun = RUN,
