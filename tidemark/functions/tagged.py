@@ -24,6 +24,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 # Type names of the tagged JSON and their fingerprint tags.
 TYPE_TAGS = {
     "string": 1, "integer": 2, "double": 3, "boolean": 4, "timestamp": 5, "null": 6,

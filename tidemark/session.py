@@ -77,3 +77,15 @@ def work_location(spark: SparkSession, job: str) -> str:
     """A new, unique folder below the shared work folder for one job run."""
     return os.path.join(checkpoint_root(spark), "tidemark", f"{job}-{uuid.uuid4().hex[:12]}")
 
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Pickle a module's functions by value into Python tasks.
+
+    Used by the modules whose functions run inside Python workers (the
+    tagged-JSON hash, the keyed-state stream), so executors run them without
+    this package installed or on their path.
+    """
+    import sys
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -24,6 +24,10 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 
 from tidemark.functions import names as N
 from tidemark.operators import replicate as R
+from tidemark.operators.replicate import DELETE, NOOP_DELETE, NOOP_WRITE, WRITE
+from tidemark.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 MARK_SCHEMA = T.StructType([T.StructField("hwm_ns", T.LongType())])
 LABELLED_SCHEMA = T.StructType([
@@ -53,8 +57,8 @@ def label_in_order(rows: pd.DataFrame, mark: int) -> tuple[pd.DataFrame, int]:
         before[1:] = np.maximum(np.maximum.accumulate(versions[:-1]), mark)
     applies = versions > before
     deleted = rows["deleted"].to_numpy(dtype=bool)
-    op = np.where(deleted, np.where(applies, R.DELETE, R.NOOP_DELETE),
-                  np.where(applies, R.WRITE, R.NOOP_WRITE))
+    op = np.where(deleted, np.where(applies, DELETE, NOOP_DELETE),
+                  np.where(applies, WRITE, NOOP_WRITE))
     out = pd.DataFrame({
         "journal_key": rows["journal_key"].to_numpy(), "event_id": rows["event_id"].to_numpy(),
         "name": rows["name"].to_numpy(), "version_ns": versions, "deleted": deleted,
