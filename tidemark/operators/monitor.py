@@ -119,13 +119,13 @@ def replication_activity(points: DataFrame, at: str, reporting: str = "5 minutes
 def quiet_periods(points: DataFrame, gap_seconds: int = 120, origin: str = "live") -> DataFrame:
     """Gaps of at least ``gap_seconds`` between consecutive distinct live point times.
 
-    The previous time is found by a segmented scan over hours, so no task has
-    to hold the whole time line.
+    The previous time is found by a segmented scan over minutes, so no task
+    holds more than one minute of the time line.
     """
     ts = (points.where((F.col("metric") == DOC_COUNT) & (F.col("origin") == origin))
           .select("ts").distinct()
           .withColumn("_k", F.lit(0))
-          .withColumn("_seg", floor_div(F.unix_micros("ts"), 3_600_000_000)))
+          .withColumn("_seg", floor_div(F.unix_micros("ts"), 60_000_000)))
     with_prev = previous_in_order(ts, ["_k"], ["ts"], ["ts"], "_seg")
     gap = (F.unix_micros("ts") - F.unix_micros("prev_ts")) / 1e6
     return (with_prev.where(F.col("prev_ts").isNotNull() & (gap >= gap_seconds))
@@ -163,7 +163,7 @@ def counter_increase(samples: DataFrame, metric: str = "backfill/doc_count_write
     """
     pts = (samples.where((F.col("metric") == metric) & full_match(F.col("job_name"), job_pattern))
            .select("series", "ts", "value")
-           .withColumn("_seg", floor_div(F.unix_micros("ts"), 3_600_000_000)))
+           .withColumn("_seg", floor_div(F.unix_micros("ts"), 60_000_000)))
     with_prev = previous_in_order(pts, ["series"], ["ts"], ["value"], "_seg")
     inc = F.when(F.col("value") < F.col("prev_value"), F.col("value")).otherwise(
         F.col("value") - F.col("prev_value"))
