@@ -222,8 +222,10 @@ def replicate_stream(deliveries: DataFrame, state: ReplicationState, checkpoint:
     payload = state.payload
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        # The stream already keeps one delivery per event id, so the batch needs
+        # no second de-duplication shuffle.
         carry = {p: F.col(f"data.value.{p}") for p in payload}
-        events = R.intake_events(batch, database, carry)
+        events = R.delivery_events(batch, database, carry)
         quarantine = R.missing_event_time(batch, database).select(
             "event_id", "arrival_ns", "attempt", F.lit("missing_event_time").alias("reason"))
         state.apply_events(events, batch_id, cutoff_ns, quarantine)
