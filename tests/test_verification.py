@@ -180,3 +180,11 @@ def test_repair_removes_extra_only_shards(spark, tmp_path):
     pq.write_table(dst, f"{folder}/dest_docs.parquet")
     got = {r.name: r.rounds for r in VP.repair_until_clean(spark, folder).collect()}
     assert got == {dst_root + p: 2 for p in paths}
+
+
+def test_shard_cap_is_repeatable(spark):
+    compared = spark.createDataFrame([(s, s % 3 == 0) for s in range(100)], "shard int, mismatch boolean")
+    first = [r.shard for r in V.sample_mismatched_shards(compared, k=5).collect()]
+    again = [r.shard for r in V.sample_mismatched_shards(compared, k=5).collect()]
+    assert len(first) == 5 and first == again and all(s % 3 == 0 for s in first)
+    assert {r.shard for r in V.sample_mismatched_shards(compared).collect()} == {s for s in range(100) if s % 3 == 0}
