@@ -139,3 +139,18 @@ def test_rebatching_and_replay_give_the_same_state(spark):
             hwm[n] = v
             seq[n] = None if d else f["stage"]
     assert one[0] == {n: s for n, s in seq.items() if s is not None}
+
+
+def test_seeded_keyed_state_gives_the_same_labels(spark, tiny):
+    """The transformWithState variant, journal loaded as initial state, labels alike."""
+    location = work_location(spark, "hwm-seeded-test")
+    deliveries = read_change_feed(spark, table_path(tiny, "change_feed"), stream=True)
+    muts = HS.live_mutations(deliveries, "prod-db", models.CUTOFF_NS)
+    labelled = HS.hwm_filter_stream_seeded(muts, read_table(spark, tiny, "hwm_journal"))
+    out = os.path.join(location, "out")
+    query = (labelled.writeStream.format("parquet").option("path", out)
+             .option("checkpointLocation", os.path.join(location, "ck"))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    got = {r.event_id: r.op for r in spark.read.parquet(out).collect()}
+    assert got == {r.event_id: r.op for r in live.hwm_filter_stream(spark, tiny).collect()}

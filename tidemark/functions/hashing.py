@@ -61,9 +61,6 @@ def _bytes(b: bytes) -> Column:
     return F.lit(bytearray(b))
 
 
-_EMPTY = None
-
-
 def _empty() -> Column:
     return F.unhex(F.lit(""))
 

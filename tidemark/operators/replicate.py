@@ -56,14 +56,6 @@ def snapshot_documents(docs: DataFrame, marker: str = N.JOURNAL_MARKER) -> DataF
     return exclude_journal(well_formed(docs), marker)
 
 
-def with_paths(docs: DataFrame) -> DataFrame:
-    """Add ``path`` (relative path), ``root_collection`` and ``collection_id``."""
-    path = N.relative_path("name")
-    return (docs.withColumn("path", path)
-            .withColumn("root_collection", N.root_collection("path"))
-            .withColumn("collection_id", N.collection_id("path")))
-
-
 def list_collections(docs: DataFrame) -> DataFrame:
     """Distinct root collection ids of the well-formed documents."""
     return (well_formed(docs).select(N.root_collection(N.relative_path("name")).alias("collection"))

@@ -196,7 +196,8 @@ def report_lines(summary: DataFrame, compared: DataFrame, diffs: DataFrame) -> D
 
 def write_report(lines: DataFrame, location: str) -> None:
     """Write the report as one text file: totals, shards, then diffs, each in order."""
-    section_rank = (F.when(F.col("section") == "totals", 0).when(F.col("section") == "shards", 1)
-                    .otherwise(2))
+    section_rank = F.lit(len(REPORT_SECTIONS))
+    for rank, section in reversed(list(enumerate(REPORT_SECTIONS))):
+        section_rank = F.when(F.col("section") == section, rank).otherwise(section_rank)
     (lines.orderBy(section_rank, "ord").select("text").coalesce(1)
      .write.mode("errorifexists").text(location))
