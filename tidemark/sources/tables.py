@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Typed document fields shared by the snapshot, the destination and the feed.
@@ -72,12 +73,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_change_feed(spark: SparkSession, location: str, stream: bool = False,
                      schema: T.StructType | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None,
+                     database: str | None = None) -> DataFrame:
     """The change feed as a batch or as a stream, always with a declared schema.
 
     ``location`` is a Parquet file or a folder of files. As a stream, each new
     file is a delivery batch; ``max_files_per_trigger`` bounds micro-batches.
+    With ``database`` only that database's deliveries are kept (the filter
+    reaches the Parquet scan).
     """
+    feed = _read_change_feed(spark, location, stream, schema, max_files_per_trigger)
+    return feed if database is None else feed.where(F.col("database") == database)
+
+
+def _read_change_feed(spark: SparkSession, location: str, stream: bool,
+                      schema: T.StructType | None, max_files_per_trigger: int | None) -> DataFrame:
     schema = schema or change_feed_schema()
     if not stream:
         return spark.read.schema(schema).parquet(location)
