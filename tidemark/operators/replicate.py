@@ -287,58 +287,57 @@ def newest_per_key(muts: DataFrame, payload: Sequence[str] = ()) -> DataFrame:
                     *[f"_w.{c}" for c in ORDER], *[f"_w.{p}" for p in payload]))
 
 
+def _prior(state: DataFrame | None, journal: DataFrame | None, payload: Sequence[str]
+           ) -> DataFrame | None:
+    """Prior documents and marks side by side: ``_p_name``, ``_p_doc``, ``_p_mark``, payload."""
+    docs = None if state is None else state.select(
+        "journal_key", F.col("name").alias("_p_name"), F.lit(True).alias("_p_doc"),
+        *[F.col(p).alias(f"_p_{p}") for p in payload])
+    marks = None if journal is None else journal.select(
+        "journal_key", F.col("hwm_ns").alias("_p_mark"))
+    if docs is None and marks is None:
+        return None
+    if docs is None:
+        return marks.select("journal_key", F.lit(None).cast("string").alias("_p_name"),
+                            F.lit(None).cast("boolean").alias("_p_doc"),
+                            *[F.lit(None).alias(f"_p_{p}") for p in payload], "_p_mark")
+    if marks is None:
+        return docs.withColumn("_p_mark", F.lit(None).cast("bigint"))
+    return docs.join(marks, "journal_key", "full")
+
+
 def apply_mutations(state: DataFrame | None, journal: DataFrame | None, muts: DataFrame,
                     payload: Sequence[str] = ("fields",)) -> DataFrame:
     """The core merge: the destination after applying ``muts`` under the HWM rule.
 
-    ``state`` holds documents keyed by ``journal_key`` (with ``name``,
-    ``version_ns`` and the payload); ``journal`` the marks. Per key the newest
-    mutation replaces the prior document when its version exceeds the prior
-    mark; a winning delete leaves a tombstone. Result: ``journal_key``,
-    ``name``, ``hwm_ns``, ``deleted``, ``from_mutation`` and the payload.
-    Documents are the rows with ``deleted`` false; tombstones are the rest.
+    ``state`` holds documents keyed by ``journal_key`` (with ``name`` and the
+    payload); ``journal`` the marks (``hwm_ns``, null counting as 0). Per key
+    the newest mutation replaces the prior document when its version exceeds
+    the prior mark; a winning delete leaves a tombstone. Result:
+    ``journal_key``, ``name``, ``hwm_ns``, ``deleted``, ``from_mutation`` and
+    the payload. Documents are the rows with ``deleted`` false; tombstones
+    (a mark without a document) are the rest.
     """
-    winners = newest_per_key(muts.where(F.col("version_ns") > 0), payload)
-    w = winners.select("journal_key", F.col("name").alias("_w_name"),
-                       F.col("version_ns").alias("_w_version"), F.col("deleted").alias("_w_deleted"),
-                       *[F.col(p).alias(f"_w_{p}") for p in payload])
-    prior_cols = ["journal_key", F.col("name").alias("_p_name"),
-                  *[F.col(p).alias(f"_p_{p}") for p in payload]]
-    if state is not None:
-        prior = state.select(*prior_cols).withColumn("_p_doc", F.lit(True))
-    else:
-        prior = None
-    if journal is not None:
-        marks = journal.select("journal_key", F.col("hwm_ns").alias("_p_mark"),
-                               F.lit(True).alias("_p_journal"))
-        prior = marks if prior is None else prior.join(marks, "journal_key", "full")
+    winners = newest_per_key(muts.where(F.col("version_ns") > 0), payload).select(
+        "journal_key", F.col("name").alias("_w_name"), F.col("version_ns").alias("_w_version"),
+        F.col("deleted").alias("_w_deleted"), *[F.col(p).alias(f"_w_{p}") for p in payload])
+    prior = _prior(state, journal, payload)
     if prior is None:
-        merged = w.withColumn("_p_mark", F.lit(None).cast("bigint"))
-        for p in payload:
-            merged = merged.withColumn(f"_p_{p}", F.lit(None))
-        merged = (merged.withColumn("_p_name", F.lit(None).cast("string"))
-                  .withColumn("_p_doc", F.lit(None).cast("boolean"))
-                  .withColumn("_p_journal", F.lit(None).cast("boolean")))
+        merged = winners.select("*", F.lit(None).cast("string").alias("_p_name"),
+                                F.lit(None).cast("boolean").alias("_p_doc"),
+                                F.lit(None).cast("bigint").alias("_p_mark"),
+                                *[F.lit(None).alias(f"_p_{p}") for p in payload])
     else:
-        for c, t in (("_p_doc", "boolean"), ("_p_mark", "bigint"), ("_p_journal", "boolean"),
-                     ("_p_name", "string")):
-            if c not in prior.columns:
-                prior = prior.withColumn(c, F.lit(None).cast(t))
-        for p in payload:
-            if f"_p_{p}" not in prior.columns:
-                prior = prior.withColumn(f"_p_{p}", F.lit(None))
-        merged = prior.join(w, "journal_key", "full")
-    mark = F.coalesce(F.col("_p_mark"), F.lit(0).cast("bigint"))
-    applies = F.col("_w_version").isNotNull() & (F.col("_w_version") > mark)
-    out = merged.select(
+        merged = prior.join(winners, "journal_key", "full")
+    applies = F.col("_w_version").isNotNull() & (
+        F.col("_w_version") > F.coalesce(F.col("_p_mark"), F.lit(0).cast("bigint")))
+    return merged.select(
         "journal_key",
         F.when(applies, F.col("_w_name")).otherwise(F.col("_p_name")).alias("name"),
         F.when(applies, F.col("_w_version")).otherwise(F.col("_p_mark")).alias("hwm_ns"),
-        F.when(applies, F.col("_w_deleted"))
-        .otherwise(F.col("_p_doc").isNull() | ~F.col("_p_doc")).alias("deleted"),
+        F.when(applies, F.col("_w_deleted")).otherwise(F.col("_p_doc").isNull()).alias("deleted"),
         applies.alias("from_mutation"),
         *[F.when(applies, F.col(f"_w_{p}")).otherwise(F.col(f"_p_{p}")).alias(p) for p in payload])
-    return out
 
 
 def outcome_counts(outcomes: DataFrame) -> DataFrame:
