@@ -234,3 +234,16 @@ def test_scan_as_of_matches_model(spark, odd):
             expected[n] = (best[3], models.fingerprint(best[2]))
     got = {r.name: (r.version_ns, r.content_hash) for r in RP.scan_as_of(spark, odd).collect()}
     assert got == expected
+
+
+def test_dataframe_backfill_matches_folder_job(spark, odd):
+    from tidemark.plans.migration import backfill
+    from tidemark.plans.settings import RUN
+    from tidemark.sources.tables import read_table
+    prior = RP.destination_by_source_name(spark, odd).select("journal_key", "name", "fields")
+    state = backfill(read_table(spark, odd, "source_docs"), prior, read_table(spark, odd, "hwm_journal"),
+                     RUN.backfill_arrival_ns)
+    docs = R.rekey(state.where(~F.col("deleted")), RUN.destination_root)
+    got = {r.name: (r.h, r.from_mutation) for r in
+           docs.select("name", RUN.content_hash(docs).alias("h"), "from_mutation").collect()}
+    assert got == {r.name: (r.content_hash, r.from_snapshot) for r in RP.backfill_snapshot(spark, odd).collect()}

@@ -188,3 +188,16 @@ def test_shard_cap_is_repeatable(spark):
     again = [r.shard for r in V.sample_mismatched_shards(compared, k=5).collect()]
     assert len(first) == 5 and first == again and all(s % 3 == 0 for s in first)
     assert {r.shard for r in V.sample_mismatched_shards(compared).collect()} == {s for s in range(100) if s % 3 == 0}
+
+
+def test_dataframe_verify_matches_folder_job(spark, odd):
+    from tidemark.session import work_location
+    from tidemark.sources.tables import read_table
+    result = VP.verify(read_table(spark, odd, "source_docs"), read_table(spark, odd, "dest_docs"),
+                       work_location(spark, "verify-df"))
+    got = {r.path: r.kind for r in result.diffs.collect()}
+    assert got == {r.path: r.kind for r in VP.verify_migration(spark, odd).collect()}
+    group = VP.verify(read_table(spark, odd, "source_docs"), read_table(spark, odd, "dest_docs"),
+                      work_location(spark, "verify-df-group"), collection="test_data")
+    assert group.summary.first().src_total == sum(
+        r.src_count for r in VP.verify_collection_group(spark, odd).collect())

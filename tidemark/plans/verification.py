@@ -124,6 +124,25 @@ def run_verification(spark: SparkSession, digests: DataFrame, location: str, k:
     return V.Verification(compared, summary, sampled, diffs)
 
 
+def verify(source: DataFrame, destination: DataFrame, location: str, run: MigrationRun = RUN,
+           collection: str | None = None, strict: bool = False, k: int = 100) -> V.Verification:
+    """Two-phase verification of two document DataFrames (``name``, ``fields``).
+
+    ``collection`` restricts both sides to one collection group; ``strict``
+    makes the checksums bind paths and value boundaries. Digests, the shard
+    table, the totals and the report are written below ``location``. To
+    verify both databases at one read time, pass their states as of that time
+    (for the source, :func:`tidemark.plans.replication.scan_as_of`).
+    """
+    def side(docs: DataFrame, label: str) -> DataFrame:
+        if collection is not None:
+            docs = R.scan_collection_group(docs, collection)
+        return V.comparable_documents(docs.select("name", "fields"), label, run.journal_marker)
+    docs = side(source, V.SOURCE).unionByName(side(destination, V.DESTINATION))
+    digests = V.typed_digests(docs, run.fields_schema(docs), run.hints, run.shards, strict=strict)
+    return run_verification(docs.sparkSession, digests, location, k)
+
+
 def verify_migration(spark: SparkSession, folder: str, run: MigrationRun = RUN) -> DataFrame:
     """Two-phase reconciliation; returns the differing paths of mismatching shards.
 
