@@ -154,3 +154,45 @@ def test_seeded_keyed_state_gives_the_same_labels(spark, tiny):
     query.awaitTermination()
     got = {r.event_id: r.op for r in spark.read.parquet(out).collect()}
     assert got == {r.event_id: r.op for r in live.hwm_filter_stream(spark, tiny).collect()}
+
+
+def test_keyed_state_and_sliding_rates_resume_after_a_stop(spark, odd):
+    from tidemark.sources.tables import read_stream_like
+    from tidemark.streaming import monitoring as SM
+    files = _split_feed(odd, 4)
+    feed_dir = tempfile.mkdtemp(prefix="tidemark-feed-in-")
+    location = work_location(spark, "hwm-restart-test")
+    out = os.path.join(location, "out")
+
+    def run_once():
+        muts = HS.live_mutations(read_change_feed(spark, feed_dir, stream=True, max_files_per_trigger=1),
+                                 "prod-db", models.CUTOFF_NS)
+        labelled = HS.hwm_filter_stream(muts, read_table(spark, odd, "hwm_journal"))
+        (labelled.writeStream.format("parquet").option("path", out)
+         .option("checkpointLocation", os.path.join(location, "ck"))
+         .trigger(availableNow=True).start().awaitTermination())
+
+    for f in files[:2]:
+        shutil.copy(f, feed_dir)
+    run_once()
+    for f in files[2:]:
+        shutil.copy(f, feed_dir)
+    run_once()
+    rows = spark.read.parquet(out).collect()
+    assert len(rows) == len({r.event_id for r in rows})
+    batch = replication.classify_live_changes(spark, odd).where(F.col("op") != "NOOP_TIMEDELAY")
+    assert {r.event_id: r.op for r in rows} == {r.event_id: r.op for r in batch.collect()}
+
+    # Sliding rates: the log table cut in two, streamed, stopped and resumed.
+    logs = pq.read_table(table_path(odd, "function_logs")).sort_by("ts")
+    logs_dir = tempfile.mkdtemp(prefix="tidemark-logs-")
+    half = logs.num_rows // 2
+    pq.write_table(logs.slice(0, half), os.path.join(logs_dir, "part-000.parquet"))
+    result, ck = os.path.join(location, "rates"), os.path.join(location, "rates-ck")
+    SM.sliding_ops_stream(read_stream_like(spark, logs_dir), result, ck).awaitTermination()
+    pq.write_table(logs.slice(half), os.path.join(logs_dir, "part-001.parquet"))
+    SM.sliding_ops_stream(read_stream_like(spark, logs_dir), result, ck).awaitTermination()
+    streamed = {(r.window_start, r.op): r.ops_per_second
+                for r in SM.ops_per_second_from(spark.read.parquet(result)).collect()}
+    assert streamed == {(r.window_start, r.op): r.ops_per_second
+                        for r in live.live_ops_sliding(spark, odd).collect()}
