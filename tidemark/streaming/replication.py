@@ -161,17 +161,20 @@ class ReplicationState:
         part = f"batch_id={batch_id}"
         if quarantine is not None:
             quarantine.write.mode("overwrite").parquet(self._path("quarantine", part))
-        muts = R.decode_changes(events, cutoff_ns)
-        labelled = R.label_changes(events, self.marks_before(batch_id, muts), cutoff_ns,
-                                   self.segment_ns, payload=self.payload)
+        # Label on narrow rows; only each key's accepted winner fetches its payload.
+        narrow = events.drop(*self.payload)
+        muts = R.decode_changes(narrow, cutoff_ns)
+        labelled = R.label_changes(narrow, self.marks_before(batch_id, muts), cutoff_ns,
+                                   self.segment_ns)
         cols = ["event_id", "name", "journal_key", "version_ns", "deleted", "op", "hwm_before",
                 "seq_ns"]
         if self.payload:
             labelled = labelled.persist()
-            accepted = R.newest_per_key(labelled.where(F.col("op").isin(R.WRITE, R.DELETE)),
-                                        self.payload)
-            (accepted.select("journal_key", "name", F.col("version_ns").alias("hwm_ns"), "deleted",
-                             "seq_ns", "event_id", *self.payload)
+            accepted = R.newest_per_key(labelled.where(F.col("op").isin(R.WRITE, R.DELETE)))
+            payloads = events.select("event_id", *self.payload)
+            (accepted.join(payloads, "event_id", "left")
+             .select("journal_key", "name", F.col("version_ns").alias("hwm_ns"), "deleted",
+                     "seq_ns", "event_id", *self.payload)
              .write.mode("overwrite").parquet(self._path("batches", part)))
         try:
             (labelled.select(*cols)
