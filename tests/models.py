@@ -20,6 +20,11 @@ def _key_order(keys):
     return sorted(keys, key=lambda k: k.encode("utf-16-be"))
 
 
+def ns_datetime(ns: int) -> dt.datetime:
+    """Naive UTC datetime of nanoseconds since the epoch, cut to microseconds."""
+    return dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=ns // 1000)
+
+
 def _micros(ts: dt.datetime) -> int:
     if ts.tzinfo is None:
         ts = ts.replace(tzinfo=dt.timezone.utc)
@@ -131,8 +136,8 @@ def live_mutations(folder: str) -> list[dict]:
             if e["event_ns"] > CUTOFF_NS and e["name"] is not None]
 
 
-def full_migration(folder: str) -> dict[str, str | None]:
-    """name -> content hash of a fresh destination after snapshot + live changes."""
+def migration_winners(folder: str) -> dict[str, tuple]:
+    """name -> (is_delete, fields, version) of each name's winning snapshot row or live change."""
     cands: dict[str, list] = {}
     for d in rows(folder, "source_docs", ["name", "version_ns", "fields"]):
         if comparable(d["name"]):
@@ -145,14 +150,30 @@ def full_migration(folder: str) -> dict[str, str | None]:
     out = {}
     for name, cs in cands.items():
         cs = [c for c in cs if c[3] > 0]
-        if not cs:
-            continue
-        best = min(cs, key=lambda c: c[0])
-        if not best[1]:
-            out[DEST_ROOT + relative_path(name)] = fingerprint(best[2])
+        if cs:
+            out[name] = min(cs, key=lambda c: c[0])[1:]
     return out
 
 
+def full_migration(folder: str) -> dict[str, str | None]:
+    """name -> content hash of a fresh destination after snapshot + live changes."""
+    return {DEST_ROOT + relative_path(name): fingerprint(fields)
+            for name, (deleted, fields, _) in migration_winners(folder).items() if not deleted}
+
+
+def tombstone_census(folder: str) -> dict[tuple, tuple]:
+    """(root collection, age in hours before the newest mark) -> (count, oldest, newest)."""
+    winners = migration_winners(folder)
+    as_of = max(v for _, _, v in winners.values())
+    out: dict[tuple, list] = {}
+    for name, (deleted, _, v) in winners.items():
+        if deleted:
+            path = relative_path(name)
+            key = (path.split("/")[0] if path is not None else None, (as_of - v) // 3_600_000_000_000)
+            out.setdefault(key, []).append(v)
+    return {k: (len(vs), min(vs), max(vs)) for k, vs in out.items()}
+
+
 def live_replication(folder: str) -> dict[str, str | None]:
     """name -> content hash of the destination after every live change is applied."""
     marks = {r["journal_key"]: r["hwm_ns"] for r in rows(folder, "hwm_journal")}

@@ -87,3 +87,35 @@ def test_request_validation(spark):
     final = {r.name: (r.last_request_id, r.last_op) for r in L.final_documents(
         L.ingest_requests(_requests(spark, bodies), "r/")).collect()}
     assert final == {"r/a": (1, "insert"), "r/b": (0, "update")}
+
+
+def _samples(spark, rows):
+    return spark.createDataFrame(
+        [(TS + dt.timedelta(seconds=s), metric, series, job, "prod-db", float(v))
+         for s, metric, series, job, v in rows],
+        "ts timestamp, metric string, series string, job_name string, database_id string, "
+        "value double")
+
+
+def test_counter_throughput(spark):
+    write, noop = "backfill/doc_count_write", "backfill/doc_count_noop_write"
+    rows = [
+        # worker a: 10 -> 30 -> restart to 5 -> 25 adds 20 + 5 + 20
+        (0, write, "a", "migrationbackfill-1", 10), (10, write, "a", "migrationbackfill-1", 30),
+        (20, write, "a", "migrationbackfill-1", 5), (30, write, "a", "migrationbackfill-1", 25),
+        # worker b: a single sample adds nothing but still opens the run
+        (-10, write, "b", "migrationbackfill-2", 99),
+        # same series name under the no-op metric: counted apart
+        (0, noop, "a", "migrationbackfill-1", 1), (40, noop, "a", "migrationbackfill-1", 4),
+        # another job and a database metric: ignored
+        (0, write, "c", "nightly-export-1", 0), (90, write, "c", "nightly-export-1", 500),
+        (95, "db/write_ops_count", "prod-db", None, 7),
+    ]
+    got = {r.metric: (r.seconds, r.total, r.per_second)
+           for r in M.counter_throughput(_samples(spark, rows)).collect()}
+    assert got == {write: (50.0, 45.0, 0.9), noop: (50.0, 3.0, 0.06)}
+    inc = M.counter_increase(_samples(spark, rows))
+    assert sum(r.written for r in inc.collect()) == 45.0
+    only_one = M.counter_throughput(_samples(spark, rows[4:5])).collect()
+    assert {(r.metric, r.seconds, r.total, r.per_second) for r in only_one} == {
+        (write, 0.0, 0.0, None), (noop, 0.0, 0.0, None)}

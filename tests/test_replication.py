@@ -247,3 +247,11 @@ def test_dataframe_backfill_matches_folder_job(spark, odd):
     got = {r.name: (r.h, r.from_mutation) for r in
            docs.select("name", RUN.content_hash(docs).alias("h"), "from_mutation").collect()}
     assert got == {r.name: (r.content_hash, r.from_snapshot) for r in RP.backfill_snapshot(spark, odd).collect()}
+
+
+def test_tombstone_census_matches_model(spark, odd):
+    got = {(r.root_collection, r.age_hours): (r.tombstones, r.oldest, r.newest)
+           for r in RP.tombstone_census(spark, odd).collect()}
+    want = {k: (n, models.ns_datetime(lo), models.ns_datetime(hi))
+            for k, (n, lo, hi) in models.tombstone_census(odd).items()}
+    assert got and got == want

@@ -13,6 +13,8 @@ windows are Spark's ``[start, end)`` windows on the point time.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -152,26 +154,63 @@ def backfill_progress(samples: DataFrame, job_pattern: str = "migrationbackfill.
             .agg(F.sum("_mean").alias("value")))
 
 
-def counter_increase(samples: DataFrame, metric: str = "backfill/doc_count_write",
-                     job_pattern: str = "migrationbackfill.*", window: str = "1 minute"
-                     ) -> DataFrame:
-    """Increase of cumulative counters per window, with resets handled.
+def counter_increments(samples: DataFrame, metrics: Sequence[str] = ("backfill/doc_count_write",),
+                       job_pattern: str = "migrationbackfill.*") -> DataFrame:
+    """Per sample after a series' first: how much its cumulative counter grew.
 
-    Each sample after a series' first adds ``value - previous`` or, when the
-    counter went down (a restart), ``value``. The previous sample comes from a
-    segmented scan, so one busy series does not serialise the job.
+    The increment is ``value - previous`` or, when the counter went down (a
+    restart), ``value``. The previous sample comes from a segmented scan, so
+    one busy series does not serialise the job. Columns: ``metric``,
+    ``series``, ``ts``, ``increment``.
     """
-    pts = (samples.where((F.col("metric") == metric) & full_match(F.col("job_name"), job_pattern))
-           .select("series", "ts", "value")
+    pts = (samples.where(F.col("metric").isin(*metrics)
+                         & full_match(F.col("job_name"), job_pattern))
+           .select("metric", "series", "ts", "value")
            .withColumn("_seg", floor_div(F.unix_micros("ts"), 60_000_000)))
-    with_prev = previous_in_order(pts, ["series"], ["ts"], ["value"], "_seg")
+    with_prev = previous_in_order(pts, ["metric", "series"], ["ts"], ["value"], "_seg")
     inc = F.when(F.col("value") < F.col("prev_value"), F.col("value")).otherwise(
         F.col("value") - F.col("prev_value"))
     return (with_prev.where(F.col("prev_value").isNotNull())
-            .groupBy(F.window("ts", window).alias("w")).agg(F.sum(inc).alias("written"))
+            .select("metric", "series", "ts", inc.alias("increment")))
+
+
+def counter_increase(samples: DataFrame, metric: str = "backfill/doc_count_write",
+                     job_pattern: str = "migrationbackfill.*", window: str = "1 minute"
+                     ) -> DataFrame:
+    """Increase of cumulative counters per window, with resets handled."""
+    inc = counter_increments(samples, [metric], job_pattern)
+    return (inc.groupBy(F.window("ts", window).alias("w")).agg(F.sum("increment").alias("written"))
             .select(F.col("w.start").alias("window_start"), "written"))
 
 
+def counter_throughput(samples: DataFrame,
+                       metrics: Sequence[str] = ("backfill/doc_count_write",
+                                                 "backfill/doc_count_noop_write"),
+                       job_pattern: str = "migrationbackfill.*") -> DataFrame:
+    """Per counter metric: total increase over the job's run and the rate per second.
+
+    The run spans from the first to the last sample of the matching jobs (any
+    metric), so both counters share one duration. Columns: ``metric``,
+    ``started``, ``finished``, ``seconds``, ``total``, ``per_second`` (null for
+    a run of no duration).
+    """
+    metrics = list(metrics)
+    pts = (samples.where(F.col("metric").isin(*metrics) & full_match(F.col("job_name"), job_pattern))
+           .select("metric", "ts", F.lit(None).cast("double").alias("increment")))
+    inc = counter_increments(samples, metrics, job_pattern).select("metric", "ts", "increment")
+    totals = [F.coalesce(F.sum(F.when(F.col("metric") == m, F.col("increment"))), F.lit(0.0))
+              .alias(f"_total{i}") for i, m in enumerate(metrics)]
+    run = pts.unionByName(inc).agg(F.min("ts").alias("started"), F.max("ts").alias("finished"),
+                                   *totals)
+    per_metric = F.explode(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(f"_total{i}").alias("total"))
+        for i, m in enumerate(metrics)])).alias("_m")
+    seconds = (F.unix_micros("finished") - F.unix_micros("started")) / F.lit(1_000_000.0)
+    return run.select("started", "finished", per_metric).select(
+        "_m.metric", "started", "finished", seconds.alias("seconds"), "_m.total",
+        F.when(seconds > 0, F.col("_m.total") / seconds).alias("per_second"))
+
+
 def write_rate_by_database(samples: DataFrame, window: str = "1 minute") -> DataFrame:
     """Write rate per database, falling back to the delete rate (never their sum)."""
     seconds = float(_seconds(window))

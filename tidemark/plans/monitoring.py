@@ -111,6 +111,15 @@ def backfill_write_increase(spark: SparkSession, folder: str, run: MigrationRun
     return M.counter_increase(read_table(spark, folder, "metric_samples"))
 
 
+def backfill_throughput(spark: SparkSession, folder: str, run: MigrationRun = RUN) -> DataFrame:
+    """Documents written and no-op writes per second over the whole backfill run.
+
+    Totals are the counters' increases (restarts handled) summed over workers;
+    the duration runs from the backfill's first to its last counter sample.
+    """
+    return M.counter_throughput(read_table(spark, folder, "metric_samples"))
+
+
 def write_rate_by_database(spark: SparkSession, folder: str, run: MigrationRun = RUN) -> DataFrame:
     """Write rate per database and minute, falling back to the delete rate."""
     return M.write_rate_by_database(read_table(spark, folder, "metric_samples"))

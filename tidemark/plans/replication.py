@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import names as N
 from tidemark.functions.ordering import (
-    exact_percentiles, ns_to_ms, ns_to_timestamp, rank_fraction, rank_half, rank_last,
+    exact_percentiles, floor_div, ns_to_ms, ns_to_timestamp, rank_fraction, rank_half, rank_last,
     truncate_timestamp,
 )
 from tidemark.operators import replicate as R
@@ -350,6 +350,34 @@ def full_migration(spark: SparkSession, folder: str, run: MigrationRun = RUN) ->
     return docs.select("name", run.content_hash(docs).alias("content_hash"))
 
 
+def tombstone_census(spark: SparkSession, folder: str, run: MigrationRun = RUN,
+                     as_of_ns: int | None = None) -> DataFrame:
+    """Tombstones a full migration leaves in the journal, by root collection and age.
+
+    Tombstones (marks of deleted documents) keep deleted documents from coming
+    back while replication runs and are dropped after cutover; this sizes that
+    cleanup. The age is in whole hours from the delete's version to
+    ``as_of_ns``, by default the newest mark of the migrated destination (the
+    end of the run). Columns: ``root_collection``, ``age_hours``,
+    ``tombstones``, ``oldest``, ``newest`` (delete times).
+    """
+    events = R.delivery_events(change_feed(spark, folder), run.source_database)
+    snap = _snapshot(spark, folder, run).select("name", "version_ns")
+    state = migrate(snap, events, run.cutoff_ns, run.backfill_arrival_ns, payload=())
+    state = _write_state(state.select("name", "hwm_ns", "deleted"),
+                         work_location(spark, "census-state"))
+    if as_of_ns is None:
+        # One scalar: the newest mark (a global aggregate with partial steps).
+        as_of_ns = state.agg(F.max("hwm_ns")).first()[0] or 0
+    tombs = state.where(F.col("deleted"))
+    age = floor_div(F.lit(as_of_ns).cast("bigint") - F.col("hwm_ns"), 3_600_000_000_000)
+    return (tombs.groupBy(N.root_collection(N.relative_path("name")).alias("root_collection"),
+                          age.alias("age_hours"))
+            .agg(F.count(F.lit(1)).alias("tombstones"),
+                 ns_to_timestamp(F.min("hwm_ns")).alias("oldest"),
+                 ns_to_timestamp(F.max("hwm_ns")).alias("newest")))
+
+
 def post_cutover_cleanup(spark: SparkSession, folder: str, run: MigrationRun = RUN) -> DataFrame:
     """Live destination documents only; no marks, no tombstones survive.
 
