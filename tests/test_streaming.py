@@ -88,6 +88,14 @@ def test_hourly_replication_resumes(spark, odd):
     assert again == first
 
 
+def test_hourly_replication_compaction_keeps_counts(spark, odd):
+    plain = live.hourly_incremental_replication(spark, odd, compact_every=0)
+    location = work_location(spark, "hourly-compacted")
+    compacted = live.hourly_incremental_replication(spark, odd, location=location, compact_every=3)
+    assert sorted(map(tuple, compacted.collect())) == sorted(map(tuple, plain.collect()))
+    assert os.listdir(os.path.join(location, "state", "bases"))
+
+
 def _events_frame(spark, rows):
     from pyspark.sql import types as T
     schema = T.StructType([

@@ -58,13 +58,17 @@ def live_replication(spark: SparkSession, folder: str, run: MigrationRun = RUN)
 
 
 def hourly_incremental_replication(spark: SparkSession, folder: str, run: MigrationRun = RUN,
-                                   location: str | None = None) -> DataFrame:
+                                   location: str | None = None, compact_every: int = 24
+                                   ) -> DataFrame:
     """Apply the feed in hourly arrival batches and count outcomes per batch and op.
 
     Events are collapsed once and written partitioned by arrival hour; each
     hour is then applied against the marks the previous hours left, with the
-    state persisted after every batch. Re-running with the same ``location``
-    skips the committed hours and resumes at the first unprocessed one.
+    state persisted after every batch. Every ``compact_every`` batches the
+    marks are folded into a new base, so a batch's mark lookup reads at most
+    that many earlier batches instead of the whole history. Re-running with
+    the same ``location`` skips the committed hours and resumes at the first
+    unprocessed one.
     """
     location = location or work_location(spark, "hourly-replication")
     events_path = os.path.join(location, "events")
@@ -79,10 +83,12 @@ def hourly_incremental_replication(spark: SparkSession, folder: str, run: Migrat
     events = spark.read.parquet(events_path)
     hours = sorted(r.batch_id for r in events.select("batch_id").distinct().collect())
     done = state.committed_batches()
-    for batch_id in hours:
+    for i, batch_id in enumerate(hours):
         if batch_id not in done:
             state.apply_events(events.where(F.col("batch_id") == batch_id), batch_id,
                                run.cutoff_ns)
+            if compact_every and (i + 1) % compact_every == 0:
+                state.compact(batch_id)
     outcomes = spark.read.parquet(os.path.join(state.location, "outcomes"))
     return (outcomes.groupBy(F.timestamp_seconds(F.col("batch_id") * 3600).alias("batch_start"),
                              "op").agg(F.count(F.lit(1)).alias("n")))
