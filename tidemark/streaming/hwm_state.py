@@ -26,6 +26,7 @@ from tidemark.functions import names as N
 from tidemark.operators import replicate as R
 from tidemark.operators.replicate import DELETE, NOOP_DELETE, NOOP_WRITE, WRITE
 from tidemark.session import ship_with_tasks
+from tidemark.streaming.replication import REDELIVERY_WINDOW, first_delivery_per_event
 
 ship_with_tasks(__name__)
 
@@ -143,12 +144,17 @@ def hwm_filter_stream_seeded(muts: DataFrame, journal: DataFrame | None = None)
         outputMode="Append", timeMode="None", initialState=initial)
 
 
-def live_mutations(deliveries: DataFrame, database: str, cutoff_ns: int) -> DataFrame:
-    """Stream of live mutations: one per event id, after the sync start, named only."""
+def live_mutations(deliveries: DataFrame, database: str, cutoff_ns: int,
+                   redelivery_window: str | None = REDELIVERY_WINDOW) -> DataFrame:
+    """Stream of live mutations: one per event id, after the sync start, named only.
+
+    Redeliveries are collapsed within ``redelivery_window`` of arrival (see
+    :func:`tidemark.streaming.replication.first_delivery_per_event`).
+    """
     name = R.change_name()
-    return (deliveries.where((F.col("database") == database) & F.col("event_ns").isNotNull()
-                             & (F.col("event_ns") > F.lit(cutoff_ns)) & name.isNotNull())
-            .dropDuplicates(["event_id"])
+    mine = deliveries.where((F.col("database") == database) & F.col("event_ns").isNotNull()
+                            & (F.col("event_ns") > F.lit(cutoff_ns)) & name.isNotNull())
+    return (first_delivery_per_event(mine, redelivery_window)
             .select(F.col("event_id"), name.alias("name"),
                     F.col("event_ns").alias("version_ns"),
                     R.change_is_delete().alias("deleted"), F.col("arrival_ns").alias("seq_ns"))
