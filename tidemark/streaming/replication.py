@@ -17,10 +17,9 @@ micro-batch with the same id). Redeliveries are collapsed by the stream's
 event-id de-duplication, whose state lives in the checkpoint.
 
 The HWM is a per-key version, not an event-time watermark: changes of any
-age apply when they are newer than their key's mark, and marks never
-expire. Only the event-id de-duplication is bounded in time (by arrival,
-see :func:`first_delivery_per_event`), so its state does not grow with the
-whole history of the feed.
+age apply when they are newer than their key's mark, so there is no
+``withWatermark`` and no state expiry here (a watermark would also make
+Spark drop deliveries behind it).
 """
 
 from __future__ import annotations
@@ -32,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.functions.ordering import NS_PER_SECOND, floor_div
+from tidemark.functions.ordering import NS_PER_SECOND
 from tidemark.operators import replicate as R
 
 
@@ -210,53 +209,24 @@ class ReplicationState:
         return self.spark.read.parquet(path)
 
 
-# How long after its first arrival an event id is remembered for de-duplication.
-REDELIVERY_WINDOW = "7 days"
-
-
-def first_delivery_per_event(deliveries: DataFrame, window: str | None = REDELIVERY_WINDOW
-                             ) -> DataFrame:
-    """A delivery stream with one row per event id: the first one the stream sees.
-
-    With ``window`` the de-duplication state keeps an event id only until the
-    arrival-time watermark (newest arrival seen minus ``window``) passes it,
-    so the state stays bounded on an endless feed. A redelivery arriving
-    later than that passes again; replication applies it as a no-op, since
-    its version equals the mark it set. Deliveries recorded more than
-    ``window`` before one already streamed count as late and are not
-    processed; the feed is delivered in arrival order, so the window only
-    has to exceed how far delivery files overlap in arrival time. With
-    ``window=None`` every event id is kept for ever (exact, unbounded).
-    """
-    if window is None:
-        return deliveries.dropDuplicates(["event_id"])
-    arrival = F.timestamp_micros(floor_div(F.col("arrival_ns"), 1000))
-    return (deliveries.withColumn("_arrival_ts", arrival)
-            .withWatermark("_arrival_ts", window)
-            .dropDuplicatesWithinWatermark(["event_id"])
-            .drop("_arrival_ts"))
-
-
 def replicate_stream(deliveries: DataFrame, state: ReplicationState, checkpoint: str,
                      database: str, cutoff_ns: int | None, available_now: bool = True,
-                     processing_time: str | None = None, compact_every: int = 100,
-                     redelivery_window: str | None = REDELIVERY_WINDOW) -> StreamingQuery:
+                     processing_time: str | None = None, compact_every: int = 100
+                     ) -> StreamingQuery:
     """Continuously apply a change-feed stream: gate, decode, classify, write.
 
     ``deliveries`` is the raw feed as a streaming DataFrame (declared schema).
-    Other databases are dropped, redeliveries collapsed by event id within
-    ``redelivery_window`` of arrival (state in ``checkpoint``), and each micro-batch is applied with
+    Other databases are dropped, redeliveries collapsed by event id (state in
+    ``checkpoint``), and each micro-batch is applied with
     :meth:`ReplicationState.apply_events`; every ``compact_every`` batches the
     state is folded into a new base. Restarting with the same checkpoint
     resumes after the last committed micro-batch.
     """
-    mine = first_delivery_per_event(deliveries.where(F.col("database") == database),
-                                    redelivery_window)
+    mine = deliveries.where(F.col("database") == database).dropDuplicates(["event_id"])
     payload = state.payload
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        # The batch feeds several writes: cache it so the de-duplication runs
-        # once. Batches that only advance the watermark carry no rows.
+        # The batch feeds several writes: cache it so the de-duplication runs once.
         batch = batch.persist()
         try:
             if not batch.isEmpty():
