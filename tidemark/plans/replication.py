@@ -256,6 +256,21 @@ def classify_live_changes(spark: SparkSession, folder: str, run: MigrationRun =
         "event_id", "name", "version_ns", "op", "hwm_before")
 
 
+def live_outcomes_by_collection(spark: SparkSession, folder: str, run: MigrationRun = RUN
+                                ) -> DataFrame:
+    """Live changes per root collection and outcome, to see where stale or late writes land.
+
+    Each change is counted once (redeliveries collapsed) with the label it
+    gets against the journal as it stood when it arrived; changes at or
+    before the sync start count as NOOP_TIMEDELAY. A partial count per task
+    comes before the shuffle, so a hot collection costs one row per task.
+    """
+    labelled = _live_labelled(spark, folder, run)
+    return (labelled.groupBy(N.root_collection(N.relative_path("name")).alias("root_collection"),
+                             "op")
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
 def commit_lag(spark: SparkSession, folder: str, run: MigrationRun = RUN) -> DataFrame:
     """Lag of each accepted live mutation: commit (first arrival) minus source commit, in ms."""
     labelled = _live_labelled(spark, folder, run)
