@@ -66,6 +66,19 @@ class ReplicationState:
         self.location = location.rstrip("/")
         self.payload = list(payload)
         self.segment_ns = segment_ns
+        # Schemas of the state's folders, learnt on first read: later reads
+        # skip Parquet schema inference (a Spark job per read).
+        self._schemas: dict[str, object] = {}
+
+    def _read(self, kind: str, *parts: str) -> DataFrame:
+        """Read a folder of the state; ``kind`` names the folder's layout."""
+        path = self._path(*parts)
+        schema = self._schemas.get(kind)
+        if schema is None:
+            df = self.spark.read.parquet(path)
+            self._schemas[kind] = df.schema
+            return df
+        return self.spark.read.schema(schema).parquet(path)
 
     def _path(self, *parts: str) -> str:
         return os.path.join(self.location, *parts)
@@ -110,8 +123,8 @@ class ReplicationState:
                   if before is None or g < before]
         if covers:
             g = max(covers)
-            return self.spark.read.parquet(self._path("bases", f"covered={g}")), g
-        return self.spark.read.parquet(self._path("base")), -1
+            return self._read("base", "bases", f"covered={g}"), g
+        return self._read("base", "base"), -1
 
     def _accepted_rows(self) -> DataFrame | None:
         """Accepted rows of all batches: (journal_key, name, hwm_ns, deleted, payload, batch_id)."""
@@ -119,11 +132,11 @@ class ReplicationState:
             path = self._path("batches")
             if not self._exists(path):
                 return None
-            return self.spark.read.parquet(path).select(
+            return self._read("batches", "batches").select(
                 "journal_key", "name", "hwm_ns", "deleted", *self.payload, "batch_id")
         if not self._exists(self._path("outcomes")):
             return None
-        return (self.spark.read.parquet(self._path("outcomes"))
+        return (self._read("outcomes", "outcomes")
                 .where(F.col("op").isin(R.WRITE, R.DELETE))
                 .select("journal_key", "name", F.col("version_ns").alias("hwm_ns"), "deleted",
                         "batch_id"))
@@ -133,7 +146,7 @@ class ReplicationState:
         base, cover = self._base(before=batch_id)
         marks = base.select("journal_key", "hwm_ns")
         if self._exists(self._path("outcomes")):
-            accepted = (self.spark.read.parquet(self._path("outcomes"))
+            accepted = (self._read("outcomes", "outcomes")
                         .where((F.col("batch_id") > cover) & (F.col("batch_id") < batch_id)
                                & F.col("op").isin(R.WRITE, R.DELETE))
                         .select("journal_key", F.col("version_ns").alias("hwm_ns")))
