@@ -2,7 +2,7 @@
 
 import re
 
-from tidemark.plans import feed, replication, verification
+from tidemark.plans import feed, monitoring, replication, verification
 
 
 def _plan(df) -> str:
@@ -33,3 +33,23 @@ def test_scans_read_only_needed_columns(spark, tiny):
 def test_hot_documents_is_a_partial_top_k(spark, tiny):
     plan = _plan(feed.hot_documents(spark, tiny))
     assert "TakeOrderedAndProject" in plan
+
+
+def _scan_schemas(df) -> list[str]:
+    """The columns each file scan of ``df``'s physical plan reads, nested fields included."""
+    leaves = df._jdf.queryExecution().sparkPlan().collectLeaves()
+    return [leaves.apply(i).requiredSchema().simpleString() for i in range(leaves.size())]
+
+
+def test_labelling_reads_names_not_documents(spark, tiny):
+    schemas = _scan_schemas(replication.live_outcomes_by_collection(spark, tiny))
+    feed_scans = [s for s in schemas if "event_id" in s]
+    assert feed_scans
+    for s in feed_scans:
+        assert "data:struct<value:struct<name:string>,old_value:struct<name:string>>" in s
+        assert "fields" not in s
+
+
+def test_counter_rates_read_only_counter_columns(spark, tiny):
+    schemas = _scan_schemas(monitoring.backfill_throughput(spark, tiny))
+    assert schemas and all("database_id" not in s for s in schemas)
