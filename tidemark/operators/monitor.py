@@ -189,8 +189,8 @@ def counter_throughput(samples: DataFrame,
                        job_pattern: str = "migrationbackfill.*") -> DataFrame:
     """Per counter metric: total increase over the job's run and the rate per second.
 
-    The run spans from the first to the last sample of the matching jobs (any
-    metric), so both counters share one duration. Columns: ``metric``,
+    The run spans from the first to the last sample of the given counters in
+    the matching jobs, so all counters share one duration. Columns: ``metric``,
     ``started``, ``finished``, ``seconds``, ``total``, ``per_second`` (null for
     a run of no duration).
     """
