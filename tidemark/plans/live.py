@@ -18,7 +18,9 @@ from tidemark.operators import replicate as R
 from tidemark.plans.replication import destination_by_source_name
 from tidemark.plans.settings import RUN, MigrationRun
 from tidemark.session import work_location
-from tidemark.sources.tables import read_change_feed, read_stream_like, read_table, table_path
+from tidemark.sources.tables import (
+    partition_values, read_change_feed, read_stream_like, read_table, table_path,
+)
 from tidemark.streaming import hwm_state as HS
 from tidemark.streaming import monitoring as SM
 from tidemark.streaming.replication import ReplicationState, initial_state, replicate_stream
@@ -81,7 +83,7 @@ def hourly_incremental_replication(spark: SparkSession, folder: str, run: Migrat
     journal = read_table(spark, folder, "hwm_journal")
     state.bootstrap(initial_state(None, journal, []))
     events = spark.read.parquet(events_path)
-    hours = sorted(r.batch_id for r in events.select("batch_id").distinct().collect())
+    hours = partition_values(spark, events_path, "batch_id")
     done = state.committed_batches()
     for i, batch_id in enumerate(hours):
         if batch_id not in done:

@@ -66,6 +66,21 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def partition_values(spark: SparkSession, location: str, key: str) -> list[int]:
+    """Sorted integer values of the ``key=<n>`` sub-folders of a partitioned folder.
+
+    Read from the folder listing alone, so no data file is scanned.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(location)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    prefix = key + "="
+    return sorted(int(status.getPath().getName()[len(prefix):]) for status in fs.listStatus(root)
+                  if status.isDirectory() and status.getPath().getName().startswith(prefix))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Batch read of one table of a folder (``<folder>/<name>.parquet``)."""
     return spark.read.parquet(table_path(folder, name))
