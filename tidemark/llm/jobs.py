@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import licenses, mixing, packing, quality, secrets, sharding, simhash
+from tidemark.llm import classes, licenses, mixing, packing, quality, secrets, sharding, simhash
 from tidemark.llm.tables import read_table
 
 
@@ -69,3 +69,10 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     mixed = mixing.mix_sources(docs, "doc_id", "text", MIX)
     return mixed.select("doc_id", "source", "lang", "topic", F.col("mix_tokens").alias("tokens"), F.col("mix_weight").alias("weight"),
                         F.col("mix_probability").alias("probability"), F.col("mix_drawn").alias("drawn"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of each document; a fifth of them, chosen by id, is held out from training."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 1
+    scores = classes.score_texts(read_table(spark, folder, "documents"), "doc_id", "text", ~held_out)
+    return scores.select(F.col("key").alias("doc_id"), (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -11,6 +11,7 @@ from __future__ import annotations
 import heapq
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.llm import text as words
 from tidemark.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -72,48 +74,56 @@ def tokenizer_json(path: str | None = None) -> str:
         return file.read()
 
 
+# The tokenizer always starts a new word between an ASCII letter or digit and one of these marks.
+LETTERS = words.ALPHANUMERIC & (np.arange(256) < 128)
+MARKS = np.isin(np.arange(256), np.frombuffer(b".,;:!?*$%&#|()\"", np.uint8))
+
+
 class WordTokens:
-    """Token ids of texts, from a cache of the ids of each word between ASCII white space.
+    """Token ids of texts, from a cache of the ids of each word.
 
-    Word-end BPE never merges across white space, so a text's ids are those of
-    its words in a row. The cache starts anew when it has ``limit`` words.
+    Word-end BPE ignores case and never merges across white space or between
+    letters and marks, so a text's ids are those of its words in a row. Words are
+    known by their 64-bit hashes. The cache starts anew at ``limit`` words.
     """
 
-    def __init__(self, tokenizer_json: str, limit: int = 400_000):
+    def __init__(self, tokenizer: str, end: int, limit: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
-        self.tokenizer, self.limit = Tokenizer.from_str(tokenizer_json), limit
+        self.tokenizer, self.limit, self.end = Tokenizer.from_str(tokenizer), limit, end
+        self.hasher = words.Hasher()
         self._clear()
 
     def _clear(self) -> None:
-        self.index: dict[bytes, int] = {}
-        self.starts = np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
+        """Only the end of a text is known, as word 0."""
+        self.index: dict[int, int] = {}
+        self.starts, self.ids = np.array([0, 1]), np.array([self.end], np.uint32)
 
-    def __call__(self, texts: list[bytes], end: int) -> tuple[np.ndarray, np.ndarray]:
-        """All ids, with ``end`` after each text, and the bounds of the texts in them."""
+    def __call__(self, group: words.Group) -> tuple[np.ndarray, np.ndarray]:
+        """All ids, with the end id after each text, and the bounds of the texts in them."""
         if len(self.index) > self.limit:
             self._clear()
-        words, last = [], []
-        for text in texts:
-            words += text.split()
-            words.append(None)
-            last.append(len(words))
-        index = self.index
-        if new := [w for w in dict.fromkeys(words) if w not in index]:
-            found = [[end] if w is None else None for w in new]
-            coded = iter(self.tokenizer.encode_batch_fast([w.decode() for w in new if w is not None], add_special_tokens=False))
-            found = [x or next(coded).ids for x in found]
+        data, breaks = group.data, None
+        if b"<|" not in data.tobytes():  # special tokens are matched in the text as it is
+            data = words.LOWER[data]
+            breaks = np.zeros(len(data), bool)
+            breaks[1:] = MARKS[data[1:]] & LETTERS[data[:-1]]
+        starts, ends, first = words.runs(group, words.NOT_SPACE[data], breaks)
+        hashes, one, which = np.unique(self.hasher.ranges(self.hasher.sums(data), starts, ends), return_index=True, return_inverse=True)
+        known = [self.index.get(h, 0) for h in hashes.tolist()]
+        if new := [i for i, at in enumerate(known) if not at]:
+            texts = [data[a:b].tobytes().decode() for a, b in zip(starts[one[new]].tolist(), ends[one[new]].tolist(), strict=True)]
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
             sizes = np.fromiter(map(len, found), np.int64, len(found))
-            index.update(zip(new, range(len(index), len(index) + len(new)), strict=True))
-            base = self.starts[-1] if len(self.starts) else 0
-            self.starts = np.concatenate([self.starts if len(self.starts) else [0], base + np.cumsum(sizes)])
-            self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32)])
-        at = np.fromiter(map(index.__getitem__, words), np.int64, len(words))
+            for at, i in enumerate(new, len(self.starts) - 1):
+                known[i] = self.index[int(hashes[i])] = at
+            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))])
+        at = np.insert(np.array(known, np.int64)[which], first[1:], 0)
         begins, sizes = self.starts[at], self.starts[at + 1] - self.starts[at]
         bounds = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.ids[np.repeat(begins - bounds[:-1], sizes) + np.arange(bounds[-1])]
-        return ids, bounds[[0, *last]]
+        return ids, bounds[first + np.arange(len(first))]
 
 
 def pack_documents(df: DataFrame, key: str, text: str, tokenizer_json: str, end: int, capacity: int = 4096,
@@ -136,7 +146,7 @@ def pack_documents(df: DataFrame, key: str, text: str, tokenizer_json: str, end:
     schema = T.StructType([T.StructField("key", kind), *(T.StructField(n, t) for n, t in PIECE_FIELDS.items())])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordTokens(shared.value)
+        tokens = WordTokens(shared.value, end)
         sequence = TaskContext.get().partitionId() << 33
         waiting: list[tuple] = []
         held, full = 0, batch_windows * capacity
@@ -157,10 +167,9 @@ def pack_documents(df: DataFrame, key: str, text: str, tokenizer_json: str, end:
         kinds = None
         for batch in batches:
             kinds = kinds or (batch.schema.field(0).type, pa.binary())
-            for low in range(0, len(batch), 256):
-                part = batch.slice(low, 256)
-                ids, bounds = tokens(part.column(1).fill_null("").cast(pa.binary()).to_pylist(), end)
-                for name, a, b in zip(part.column(0).to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+            for group in words.groups(batch.column(1)):
+                ids, bounds = tokens(group)
+                for name, a, b in zip(batch.column(0).slice(group.first, len(group)).to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
                     waiting += [(name, at - a, ids[at:min(at + piece, b)], b - a) for at in range(a, b, piece)]
                 held += len(ids)
                 while held >= 2 * full:

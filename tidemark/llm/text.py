@@ -58,9 +58,11 @@ def groups(column: pa.Array, limit: int = GROUP_BYTES) -> Iterator[Group]:
         row = last
 
 
-def runs(group: Group, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def runs(group: Group, inside: np.ndarray, breaks: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of the maximal runs of ``inside`` bytes, never across texts.
 
+    A run also ends before every byte that ``breaks`` marks.
+
     The third array has, for each text, the index of its first run, and the
     number of runs at its end.
     """
@@ -69,9 +71,11 @@ def runs(group: Group, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.n
     before = np.zeros(size, bool)
     before[1:] = inside[:-1]
     before[cuts] = False
+    if breaks is not None:
+        before &= ~breaks
     starts = np.flatnonzero(inside & ~before)
     after = np.zeros(size, bool)
-    after[:-1] = inside[1:]
+    after[:-1] = inside[1:] if breaks is None else inside[1:] & ~breaks[1:]
     after[cuts[cuts > 0] - 1] = False
     ends = np.flatnonzero(inside & ~after) + 1
     return starts, ends, np.searchsorted(starts, group.offsets)
