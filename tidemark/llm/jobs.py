@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import classes, licenses, mixing, packing, quality, secrets, sharding, simhash
+from tidemark.llm import classes, licenses, mixing, packing, quality, secrets, sharding, simhash, topk
 from tidemark.llm.tables import read_table
 
 
@@ -76,3 +76,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 1
     scores = classes.score_texts(read_table(spark, folder, "documents"), "doc_id", "text", ~held_out)
     return scores.select(F.col("key").alias("doc_id"), (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors of largest inner product for every twentieth vector."""
+    return topk.top_matches(read_table(spark, folder, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 20 == 0)
