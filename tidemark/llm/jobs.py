@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import classes, licenses, mixing, packing, quality, secrets, sharding, simhash, topk
+from tidemark.llm import classes, licenses, mixing, packing, quality, repeats, secrets, sharding, simhash, topk
 from tidemark.llm.tables import read_table
 
 
@@ -81,3 +81,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 vectors of largest inner product for every twentieth vector."""
     return topk.top_matches(read_table(spark, folder, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 20 == 0)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of each document without passages of 400 bytes that occur more than once."""
+    found = repeats.drop_repeats(read_table(spark, folder, "documents"), "doc_id", "text")
+    return found.select(F.col("key").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
