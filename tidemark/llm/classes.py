@@ -157,7 +157,7 @@ def last_known(classes: np.ndarray, starts: np.ndarray, end: int, rare: int) ->
     return before[np.maximum.accumulate(np.where(before != rare, np.arange(len(classes)), 0))]
 
 
-def score_texts(df: DataFrame, key: str, text: str, learn: Column, clustered: int = 2048, head: int = 1 << 17,
+def score_texts(df: DataFrame, key: str, text: str, learn: Column, clustered: int = 1024, head: int = 1 << 17,
                 classes: int = 32) -> DataFrame:
     """Log10 probability of every text under a class model and a unigram model.
 
