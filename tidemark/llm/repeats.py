@@ -15,11 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import text as words
-from tidemark.llm.tables import materialize
+from tidemark.llm.tables import materialize, scratch
 from tidemark.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -36,7 +36,7 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def stretches(group: words.Group, hasher: words.Hasher, length: int, sample: int) -> tuple[np.ndarray, ...]:
-    """Text, first and last start, sample rank and content rank of each stretch of windows.
+    """Text, first and last start, sampled place, sample rank and content rank of each stretch of windows.
 
     A stretch is a run of window starts that choose the same sampled position.
     Its sample rank is the hash of ``sample`` bytes there, its content rank that of
@@ -44,7 +44,7 @@ def stretches(group: words.Group, hasher: words.Hasher, length: int, sample: int
     """
     size = len(group.data)
     if size < length:
-        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
+        return tuple(np.zeros(0, t) for t in (np.int64,) * 4 + (np.uint64,) * 2)
     sums = hasher.sums(group.data)
     at = np.arange(size - sample + 1)
     keys = (hasher.ranges(sums, at, at + sample) & np.uint64(0xFFFFFFFF00000000)) | at.astype(np.uint64)
@@ -66,10 +66,29 @@ def stretches(group: words.Group, hasher: words.Hasher, length: int, sample: int
     doc = texts[np.searchsorted(first, low, "right") - 1]
     start = group.offsets[doc]
     place = chosen[low]
-    return doc, low - start, high - start, hasher.ranges(sums, place, place + sample), hasher.ranges(sums, low, high + length)
+    return doc, low - start, high - start, place - start, hasher.ranges(sums, place, place + sample), hasher.ranges(sums, low, high + length)
 
 
-def drop_repeats(df: DataFrame, key: str, text: str, length: int = 400, sample: int = 100) -> DataFrame:
+def chunks(low: np.ndarray, high: np.ndarray, place: np.ndarray, chunk: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All window starts of the stretches, the index of each part's first one, and each part's number from its sampled place."""
+    size = high - low + 1
+    at = np.repeat(low - np.cumsum(size) + size, size) + np.arange(size.sum())
+    number = (np.repeat(place, size) - at) // chunk
+    new = np.ones(len(at), bool)
+    new[1:] = number[1:] != number[:-1]
+    new[np.cumsum(size) - size] = True
+    first = np.flatnonzero(new)
+    return at, first, number[first]
+
+
+def settle(found: DataFrame, n: Column) -> tuple[DataFrame, DataFrame]:
+    """Which ranks (``place``, ``whole``) of ``found`` occur twice or more, and which places also have single ones to compare."""
+    ranks = found.groupBy("place", "whole").agg(F.sum(n).alias("n"))
+    places = ranks.groupBy("place").agg(F.count("*").alias("variants"), F.min("n").alias("least"))
+    return ranks.where("n > 1").select("place", "whole"), places.where("variants > 1 and least = 1").select("place")
+
+
+def drop_repeats(df: DataFrame, key: str, text: str, length: int = 400, sample: int = 100, chunk: int = 16) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that starts anywhere else too.
 
     Texts are UTF-8 bytes, and no string crosses texts. Returns one row per row of
@@ -79,9 +98,11 @@ def drop_repeats(df: DataFrame, key: str, text: str, length: int = 400, sample:
     repeated, since texts are known by their content.
 
     Strings are compared by 64-bit hashes. Stretches that occur as a whole are
-    settled by their counts; only where a sampled place occurs in different
-    surroundings are single windows compared.
+    settled by their counts. Where a sampled place occurs in different
+    surroundings, parts of ``chunk`` windows are compared likewise, and single
+    windows only where parts differ.
     """
+    chunk = max(1, min(chunk, length // 2))
     docs = df.select(F.col(f"`{key}`").alias("key"), F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")).alias("text"))
     docs = docs.withColumn("blob", F.unhex(F.md5("text")))
 
@@ -89,22 +110,9 @@ def drop_repeats(df: DataFrame, key: str, text: str, length: int = 400, sample:
         hasher = words.Hasher()
         for batch in batches:
             for group in words.groups(batch.column(1)):
-                doc, low, high, place, whole = stretches(group, hasher, length, sample)
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(doc + group.first)), pa.array(low.astype(np.int32)), pa.array(high.astype(np.int32)),
-                                                  pa.array(place.view(np.int64)), pa.array(whole.view(np.int64))], names=["blob", "low", "high", "place", "whole"])
-
-    found = materialize(docs.where(F.octet_length("text") >= length).select("blob", "text")
-                        .mapInArrow(cut, "blob binary, low int, high int, place long, whole long"), "stretches")
-    variants = materialize(found.groupBy("place", "whole").agg(F.count("*").alias("n")), "stretch-counts")
-    places = variants.groupBy("place").agg(F.count("*").alias("variants"), F.min("n").alias("least"))
-    open_places = materialize(places.where("variants > 1 and least = 1").select("place"), "open-places")
-    repeated = variants.where("n > 1").select("place", "whole")
-    settled = found.join(repeated, ["place", "whole"], "left_semi").select("blob", "low", "high").distinct()
-
-    # Windows of stretches that share a sampled place with others. One stretch stands for all equal ones.
-    one = F.min(F.struct("blob", "low", "high")).alias("one")
-    unclear = (found.join(open_places, "place", "left_semi").groupBy("place", "whole").agg(one, F.count("*").alias("n"))
-               .groupBy("one.blob").agg(F.collect_list(F.struct("one.low", "one.high", (F.col("n") == 1).alias("single"))).alias("parts")))
+                doc, *places, rank, whole = stretches(group, hasher, length, sample)
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(doc + group.first)), *(pa.array(x.astype(np.int32)) for x in places),
+                                                  *(pa.array(x.view(np.int64)) for x in (rank, whole))], names=["blob", "low", "high", "at", "place", "whole"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = words.Hasher()
@@ -112,20 +120,40 @@ def drop_repeats(df: DataFrame, key: str, text: str, length: int = 400, sample:
             for row in range(len(batch)):
                 group = next(words.groups(batch.column(1).slice(row, 1)))
                 parts = batch.column(2)[row].values
-                low, high = (parts.field(i).to_numpy().astype(np.int64) for i in (0, 1))
-                size = high - low + 1
-                at = np.repeat(low - np.cumsum(size) + size, size) + np.arange(size.sum())
-                hashes = hasher.ranges(hasher.sums(group.data), at, at + length)
-                single = np.repeat(parts.field(2).to_numpy(zero_copy_only=False), size)
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(np.full(len(at), row))), pa.array(at.astype(np.int32)), pa.array(hashes.view(np.int64)), pa.array(single)],
-                                                 names=["blob", "low", "window", "single"])
-
-    windows = materialize(docs.select("blob", "text").join(materialize(unclear, "unclear-stretches"), "blob").select("blob", "text", "parts")
-                          .mapInArrow(compare, "blob binary, low int, window long, single boolean"), "windows")
-    # A window of a repeated stretch is repeated itself, however often it is listed.
-    again = windows.groupBy("window").agg(F.sum(F.when(F.col("single"), 1).otherwise(2)).alias("n")).where("n > 1").select("window")
-    more = windows.where("single").join(again, "window", "left_semi").select("blob", "low", F.col("low").alias("high"))
-    spans = materialize(settled.unionByName(more).groupBy("blob").agg(F.collect_list(F.struct("low", "high")).alias("spans")), "repeated-spans")
+                low, high, place, n = (parts.field(i).to_numpy().astype(np.int64) for i in range(4))
+                at, first, number = chunks(low, high, place, chunk)
+                ends = np.append(first[1:], len(at))
+                stretch = np.searchsorted(np.cumsum(high - low + 1), first, "right")
+                sums = hasher.sums(group.data)
+                # All windows of a part share its core, so a core that occurs once rules them all out.
+                core = place[stretch] - number * chunk
+                ranks = hasher.ranges(sums, core, core + length - chunk + 1), hasher.ranges(sums, at[first], at[ends - 1] + length)
+                own = hasher.ranges(sums, at, at + length)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).take(pa.array(np.full(len(first), row))), pa.array(at[first].astype(np.int32)), *(pa.array(x.view(np.int64)) for x in ranks),
+                    pa.array(n[stretch]), pa.ListArray.from_arrays(pa.array(np.append(first, len(at)).astype(np.int32)), pa.array(own.view(np.int64)))],
+                    names=["blob", "low", "place", "whole", "n", "windows"])
+
+    with scratch(df.sparkSession, "repeats") as keep:
+        found = keep(docs.where(F.octet_length("text") >= length).select("blob", "text")
+                     .mapInArrow(cut, "blob binary, low int, high int, at int, place long, whole long"), "stretches")
+        repeated, unclear = settle(found, F.lit(1))
+        settled = found.join(repeated, ["place", "whole"], "left_semi").select("blob", "low", "high").distinct()
+        # One stretch stands for all equal ones and counts as two then.
+        one = F.min(F.struct("blob", "low", "high", "at")).alias("one")
+        unclear = (found.join(unclear, "place", "left_semi").groupBy("place", "whole").agg(one, F.least(F.count("*"), F.lit(2)).alias("n"))
+                   .groupBy("one.blob").agg(F.collect_list(F.struct("one.low", "one.high", "one.at", "n")).alias("parts")))
+        parts = keep(docs.select("blob", "text").join(keep(unclear, "unclear"), "blob").select("blob", "text", "parts")
+                     .mapInArrow(compare, "blob binary, low int, place long, whole long, n long, windows array<long>"), "parts")
+        repeated, unclear = settle(parts, F.col("n"))
+        whole_parts = (parts.where("n = 1").join(repeated, ["place", "whole"], "left_semi")
+                       .select("blob", "low", (F.col("low") + F.size("windows") - 1).alias("high")))
+        windows = keep(parts.join(unclear, "place", "left_semi").select("blob", "low", "n", F.posexplode("windows").alias("step", "window"))
+                       .select("blob", (F.col("low") + F.col("step")).alias("low"), "n", "window"), "windows")
+        again = windows.groupBy("window").agg(F.sum("n").alias("n")).where("n > 1").select("window")
+        single = windows.where("n = 1").join(again, "window", "left_semi").select("blob", "low", F.col("low").alias("high"))
+        spans = materialize(settled.unionByName(whole_parts).unionByName(single).groupBy("blob")
+                            .agg(F.collect_list(F.struct("low", "high")).alias("spans")), "repeated-spans")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
