@@ -14,11 +14,8 @@ from tidemark.llm.tables import fresh_name, materialize, read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject; rows of one id stay if one of them passes."""
-    judged = quality.judge(docs, read_table(spark, sf_dir, "labels"), "doc_id", "text")
-    rejected = fresh_name("rejected", docs.columns)
-    bad = judged.groupBy(F.col("key").alias(rejected)).agg(F.max("kept").alias("kept")).where("not kept").select(rejected)
-    return docs.join(bad, F.col("doc_id").eqNullSafe(F.col(rejected)), "left_anti")
+    """Drop documents that the quality rules reject."""
+    return quality.keep_good(docs, read_table(spark, sf_dir, "labels"), "doc_id", "text")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from operator import or_
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import text as words
@@ -170,20 +170,9 @@ def limits(bins: pd.DataFrame, loss: float) -> list[float]:
     return found
 
 
-def judge(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
-          trees: int = 50, size: int = 256, loss: float = 0.001) -> DataFrame:
-    """Rule statistics, ``base_failed``, ``anomalies`` and ``kept`` for every row of ``df``.
-
-    ``base_failed`` marks texts of under 10 words or with over 20 % of their
-    words in repeated windows. Each of the ``STATISTICS`` has a forest of its own,
-    so that a document which is odd in one of them stands out; ``anomalies``
-    lists the scores. The forests learn from a sample of ``trees * size``
-    documents, chosen by a hash of their key and statistics. All labelled
-    documents that pass the base rules set the limits (see ``limits``), which a
-    kept document does not exceed. Without good labels only the base rules
-    reject. Null texts count as empty, null keys have no label, and repeated
-    rows are judged alike.
-    """
+def learn(df: DataFrame, labels: DataFrame, key: str, text: str, label: str = "quality", trees: int = 50, size: int = 256,
+          loss: float = 0.001) -> tuple[DataFrame, list[Forest], list[float]]:
+    """The scored statistics of all rows, the forests and the limits; see ``judge`` for the parameters."""
     found = materialize(rule_statistics(df, key, text), "rule-statistics")
     sample = features(found.orderBy(F.xxhash64("key", *COUNTS)).limit(trees * size).select(*COUNTS).toPandas())
     forests = [Forest(sample[:, [i]], trees, size) for i in range(len(STATISTICS))]
@@ -199,5 +188,47 @@ def judge(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     known = labels.where(F.col(label).isNotNull()).groupBy(F.col(f"`{key}`").alias("key")).agg((F.min(label) == 1).alias("good"))
     bins = (scored.where(~F.col("base_failed")).join(known, "key").select("good", F.posexplode("anomalies").alias("statistic", "score"))
             .groupBy("statistic", "score", "good").count().toPandas())  # 2002 rows for each statistic at most
-    above = [F.col("anomalies")[i] > limit for i, limit in enumerate(limits(bins, loss))]
+    return scored, forests, limits(bins, loss)
+
+
+def verdict(text: Column, forests: list[Forest], limit: list[float]) -> Column:
+    """Whether a text passes the base rules and the limits, computed where the text is."""
+    @F.pandas_udf("boolean")
+    def passes(texts: pd.Series) -> pd.Series:
+        hasher, found = words.Hasher(), [np.zeros(0, bool)]
+        for group in words.groups(pa.array(texts, pa.string(), from_pandas=True)):
+            counts = pd.DataFrame(dict(zip(COUNTS, statistics(group, hasher), strict=True)))
+            rows = features(counts)
+            good = (counts["n_words"] >= 10) & (100 * counts["n_repeat_words"] <= 20 * counts["n_words"])
+            for i, forest in enumerate(forests):
+                if limit[i] < 1:
+                    good &= np.round(forest.score(rows[:, [i]]), 3) <= limit[i]
+            found.append(good.to_numpy(bool))
+        return pd.Series(np.concatenate(found))
+
+    return passes(text.cast("string"))
+
+
+def keep_good(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """The rows of ``df`` that ``judge`` keeps. Texts are judged again where they are read, so none is shuffled."""
+    _, forests, limit = learn(df, labels, key, text, **options)
+    return df.where(verdict(F.col(f"`{text}`"), forests, limit))
+
+
+def judge(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
+          trees: int = 50, size: int = 256, loss: float = 0.001) -> DataFrame:
+    """Rule statistics, ``base_failed``, ``anomalies`` and ``kept`` for every row of ``df``.
+
+    ``base_failed`` marks texts of under 10 words or with over 20 % of their
+    words in repeated windows. Each of the ``STATISTICS`` has a forest of its own,
+    so that a document which is odd in one of them stands out; ``anomalies``
+    lists the scores. The forests learn from a sample of ``trees * size``
+    documents, chosen by a hash of their key and statistics. All labelled
+    documents that pass the base rules set the limits (see ``limits``), which a
+    kept document does not exceed. Without good labels only the base rules
+    reject. Null texts count as empty, null keys have no label, and repeated
+    rows are judged alike.
+    """
+    scored, _, limit = learn(df, labels, key, text, label, trees, size, loss)
+    above = [F.col("anomalies")[i] > most for i, most in enumerate(limit)]
     return scored.withColumn("kept", ~reduce(or_, above, F.col("base_failed")))

@@ -167,7 +167,8 @@ def one_of_each(df: DataFrame, key: str, text: str, **options) -> DataFrame:
     leading = materialize(leading.select(F.col("key").alias(chosen), F.col("rows").alias(many)), "kept-keys")
     unique = (F.col(many) == 1) & F.col(chosen).isNotNull()
     same = F.col(f"`{key}`").eqNullSafe(F.col(chosen))
-    single = df.join(leading.where(unique), same, "left_semi")
+    # The kept keys grow with the table, so they are never broadcast.
+    single = df.join(leading.where(unique).hint("merge"), same, "left_semi")
     if leading.where(~unique).isEmpty():
         return single
     # Repeated or missing keys do not tell rows apart. These rows get numbers and are grouped once more.
