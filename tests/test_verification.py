@@ -201,3 +201,38 @@ def test_dataframe_verify_matches_folder_job(spark, odd):
                       work_location(spark, "verify-df-group"), collection="test_data")
     assert group.summary.first().src_total == sum(
         r.src_count for r in VP.verify_collection_group(spark, odd).collect())
+
+
+def _with_empty(spark, folder, tmp_path, *names):
+    """A copy of the folder's tables that the jobs read here, some of them without rows."""
+    for name in ("source_docs", "dest_docs", "hwm_journal", "change_feed"):
+        table = spark.read.parquet(f"{folder}/{name}.parquet")
+        (table.limit(0) if name in names else table).write.parquet(str(tmp_path / f"{name}.parquet"))
+    return str(tmp_path)
+
+
+def test_all_mismatching_shards_are_diffed(spark, tiny, tmp_path):
+    folder = _with_empty(spark, tiny, tmp_path, "dest_docs")
+    run = VP.MigrationRun(shards=1000)
+    expected = VP.diff_documents(spark, folder, run).count()
+    assert expected > 50 and VP.verify_migration(spark, folder, run).count() == expected
+    few = V.verify_digests(VP._digests(spark, folder, run), k=5)
+    assert few.diffs.select("shard").distinct().count() == 5
+
+
+def test_repair_fills_an_empty_destination(spark, tiny, tmp_path):
+    folder = _with_empty(spark, tiny, tmp_path, "dest_docs")
+    documents = VP.diff_documents(spark, folder).count()
+    assert VP.repair_until_clean(spark, folder).count() == documents
+
+
+def test_hourly_replication_of_an_empty_feed(spark, tiny, tmp_path):
+    from tidemark.plans import live
+    folder = _with_empty(spark, tiny, tmp_path, "change_feed")
+    assert live.hourly_incremental_replication(spark, folder).count() == 0
+
+
+def test_each_table_is_scanned_once(spark, tiny):
+    for job in (VP.diff_documents, VP.compare_shards):
+        plan = job(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Relation [") == 2

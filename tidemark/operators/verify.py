@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -78,19 +78,15 @@ def shard_checksums(digests: DataFrame) -> DataFrame:
 def compare_shards(sums: DataFrame) -> DataFrame:
     """Source against destination per shard; an absent side is count 0, checksum '0'.
 
-    At most ``shards`` rows per side, so both sides are broadcast-sized.
+    One grouping brings both sides together, so the documents are read and hashed once.
     """
-    src = sums.where(F.col("side") == SOURCE).select(
-        "shard", F.col("doc_count").alias("src_count"), F.col("checksum").alias("src_checksum"))
-    dst = sums.where(F.col("side") == DESTINATION).select(
-        "shard", F.col("doc_count").alias("dst_count"), F.col("checksum").alias("dst_checksum"))
-    both = src.join(dst, "shard", "full")
-    zero = F.lit(0).cast("bigint")
-    out = both.select(
-        "shard",
-        F.coalesce("src_count", zero).alias("src_count"), F.coalesce("dst_count", zero).alias("dst_count"),
-        F.coalesce("src_checksum", F.lit("0")).alias("src_checksum"),
-        F.coalesce("dst_checksum", F.lit("0")).alias("dst_checksum"))
+    def of(side: str, column: str, absent) -> Column:
+        return F.coalesce(F.max(F.when(F.col("side") == side, F.col(column))), absent)
+
+    zero, none = F.lit(0).cast("bigint"), F.lit("0")
+    out = sums.groupBy("shard").agg(
+        of(SOURCE, "doc_count", zero).alias("src_count"), of(DESTINATION, "doc_count", zero).alias("dst_count"),
+        of(SOURCE, "checksum", none).alias("src_checksum"), of(DESTINATION, "checksum", none).alias("dst_checksum"))
     return out.withColumn("mismatch", (F.col("src_count") != F.col("dst_count"))
                           | (F.col("src_checksum") != F.col("dst_checksum")))
 
@@ -104,9 +100,11 @@ def verification_summary(compared: DataFrame) -> DataFrame:
         F.coalesce(F.count_if(F.col("mismatch")), zero).alias("mismatched_shards"))
 
 
-def sample_mismatched_shards(compared: DataFrame, k: int = 100, seed: int = 17) -> DataFrame:
-    """At most ``k`` mismatching shards, the same ones on every run over the same inputs."""
+def sample_mismatched_shards(compared: DataFrame, k: int | None = 100, seed: int = 17) -> DataFrame:
+    """At most ``k`` mismatching shards (all if None), the same ones on every run over the same inputs."""
     mism = compared.where(F.col("mismatch")).select("shard")
+    if k is None:
+        return mism
     return mism.orderBy(F.xxhash64(F.col("shard"), F.lit(seed)), "shard").limit(k)
 
 
@@ -116,19 +114,20 @@ def restrict_to_shards(digests: DataFrame, shards: DataFrame) -> DataFrame:
 
 
 def diff_documents(digests: DataFrame) -> DataFrame:
-    """Row-level diff by relative path: MISSING, EXTRA or MISMATCH (typed field values differ)."""
-    src = digests.where(F.col("side") == SOURCE).select(
-        "path", F.col("shard").alias("_s_shard"), F.col("fields_digest").alias("_s_fd"),
-        F.col("content_hash").alias("src_hash"))
-    dst = digests.where(F.col("side") == DESTINATION).select(
-        "path", F.col("shard").alias("_d_shard"), F.col("fields_digest").alias("_d_fd"),
-        F.col("content_hash").alias("dst_hash"))
-    both = src.join(dst, "path", "full")
-    kind = (F.when(F.col("_d_fd").isNull() & F.col("_d_shard").isNull(), F.lit(MISSING))
-            .when(F.col("_s_fd").isNull() & F.col("_s_shard").isNull(), F.lit(EXTRA))
-            .when(~F.col("_s_fd").eqNullSafe(F.col("_d_fd")), F.lit(MISMATCH)))
-    return (both.select("path", F.coalesce("_s_shard", "_d_shard").alias("shard"), kind.alias("kind"),
-                        "src_hash", "dst_hash")
+    """Row-level diff by relative path: MISSING, EXTRA or MISMATCH (typed field values differ).
+
+    A path names one document on each side. Both sides meet in one grouping, so
+    the documents are read and hashed once.
+    """
+    def of(side: str) -> Column:
+        return F.max(F.when(F.col("side") == side, F.struct("shard", "fields_digest", "content_hash"))).alias(side)
+
+    both = digests.groupBy("path").agg(of(SOURCE), of(DESTINATION))
+    src, dst = F.col(SOURCE), F.col(DESTINATION)
+    kind = (F.when(dst.isNull(), F.lit(MISSING)).when(src.isNull(), F.lit(EXTRA))
+            .when(~src["fields_digest"].eqNullSafe(dst["fields_digest"]), F.lit(MISMATCH)))
+    return (both.select("path", F.coalesce(src["shard"], dst["shard"]).alias("shard"), kind.alias("kind"),
+                        src["content_hash"].alias("src_hash"), dst["content_hash"].alias("dst_hash"))
             .where(F.col("kind").isNotNull()))
 
 
@@ -142,8 +141,8 @@ class Verification:
     diffs: DataFrame
 
 
-def verify_digests(digests: DataFrame, k: int = 100) -> Verification:
-    """Phase 1 checksums and comparison, phase 2 diff of the sampled mismatching shards."""
+def verify_digests(digests: DataFrame, k: int | None = None) -> Verification:
+    """Phase 1 checksums and comparison, phase 2 diff of all mismatching shards, or of ``k`` sampled ones."""
     compared = compare_shards(shard_checksums(digests))
     sampled = sample_mismatched_shards(compared, k)
     diffs = diff_documents(restrict_to_shards(digests, sampled))

@@ -75,15 +75,17 @@ def hourly_incremental_replication(spark: SparkSession, folder: str, run: Migrat
     location = location or work_location(spark, "hourly-replication")
     events_path = os.path.join(location, "events")
     state = ReplicationState(spark, os.path.join(location, "state"), [], run.segment_ns)
+    feed = read_change_feed(spark, table_path(folder, "change_feed"))
+    events = (R.intake_events(feed, run.source_database)
+              .withColumn("batch_id", floor_div(F.col("first_arrival_ns"), HOUR_NS)))
     if not state._exists(os.path.join(events_path, "_SUCCESS")):
-        feed = read_change_feed(spark, table_path(folder, "change_feed"))
-        events = R.intake_events(feed, run.source_database)
-        (events.withColumn("batch_id", floor_div(F.col("first_arrival_ns"), HOUR_NS))
-         .write.mode("overwrite").partitionBy("batch_id").parquet(events_path))
+        events.write.mode("overwrite").partitionBy("batch_id").parquet(events_path)
     journal = read_table(spark, folder, "hwm_journal")
     state.bootstrap(initial_state(None, journal, []))
-    events = spark.read.parquet(events_path)
     hours = partition_values(spark, events_path, "batch_id")
+    if not hours:
+        return spark.createDataFrame([], "batch_start timestamp, op string, n bigint")
+    events = spark.read.schema(events.schema).parquet(events_path)
     done = state.committed_batches()
     for i, batch_id in enumerate(hours):
         if batch_id not in done:

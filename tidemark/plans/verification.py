@@ -105,27 +105,28 @@ def diff_documents(spark: SparkSession, folder: str, run: MigrationRun = RUN) ->
         "path", "kind", "src_hash", "dst_hash")
 
 
-def run_verification(spark: SparkSession, digests: DataFrame, location: str, k: int = 100
+def run_verification(spark: SparkSession, digests: DataFrame, location: str, k: int | None = None
                      ) -> V.Verification:
     """Two-phase verification over persisted digests; writes the comparison and report.
 
     Below ``location``: ``digests/`` (the narrow per-document table),
-    ``shards/`` (the shard comparison), ``summary/`` and ``report/`` (one text
-    file). A mismatch never fails the job; it is reported.
+    ``shards/`` (the shard comparison), ``summary/``, ``diffs/`` and ``report/``
+    (one text file). A mismatch never fails the job; it is reported. All mismatching shards
+    are diffed unless ``k`` limits them.
     """
     digests = _persisted(digests, os.path.join(location, "digests"))
     result = V.verify_digests(digests, k)
     compared = _persisted(result.compared, os.path.join(location, "shards"))
     summary = _persisted(V.verification_summary(compared), os.path.join(location, "summary"))
     sampled = V.sample_mismatched_shards(compared, k)
-    diffs = V.diff_documents(V.restrict_to_shards(digests, sampled))
+    diffs = _persisted(V.diff_documents(V.restrict_to_shards(digests, sampled)), os.path.join(location, "diffs"))
     lines = V.report_lines(summary, compared, diffs)
     V.write_report(lines, os.path.join(location, "report"))
     return V.Verification(compared, summary, sampled, diffs)
 
 
 def verify(source: DataFrame, destination: DataFrame, location: str, run: MigrationRun = RUN,
-           collection: str | None = None, strict: bool = False, k: int = 100) -> V.Verification:
+           collection: str | None = None, strict: bool = False, k: int | None = None) -> V.Verification:
     """Two-phase verification of two document DataFrames (``name``, ``fields``).
 
     ``collection`` restricts both sides to one collection group; ``strict``
@@ -219,11 +220,13 @@ def repair_until_clean(spark: SparkSession, folder: str, run: MigrationRun = RUN
                              os.path.join(location, "source-digests"))
     dst = V.comparable_documents(read_table(spark, folder, "dest_docs").select("name", "fields"),
                                  V.DESTINATION, run.journal_marker)
-    _write_by_shard(V.assign_shards(dst, run.shards), destination, "errorifexists")
+    dst = V.assign_shards(dst, run.shards)
+    stored = dst.schema  # given on every read, since an empty table leaves no file to learn it from
+    _write_by_shard(dst, destination, "errorifexists")
     in_question = None
     rounds = 0
     for rounds in range(1, max_rounds + 1):
-        dst = spark.read.parquet(destination)
+        dst = spark.read.schema(stored).parquet(destination)
         src_part = src_digests
         if in_question is not None:
             dst = dst.join(F.broadcast(in_question), "shard", "left_semi")
@@ -240,18 +243,12 @@ def repair_until_clean(spark: SparkSession, folder: str, run: MigrationRun = RUN
         # Dynamic overwrite replaces exactly the shard partitions written; a
         # repaired shard the source has no document in is removed instead
         # (the partition was made by this run).
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            _write_by_shard(copied.select("side", "name", "path", "fields", "shard"), destination,
-                            "overwrite")
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        _write_by_shard(copied.select("side", "name", "path", "fields", "shard"), destination, "overwrite")
         refilled = {r.shard for r in copied.select("shard").distinct().collect()}
         for shard in {r.shard for r in bad.collect()} - refilled:
             remove_folder_made_here(spark, os.path.join(destination, f"shard={shard}"))
         in_question = bad
-    docs = spark.read.parquet(destination)
+    docs = spark.read.schema(stored).parquet(destination)
     return docs.select(N.full_name(run.destination_root, F.col("path")).alias("name"),
                        H.fingerprint(F.col("fields"), schema, run.hints).alias("content_hash"),
                        F.lit(rounds).alias("rounds"))
@@ -264,7 +261,7 @@ def _write_by_shard(df: DataFrame, path: str, mode: str) -> None:
     tasks and merges small ones, so file counts follow the data size rather
     than tasks x shards.
     """
-    df.hint("rebalance", "shard").write.mode(mode).partitionBy("shard").parquet(path)
+    df.hint("rebalance", "shard").write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("shard").parquet(path)
 
 
 # ------------------------------------------------------------------ read time

@@ -9,6 +9,7 @@ is only filled in here when it is unset (local runs and tests).
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -59,26 +60,40 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared work folder of this session.
 
-    Read from ``spark.checkpoint.dir``. When the setting is absent (a local
-    run), a fresh local folder is created and registered once for the session.
+    A folder given to ``SparkContext.setCheckpointDir`` comes first, then the
+    setting ``spark.checkpoint.dir``. A local session without either gets a fresh
+    local folder; on a cluster, where executors would not see each other's
+    files there, that is an error.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    root, chosen = spark.conf.get(CHECKPOINT_CONF, None), sc.getCheckpointDir()
+    if chosen and not (root and _plain(chosen).startswith(_plain(root))):
+        root = chosen
     if not root:
-        sc = spark.sparkContext
-        root = _LOCAL_ROOTS.get(sc.applicationId)
-        if root is None:
-            root = tempfile.mkdtemp(prefix="tidemark-")
-            _LOCAL_ROOTS[sc.applicationId] = root
-            sc.setCheckpointDir(root)
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
+        root = _LOCAL_ROOTS.setdefault(sc.applicationId, None) or tempfile.mkdtemp(prefix="tidemark-")
+        _LOCAL_ROOTS[sc.applicationId] = root
     return root.rstrip("/")
 
 
+def _plain(path: str) -> str:
+    """A local path without its scheme, to compare ``file:/x`` with ``/x``."""
+    return re.sub(r"^file:/*", "/", path)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, on whatever file system it lies."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = at.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system.exists(at) and system.getFileStatus(at).isFile()
+
+
 def work_location(spark: SparkSession, job: str) -> str:
     """A new, unique folder below the shared work folder for one job run."""
     return os.path.join(checkpoint_root(spark), "tidemark", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
-
 def ship_with_tasks(module_name: str) -> None:
     """Pickle a module's functions by value into Python tasks.
 

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.session import is_file
+
 # Typed document fields shared by the snapshot, the destination and the feed.
 DOCUMENT_FIELDS = T.StructType([
     T.StructField("stage", T.StringType()),
@@ -109,7 +111,7 @@ def _read_change_feed(spark: SparkSession, location: str, stream: bool,
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isfile(location):
+    if is_file(spark, location):
         # A single file: stream the folder, restricted to that file's name.
         reader = reader.option("pathGlobFilter", os.path.basename(location))
         location = os.path.dirname(location)
@@ -123,7 +125,7 @@ def read_stream_like(spark: SparkSession, location: str, max_files_per_trigger:
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isfile(location):
+    if is_file(spark, location):
         reader = reader.option("pathGlobFilter", os.path.basename(location))
         location = os.path.dirname(location)
     return reader.load(location)
