@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import heapq
 import os
+import sys
 from collections.abc import Iterator
 from itertools import chain
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -126,6 +128,17 @@ class WordTokens:
         return ids, bounds[first + np.arange(len(first))]
 
 
+def worker_tokens(tokenizer: str, end: int) -> WordTokens:
+    """The word cache of this Python worker, which later tasks of the same worker go on with.
+
+    Functions sent with a task are new in each task, so the cache is kept as a module.
+    """
+    kept = sys.modules.setdefault("tidemark_word_tokens", ModuleType("tidemark_word_tokens"))
+    if getattr(kept, "made_for", None) != (tokenizer, end):
+        kept.tokens, kept.made_for = WordTokens(tokenizer, end), (tokenizer, end)
+    return kept.tokens
+
+
 def pack_documents(df: DataFrame, key: str, text: str, tokenizer_json: str, end: int, capacity: int = 4096,
                    piece: int = 512, batch_windows: int = 128) -> DataFrame:
     """Tokenize ``df`` and pack it into sequences of at most ``capacity`` tokens.
@@ -146,7 +159,7 @@ def pack_documents(df: DataFrame, key: str, text: str, tokenizer_json: str, end:
     schema = T.StructType([T.StructField("key", kind), *(T.StructField(n, t) for n, t in PIECE_FIELDS.items())])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordTokens(shared.value, end)
+        tokens = worker_tokens(shared.value, end)
         sequence = TaskContext.get().partitionId() << 33
         waiting: list[tuple] = []
         held, full = 0, batch_windows * capacity
