@@ -30,12 +30,15 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
 def scratch(spark: SparkSession, job: str) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
     """A function like ``materialize`` whose files are deleted at the end of the block.
 
-    Results that outlive the block must be written elsewhere.
+    Results that outlive the block must be written elsewhere. Spark deletes the
+    shuffle files of a finished step when the driver's garbage collector runs, so
+    that is asked for after each step: else those of all steps would add up.
     """
     root = work_location(spark, job)
 
     def keep(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{root}/{name}")
+        spark._jvm.System.gc()
         return spark.read.schema(df.schema).parquet(f"{root}/{name}")
 
     try:
