@@ -130,9 +130,9 @@ def drop_repeats(df: DataFrame, key: str, text: str, length: int = 400, sample:
                 ranks = hasher.ranges(sums, core, core + length - chunk + 1), hasher.ranges(sums, at[first], at[ends - 1] + length)
                 own = hasher.ranges(sums, at, at + length)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).take(pa.array(np.full(len(first), row))), pa.array(at[first].astype(np.int32)), *(pa.array(x.view(np.int64)) for x in ranks),
+                    batch.column(0).take(pa.array(np.full(len(first), row))), *(pa.array(x.astype(np.int32)) for x in (at[first], at[ends - 1])), *(pa.array(x.view(np.int64)) for x in ranks),
                     pa.array(n[stretch]), pa.ListArray.from_arrays(pa.array(np.append(first, len(at)).astype(np.int32)), pa.array(own.view(np.int64)))],
-                    names=["blob", "low", "place", "whole", "n", "windows"])
+                    names=["blob", "low", "high", "place", "whole", "n", "windows"])
 
     with scratch(df.sparkSession, "repeats") as keep:
         found = keep(docs.where(F.octet_length("text") >= length).select("blob", "text")
@@ -144,10 +144,9 @@ def drop_repeats(df: DataFrame, key: str, text: str, length: int = 400, sample:
         unclear = (found.join(unclear, "place", "left_semi").groupBy("place", "whole").agg(one, F.least(F.count("*"), F.lit(2)).alias("n"))
                    .groupBy("one.blob").agg(F.collect_list(F.struct("one.low", "one.high", "one.at", "n")).alias("parts")))
         parts = keep(docs.select("blob", "text").join(keep(unclear, "unclear"), "blob").select("blob", "text", "parts")
-                     .mapInArrow(compare, "blob binary, low int, place long, whole long, n long, windows array<long>"), "parts")
+                     .mapInArrow(compare, "blob binary, low int, high int, place long, whole long, n long, windows array<long>"), "parts")
         repeated, unclear = settle(parts, F.col("n"))
-        whole_parts = (parts.where("n = 1").join(repeated, ["place", "whole"], "left_semi")
-                       .select("blob", "low", (F.col("low") + F.size("windows") - 1).alias("high")))
+        whole_parts = parts.where("n = 1").join(repeated, ["place", "whole"], "left_semi").select("blob", "low", "high")
         windows = keep(parts.join(unclear, "place", "left_semi").select("blob", "low", "n", F.posexplode("windows").alias("step", "window"))
                        .select("blob", (F.col("low") + F.col("step")).alias("low"), "n", "window"), "windows")
         again = windows.groupBy("window").agg(F.sum("n").alias("n")).where("n > 1").select("window")
