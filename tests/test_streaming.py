@@ -1,10 +1,12 @@
 """Streams equal their batch definitions, across micro-batches and restarts."""
 
 import os
+import random
 import shutil
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 import models
@@ -204,3 +206,34 @@ def test_keyed_state_and_sliding_rates_resume_after_a_stop(spark, odd):
                 for r in SM.ops_per_second_from(spark.read.parquet(result)).collect()}
     assert streamed == {(r.window_start, r.op): r.ops_per_second
                         for r in live.live_ops_sliding(spark, odd).collect()}
+
+
+def _shuffled_feed(folder: str, order: str, parts: int) -> str:
+    """The feed cut into files by arrival, with the rows of each file in another order."""
+    out = tempfile.mkdtemp(prefix="tidemark-feed-")
+    for i, path in enumerate(_split_feed(folder, parts)):
+        table = pq.read_table(path)
+        rows = list(range(table.num_rows))
+        rows.reverse() if order == "reversed" else random.Random(5).shuffle(rows)
+        pq.write_table(table.take(rows), os.path.join(out, f"part-{i:03d}.parquet"))
+    return out
+
+
+@pytest.mark.parametrize("order, parts", [("reversed", 1), ("shuffled", 1), ("reversed", 3)])
+def test_streams_label_by_first_arrival_whatever_the_row_order(spark, odd, order, parts):
+    feed = _shuffled_feed(odd, order, parts)
+    expected = {r.event_id: (r.op, r.hwm_before) for r in replication.classify_live_changes(spark, odd).collect()}
+    marks = live.run_hwm_stream(spark, odd, work_location(spark, "order-test"), max_files_per_trigger=1, feed_location=feed)
+    got = marks.collect()
+    assert len(got) == len({r.event_id for r in got})
+    assert {r.event_id: (r.op, r.hwm_before) for r in got} == {k: v for k, v in expected.items() if v[0] != "NOOP_TIMEDELAY"}
+    state = live.run_live_replication(spark, odd, work_location(spark, "order-test"), max_files_per_trigger=1, feed_location=feed)
+    assert {r.event_id: (r.op, r.hwm_before) for r in state.outcomes().collect()} == expected
+
+
+def test_hourly_replication_leaves_the_documents_of_the_stream(spark, odd):
+    from tidemark.plans.settings import RUN
+    state = live.run_hourly_replication(spark, odd, work_location(spark, "hourly-docs"))
+    docs = R.rekey(state.documents(), models.DEST_ROOT)
+    got = {r.name: r.h for r in docs.select("name", RUN.content_hash(docs).alias("h")).collect()}
+    assert got == models.live_replication(odd)

@@ -21,9 +21,11 @@ def cleanup_after_cutover(spark: SparkSession, docs: DataFrame, journal: DataFra
 
     ``location`` must be a new folder of this run: the destination and its
     journal are materialised below it, the documents are kept, and the
-    journal folder (made here) is deleted. Only run this after the live stream
-    has stopped, or a late change could no longer be checked against its mark.
+    journal folder (made here) is deleted. Fails while the session still runs a
+    stream: a late change could no longer be checked against its mark.
     """
+    if spark.streams.active:
+        raise RuntimeError("stop the live streams before the journal is removed")
     journal_path = os.path.join(location, "journal")
     docs_path = os.path.join(location, "documents")
     journal.write.mode("errorifexists").parquet(journal_path)

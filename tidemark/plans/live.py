@@ -21,7 +21,6 @@ from tidemark.session import work_location
 from tidemark.sources.tables import (
     partition_values, read_change_feed, read_stream_like, read_table, table_path,
 )
-from tidemark.streaming import hwm_state as HS
 from tidemark.streaming import monitoring as SM
 from tidemark.streaming.replication import ReplicationState, initial_state, replicate_stream
 
@@ -59,57 +58,68 @@ def live_replication(spark: SparkSession, folder: str, run: MigrationRun = RUN)
     return docs.select("name", run.content_hash(docs).alias("content_hash"))
 
 
-def hourly_incremental_replication(spark: SparkSession, folder: str, run: MigrationRun = RUN,
-                                   location: str | None = None, compact_every: int = 24
-                                   ) -> DataFrame:
-    """Apply the feed in hourly arrival batches and count outcomes per batch and op.
+def run_hourly_replication(spark: SparkSession, folder: str, location: str, run: MigrationRun = RUN,
+                           compact_every: int = 24) -> ReplicationState:
+    """Apply the feed in hourly arrival batches to a persisted destination.
 
     Events are collapsed once and written partitioned by arrival hour; each
-    hour is then applied against the marks the previous hours left, with the
-    state persisted after every batch. Every ``compact_every`` batches the
-    marks are folded into a new base, so a batch's mark lookup reads at most
-    that many earlier batches instead of the whole history. Re-running with
-    the same ``location`` skips the committed hours and resumes at the first
-    unprocessed one.
+    hour is then applied to the documents and marks the previous hours left.
+    Every ``compact_every`` batches the state is folded into a new base, so a
+    batch's mark lookup reads at most that many earlier batches instead of the
+    whole history. Re-running with the same ``location`` skips the committed
+    hours and resumes at the first unprocessed one.
     """
-    location = location or work_location(spark, "hourly-replication")
     events_path = os.path.join(location, "events")
-    state = ReplicationState(spark, os.path.join(location, "state"), [], run.segment_ns)
+    state = ReplicationState(spark, os.path.join(location, "state"), ["fields"], run.segment_ns)
     feed = read_change_feed(spark, table_path(folder, "change_feed"))
-    events = (R.intake_events(feed, run.source_database)
+    events = (R.intake_events(feed, run.source_database, {"fields": F.col("data.value.fields")})
               .withColumn("batch_id", floor_div(F.col("first_arrival_ns"), HOUR_NS)))
     if not state._exists(os.path.join(events_path, "_SUCCESS")):
         events.write.mode("overwrite").partitionBy("batch_id").parquet(events_path)
-    journal = read_table(spark, folder, "hwm_journal")
-    state.bootstrap(initial_state(None, journal, []))
+    prior = destination_by_source_name(spark, folder, run).select("journal_key", "name", "fields")
+    state.bootstrap(initial_state(prior, read_table(spark, folder, "hwm_journal"), ["fields"]))
     hours = partition_values(spark, events_path, "batch_id")
-    if not hours:
-        return spark.createDataFrame([], "batch_start timestamp, op string, n bigint")
-    events = spark.read.schema(events.schema).parquet(events_path)
     done = state.committed_batches()
     for i, batch_id in enumerate(hours):
         if batch_id not in done:
-            state.apply_events(events.where(F.col("batch_id") == batch_id), batch_id,
-                               run.cutoff_ns)
+            hour = spark.read.schema(events.schema).parquet(events_path).where(F.col("batch_id") == batch_id)
+            state.apply_events(hour, batch_id, run.cutoff_ns)
             if compact_every and (i + 1) % compact_every == 0:
                 state.compact(batch_id)
-    outcomes = spark.read.parquet(os.path.join(state.location, "outcomes"))
-    return (outcomes.groupBy(F.timestamp_seconds(F.col("batch_id") * 3600).alias("batch_start"),
+    return state
+
+
+def hourly_incremental_replication(spark: SparkSession, folder: str, run: MigrationRun = RUN,
+                                   location: str | None = None, compact_every: int = 24
+                                   ) -> DataFrame:
+    """Outcome counts per hourly arrival batch and op; see :func:`run_hourly_replication`."""
+    location = location or work_location(spark, "hourly-replication")
+    outcomes = run_hourly_replication(spark, folder, location, run, compact_every).outcomes()
+    return (outcomes.groupBy(F.timestamp_seconds(F.col("batch_id") * F.lit(3600).cast("long")).alias("batch_start"),
                              "op").agg(F.count(F.lit(1)).alias("n")))
 
 
-def hwm_filter_stream(spark: SparkSession, folder: str, run: MigrationRun = RUN) -> DataFrame:
-    """Live mutations labelled by streaming keyed HWM state seeded from the journal."""
-    location = work_location(spark, "hwm-stream")
-    deliveries = read_change_feed(spark, table_path(folder, "change_feed"), stream=True)
-    muts = HS.live_mutations(deliveries, run.source_database, run.cutoff_ns)
-    labelled = HS.hwm_filter_stream(muts, read_table(spark, folder, "hwm_journal"))
-    out = os.path.join(location, "outcomes")
-    query = (labelled.writeStream.format("parquet").option("path", out)
-             .option("checkpointLocation", os.path.join(location, "checkpoint"))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.parquet(out).select("event_id", "name", "version_ns", "op")
+def run_hwm_stream(spark: SparkSession, folder: str, location: str, run: MigrationRun = RUN,
+                   max_files_per_trigger: int | None = None, feed_location: str | None = None) -> DataFrame:
+    """Stream the feed against one mark per document and return the label of each change.
+
+    The marks start from the journal and never expire. They are kept below
+    ``location``, as is the checkpoint, from which a later run resumes.
+    """
+    state = ReplicationState(spark, os.path.join(location, "state"), [], run.segment_ns)
+    state.bootstrap(initial_state(None, read_table(spark, folder, "hwm_journal"), []))
+    stream = read_change_feed(spark, feed_location or table_path(folder, "change_feed"), stream=True,
+                              max_files_per_trigger=max_files_per_trigger)
+    replicate_stream(stream, state, os.path.join(location, "checkpoint"), run.source_database,
+                     run.cutoff_ns).awaitTermination()
+    return state.outcomes().where(F.col("op") != R.NOOP_TIMEDELAY)
+
+
+def hwm_filter_stream(spark: SparkSession, folder: str, run: MigrationRun = RUN,
+                      location: str | None = None) -> DataFrame:
+    """Live mutations labelled on a stream, against marks seeded from the journal."""
+    location = location or work_location(spark, "hwm-stream")
+    return run_hwm_stream(spark, folder, location, run).select("event_id", "name", "version_ns", "op")
 
 
 def live_ops_sliding(spark: SparkSession, folder: str, run: MigrationRun = RUN) -> DataFrame:

@@ -8,6 +8,8 @@ come from :class:`tidemark.plans.settings.MigrationRun`.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from tidemark.functions.ordering import (
     truncate_timestamp,
 )
 from tidemark.operators import replicate as R
+from tidemark.plans.cutover import cleanup_after_cutover, remove_folder_made_here
 from tidemark.plans.migration import migrate
 from tidemark.plans.settings import RUN, MigrationRun
 from tidemark.session import work_location
@@ -324,45 +327,78 @@ def rebuild_journal(spark: SparkSession, folder: str, run: MigrationRun = RUN) -
 
 def _write_state(state: DataFrame, location: str) -> DataFrame:
     """Persist documents and marks together (one row per key) and read them back."""
-    state.write.mode("overwrite").parquet(location)
-    return state.sparkSession.read.parquet(location)
+    state.write.parquet(location)
+    return state.sparkSession.read.schema(state.schema).parquet(location)
+
+
+def run_backfill(spark: SparkSession, folder: str, location: str, run: MigrationRun = RUN) -> DataFrame:
+    """Copy the snapshot into the destination and keep the result below ``location``.
+
+    ``state/`` holds each document with its new mark (and the tombstones),
+    ``outcomes/`` the counts of WRITE and NOOP_WRITE, ``quarantine/`` the snapshot
+    documents whose names are malformed. Returns the state.
+    """
+    malformed = R.malformed(read_table(spark, folder, "source_docs"))
+    malformed.write.parquet(os.path.join(location, "quarantine"))
+    muts = R.snapshot_mutations(_snapshot(spark, folder, run), run.backfill_arrival_ns)
+    prior = destination_by_source_name(spark, folder, run)
+    state = _write_state(R.apply_mutations(prior, read_table(spark, folder, "hwm_journal"), muts),
+                         os.path.join(location, "state"))
+    outcomes = backfill_outcomes(spark, folder, run).withColumn("origin", F.lit(R.BACKFILL))
+    R.outcome_counts(outcomes).write.parquet(os.path.join(location, "outcomes"))
+    return state
 
 
 def backfill_snapshot(spark: SparkSession, folder: str, run: MigrationRun = RUN) -> DataFrame:
     """The destination after copying the snapshot without overwriting newer data.
 
     Documents whose key holds a newer or equal mark keep their prior content,
-    and tombstones stay absent. Documents and their new marks are written
-    together; outcomes are available from :func:`backfill_outcomes`.
+    and tombstones stay absent. See :func:`run_backfill` for what is written.
     """
-    snap_docs = _snapshot(spark, folder, run)
-    snap_docs = snap_docs.withColumn("content_hash", run.content_hash(snap_docs))
-    muts = R.snapshot_mutations(snap_docs, run.backfill_arrival_ns, payload=["content_hash"])
-    prior = destination_by_source_name(spark, folder, run)
-    prior = prior.withColumn("content_hash", run.content_hash(prior))
-    journal = read_table(spark, folder, "hwm_journal")
-    state = R.apply_mutations(prior, journal, muts, payload=["content_hash"])
-    state = _write_state(state, work_location(spark, "backfill-state"))
+    state = run_backfill(spark, folder, work_location(spark, "backfill"), run)
     docs = state.where(~F.col("deleted"))
     return docs.select(N.full_name(run.destination_root, N.relative_path("name")).alias("name"),
-                       "content_hash", F.col("from_mutation").alias("from_snapshot"))
+                       run.content_hash(docs).alias("content_hash"), F.col("from_mutation").alias("from_snapshot"))
 
 
-def full_migration(spark: SparkSession, folder: str, run: MigrationRun = RUN) -> DataFrame:
+def backfill_commit_lag(spark: SparkSession, folder: str, run: MigrationRun = RUN) -> DataFrame:
+    """Lag of each document the backfill wrote: commit minus source version, in ms.
+
+    Each committed transaction counts once, however often the log repeats it.
+    """
+    log = read_table(spark, folder, "commit_log").where(F.col("origin") == R.BACKFILL).dropDuplicates(["commit_id"])
+    writes = log.select("commit_id", "origin", "commit_ns", F.posexplode("writes").alias("pos", "w"))
+    return (writes.where(F.col("w.name").isNotNull() & F.col("w.source_ns").isNotNull())
+            .select("commit_id", "pos", "w.name", "origin",
+                    (ns_to_ms(F.col("commit_ns")) - ns_to_ms(F.col("w.source_ns"))).alias("lag_ms")))
+
+
+def run_full_migration(spark: SparkSession, folder: str, location: str, run: MigrationRun = RUN) -> DataFrame:
     """Snapshot plus live changes after the sync start, merged into a fresh destination.
 
     The live path covers every change after the sync start (it starts before
-    the snapshot read), so the HWM rule settles the overlap. Malformed snapshot
-    names and changes without an event time are quarantined. The destination
-    (documents with their marks) is written, then the marks and tombstones are
-    purged and the names moved to the destination database.
+    the snapshot read), so the HWM rule settles the overlap. Below ``location``,
+    ``quarantine/names`` and ``quarantine/changes`` hold snapshot documents with
+    malformed names and changes without an event time. The destination is first
+    written with its marks; then ``documents/`` gets the live documents and the
+    marks and tombstones are deleted. Names are those of the source.
     """
     feed = change_feed(spark, folder)
+    quarantine = os.path.join(location, "quarantine")
+    R.malformed(read_table(spark, folder, "source_docs")).write.parquet(os.path.join(quarantine, "names"))
+    R.missing_event_time(feed, run.source_database).write.parquet(os.path.join(quarantine, "changes"))
     events = R.delivery_events(feed, run.source_database, {"fields": F.col("data.value.fields")})
-    state = migrate(_snapshot(spark, folder, run), events, run.cutoff_ns, run.backfill_arrival_ns)
-    state = _write_state(state, work_location(spark, "migration-state"))
-    docs = R.rekey(R.purge_journal(state), run.destination_root)
-    return docs.select("name", run.content_hash(docs).alias("content_hash"))
+    marks = os.path.join(location, "state")
+    state = _write_state(migrate(_snapshot(spark, folder, run), events, run.cutoff_ns, run.backfill_arrival_ns), marks)
+    docs = _write_state(R.purge_journal(state), os.path.join(location, "documents"))
+    remove_folder_made_here(spark, marks)
+    return docs
+
+
+def full_migration(spark: SparkSession, folder: str, run: MigrationRun = RUN) -> DataFrame:
+    """The documents of a fresh destination after the whole migration; see :func:`run_full_migration`."""
+    docs = run_full_migration(spark, folder, work_location(spark, "migration"), run)
+    return R.rekey(docs, run.destination_root).select("name", run.content_hash(docs).alias("content_hash"))
 
 
 def tombstone_census(spark: SparkSession, folder: str, run: MigrationRun = RUN,
@@ -399,7 +435,6 @@ def post_cutover_cleanup(spark: SparkSession, folder: str, run: MigrationRun = R
     Journal bookkeeping documents are dropped as well. The cleaned copy is
     written to a new location; the journal copy this run made is removed.
     """
-    from tidemark.plans.cutover import cleanup_after_cutover
     docs = R.exclude_journal(read_table(spark, folder, "dest_docs"), run.journal_marker)
     journal = read_table(spark, folder, "hwm_journal")
     cleaned = cleanup_after_cutover(spark, docs, journal, work_location(spark, "cutover"))

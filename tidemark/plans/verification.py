@@ -347,3 +347,10 @@ def tagged_shard_checksums(spark: SparkSession, folder: str, run: MigrationRun =
 def diff_tagged_documents(spark: SparkSession, folder: str, run: MigrationRun = RUN) -> DataFrame:
     """Row-level diff of the schemaless export, comparing typed values, not JSON text."""
     return V.diff_documents(_tagged_digests(spark, folder, run)).select("path", "kind")
+
+
+def verify_tagged_migration(spark: SparkSession, folder: str, run: MigrationRun = RUN) -> DataFrame:
+    """Two-phase verification of the schemaless export, as :func:`verify_migration` does for typed documents."""
+    digests = _tagged_digests(spark, folder, run).where(F.col("path").isNotNull())
+    result = run_verification(spark, digests, work_location(spark, "verify-tagged"))
+    return result.diffs.select("path", "shard", "kind")

@@ -13,8 +13,10 @@ A document and its high-water mark share one row, so they can never
 disagree. Batch N classifies its changes against ``base`` and batches ``< N``
 only and overwrites its own folders, so replaying a batch after a failure
 gives the same result (Structured Streaming replays the last uncommitted
-micro-batch with the same id). Redeliveries are collapsed by the stream's
-event-id de-duplication, whose state lives in the checkpoint.
+micro-batch with the same id). Within a batch each event counts at its first
+arrival. A redelivery in a later batch never exceeds its own mark, so it changes
+no document; ``outcomes()`` keeps the label of the event's first batch. No list of
+seen events is held.
 
 The HWM is a per-key version, not an event-time watermark: changes of any
 age apply when they are newer than their key's mark, so there is no
@@ -57,6 +59,10 @@ def _no_mutations(docs: DataFrame | None, journal: DataFrame | None,
         *[(F.col(p) if p in like.columns else F.lit(None)).alias(p) for p in payload])
 
 
+OUTCOME_SCHEMA = ("event_id string, name string, journal_key string, version_ns long, deleted boolean, "
+                  "op string, hwm_before long, seq_ns long, batch_id int")
+
+
 class ReplicationState:
     """The persisted destination of a replication, with batch-wise application."""
 
@@ -218,8 +224,12 @@ class ReplicationState:
         return self.state().where(~F.col("deleted")).select("name", *self.payload)
 
     def outcomes(self) -> DataFrame:
-        path = self._path("outcomes")
-        return self.spark.read.parquet(path)
+        """One outcome per event: that of the first batch which received it."""
+        if not self._exists(self._path("outcomes")):
+            return self.spark.createDataFrame([], OUTCOME_SCHEMA)
+        rows = self.spark.read.schema(OUTCOME_SCHEMA).parquet(self._path("outcomes"))
+        first = F.min_by(F.struct(*rows.columns), F.col("batch_id")).alias("first")
+        return rows.groupBy("event_id").agg(first).select("first.*")
 
 
 def replicate_stream(deliveries: DataFrame, state: ReplicationState, checkpoint: str,
@@ -229,30 +239,31 @@ def replicate_stream(deliveries: DataFrame, state: ReplicationState, checkpoint:
     """Continuously apply a change-feed stream: gate, decode, classify, write.
 
     ``deliveries`` is the raw feed as a streaming DataFrame (declared schema).
-    Other databases are dropped, redeliveries collapsed by event id (state in
-    ``checkpoint``), and each micro-batch is applied with
+    Other databases and unused columns are dropped, redeliveries collapsed to the
+    first arrival in their micro-batch, and each micro-batch is applied with
     :meth:`ReplicationState.apply_events`; every ``compact_every`` batches the
     state is folded into a new base. Restarting with the same checkpoint
     resumes after the last committed micro-batch.
     """
-    mine = deliveries.where(F.col("database") == database).dropDuplicates(["event_id"])
     payload = state.payload
+    new = F.struct(*(F.col(f"data.value.{c}").alias(c) for c in ("name", *payload)))
+    old = F.struct(F.col("data.old_value.name").alias("name"))
+    mine = deliveries.where(F.col("database") == database).select(
+        "event_id", "database", "event_ns", "arrival_ns", "attempt",
+        F.struct(new.alias("value"), old.alias("old_value")).alias("data"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        # The batch feeds several writes: cache it so the de-duplication runs once.
-        batch = batch.persist()
+        carry = {p: F.col(f"data.value.{p}") for p in payload}
+        # The events feed several writes: cache them so the de-duplication runs once.
+        events = R.intake_events(batch, database, carry).persist()
         try:
             if not batch.isEmpty():
-                # The stream already keeps one delivery per event id, so the
-                # batch needs no second de-duplication shuffle.
-                carry = {p: F.col(f"data.value.{p}") for p in payload}
-                events = R.delivery_events(batch, database, carry)
                 quarantine = R.missing_event_time(batch, database).select(
                     "event_id", "arrival_ns", "attempt",
                     F.lit("missing_event_time").alias("reason"))
                 state.apply_events(events, batch_id, cutoff_ns, quarantine)
         finally:
-            batch.unpersist()
+            events.unpersist()
         if compact_every and (batch_id + 1) % compact_every == 0:
             state.compact(batch_id)
 
