@@ -1,5 +1,7 @@
 """The HWM merge: the merge table, change-event gating, an end-to-end scenario and properties."""
 
+import os
+
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -255,3 +257,32 @@ def test_tombstone_census_matches_model(spark, odd):
     want = {k: (n, models.ns_datetime(lo), models.ns_datetime(hi))
             for k, (n, lo, hi) in models.tombstone_census(odd).items()}
     assert got and got == want
+
+
+def test_backfill_and_migration_write_documents_marks_and_quarantine(spark, odd):
+    from tidemark.session import work_location
+    from tidemark.sources.tables import read_table
+    bad = {r.name for r in read_table(spark, odd, "source_docs").collect() if "/documents/" not in r.name}
+
+    place = work_location(spark, "backfill-test")
+    replication.run_backfill(spark, odd, place)
+    state = spark.read.parquet(f"{place}/state")
+    assert {"name", "hwm_ns", "fields"} <= set(state.columns) and state.where("NOT deleted").count()
+    labels = [r.op for r in replication.backfill_outcomes(spark, odd).collect()]
+    counts = {(r.origin, r.op): r.n for r in spark.read.parquet(f"{place}/outcomes").collect()}
+    assert counts == {("backfill", op): labels.count(op) for op in set(labels)}
+    assert {r.name for r in spark.read.parquet(f"{place}/quarantine").collect()} == bad
+
+    place = work_location(spark, "migration-test")
+    docs = replication.run_full_migration(spark, odd, place)
+    assert docs.count() and "hwm_ns" not in docs.columns and not os.path.exists(f"{place}/state")
+    assert {r.name for r in spark.read.parquet(f"{place}/quarantine/names").collect()} == bad
+    assert spark.read.parquet(f"{place}/quarantine/changes").where("event_ns IS NOT NULL").isEmpty()
+
+
+def test_tagged_verification_returns_the_differences_of_mismatching_shards(spark, odd):
+    from tidemark.plans import verification as V
+    bad = {r.shard for r in V.tagged_shard_checksums(spark, odd).collect() if r.mismatch}
+    got = {(r.path, r.kind): r.shard for r in V.verify_tagged_migration(spark, odd).collect()}
+    assert got and set(got.values()) <= bad
+    assert set(got) <= {(r.path, r.kind) for r in V.diff_tagged_documents(spark, odd).collect()}
