@@ -265,16 +265,16 @@ def test_backfill_and_migration_write_documents_marks_and_quarantine(spark, odd)
     bad = {r.name for r in read_table(spark, odd, "source_docs").collect() if "/documents/" not in r.name}
 
     place = work_location(spark, "backfill-test")
-    replication.run_backfill(spark, odd, place)
+    RP.run_backfill(spark, odd, place)
     state = spark.read.parquet(f"{place}/state")
     assert {"name", "hwm_ns", "fields"} <= set(state.columns) and state.where("NOT deleted").count()
-    labels = [r.op for r in replication.backfill_outcomes(spark, odd).collect()]
+    labels = [r.op for r in RP.backfill_outcomes(spark, odd).collect()]
     counts = {(r.origin, r.op): r.n for r in spark.read.parquet(f"{place}/outcomes").collect()}
     assert counts == {("backfill", op): labels.count(op) for op in set(labels)}
     assert {r.name for r in spark.read.parquet(f"{place}/quarantine").collect()} == bad
 
     place = work_location(spark, "migration-test")
-    docs = replication.run_full_migration(spark, odd, place)
+    docs = RP.run_full_migration(spark, odd, place)
     assert docs.count() and "hwm_ns" not in docs.columns and not os.path.exists(f"{place}/state")
     assert {r.name for r in spark.read.parquet(f"{place}/quarantine/names").collect()} == bad
     assert spark.read.parquet(f"{place}/quarantine/changes").where("event_ns IS NOT NULL").isEmpty()
