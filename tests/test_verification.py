@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -226,6 +227,39 @@ def test_repair_fills_an_empty_destination(spark, tiny, tmp_path):
     assert VP.repair_until_clean(spark, folder).count() == documents
 
 
+def test_repair_writes_only_differing_documents(spark, tmp_path, monkeypatch):
+    from tidemark.plans.settings import RUN
+    paths = [f"c/{i}" for i in range(300)]
+    held = [p for p in paths if p != "c/7"] + ["c/extra"]  # one missing, one extra, and c/8 differs
+    for table, root, own in (("source_docs", RUN.source_root, paths), ("dest_docs", RUN.destination_root, held)):
+        rows = [(root + p, 1, ("old" if (table, p) == ("dest_docs", "c/8") else p,)) for p in own]
+        spark.createDataFrame(rows, "name string, version_ns long, fields struct<stage:string>").write.parquet(f"{tmp_path}/{table}.parquet")
+    work = f"{tmp_path}/work"
+    monkeypatch.setattr(VP, "work_location", lambda *_: work)
+    got = VP.repair_until_clean(spark, str(tmp_path)).collect()
+    assert {r.name for r in got} == {RUN.destination_root + p for p in paths} and len(got) == 300
+    assert sorted(r.path for r in spark.read.parquet(f"{work}/repairs").collect()) == ["c/7", "c/8"]
+    assert {(r.path, r.kind) for r in spark.read.parquet(f"{work}/diffs").collect()} == {
+        ("c/7", "MISSING"), ("c/8", "MISMATCH"), ("c/extra", "EXTRA")}
+
+
+def test_repair_warns_when_rounds_run_out(spark, tiny, tmp_path):
+    folder = _with_empty(spark, tiny, tmp_path, "dest_docs")
+    with pytest.warns(UserWarning, match="still differed"):
+        VP.repair_until_clean(spark, folder, max_rounds=1)
+
+
+def test_report_numbers_lines_over_many_tasks(spark, tmp_path):
+    kinds = ["EXTRA", "MISMATCH", "MISSING"]
+    rows = [(f"c/{i:04d}", i % 100, kinds[i % 3], "a", "b") for i in range(1000)]
+    diffs = spark.createDataFrame(rows, "path string, shard int, kind string, src_hash string, dst_hash string").repartition(7)
+    V.in_report_order(diffs).write.parquet(f"{tmp_path}/diffs")
+    compared = spark.createDataFrame([(0, 1, 1, True)], "shard int, src_count long, dst_count long, mismatch boolean")
+    lines = V.report_lines(V.verification_summary(compared), compared, spark.read.parquet(f"{tmp_path}/diffs"))
+    got = [(r.ord, r.text.split(" |")[0]) for r in lines.where("section = 'diffs'").orderBy("ord").collect()]
+    assert got == [(i + 1, f"{k}: {p}") for i, (k, p) in enumerate(sorted((r[2], r[0]) for r in rows))]
+
+
 def test_hourly_replication_of_an_empty_feed(spark, tiny, tmp_path):
     from tidemark.plans import live
     folder = _with_empty(spark, tiny, tmp_path, "change_feed")

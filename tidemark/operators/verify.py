@@ -154,13 +154,31 @@ def verify_digests(digests: DataFrame, k: int | None = None) -> Verification:
 REPORT_SECTIONS = ("totals", "shards", "diffs")
 
 
+def in_report_order(diffs: DataFrame) -> DataFrame:
+    """Diff rows sorted by kind and path over many tasks; ``place`` is the task and the row within it.
+
+    Store the result before :func:`report_lines` counts it: a second run may cut the ranges elsewhere.
+    """
+    return (diffs.repartitionByRange("kind", "path").sortWithinPartitions("kind", "path")
+            .withColumn("place", F.monotonically_increasing_id()))
+
+
+def _line_numbers(ordered: DataFrame) -> DataFrame:
+    """``ordered`` with ``ord`` from 1. Only the row count of each task goes through one window."""
+    part, row = F.shiftright("place", 33), F.col("place").bitwiseAND(F.lit((1 << 33) - 1))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = (ordered.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("rows"))
+              .select("part", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("before")))
+    return ordered.withColumn("part", part).join(F.broadcast(before), "part").withColumn("ord", F.col("before") + row + 1)
+
+
 def report_lines(summary: DataFrame, compared: DataFrame, diffs: DataFrame) -> DataFrame:
     """The report's content lines as (section, ord, text).
 
     Totals with thousands separators, one line per shard in shard order, and
     diff lines sorted by kind then path. ``diffs`` must come from mismatching
-    shards only (as :func:`verify_digests` produces them). The report is one
-    file by design, so its line numbering is a global order.
+    shards only (as :func:`verify_digests` produces them) and be stored in the
+    order of :func:`in_report_order`.
     """
     totals = summary.select(F.explode(F.array(
         F.struct(F.lit(1).cast("bigint").alias("ord"),
@@ -186,10 +204,7 @@ def report_lines(summary: DataFrame, compared: DataFrame, diffs: DataFrame) -> D
             .otherwise(F.concat(F.lit("MISMATCH: "), F.col("path"), F.lit(" | Fields differ"))))
     # Diff rows only ever come from mismatching shards, so the section is
     # empty exactly when no shard mismatches.
-    diff_lines = diffs.select(
-        F.lit("diffs").alias("section"),
-        F.row_number().over(Window.orderBy("kind", "path")).cast("bigint").alias("ord"),
-        text.alias("text"))
+    diff_lines = _line_numbers(diffs).select(F.lit("diffs").alias("section"), "ord", text.alias("text"))
     return totals.unionByName(shard_lines).unionByName(diff_lines)
 
 

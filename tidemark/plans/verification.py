@@ -10,8 +10,9 @@ narrow table instead of hashing the documents twice.
 from __future__ import annotations
 
 import os
+import warnings
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import hashing as H
@@ -19,7 +20,6 @@ from tidemark.functions import names as N
 from tidemark.functions import tagged as TG
 from tidemark.operators import replicate as R
 from tidemark.operators import verify as V
-from tidemark.plans.cutover import remove_folder_made_here
 from tidemark.plans.settings import RUN, MigrationRun
 from tidemark.session import work_location
 from tidemark.sources.tables import read_table
@@ -119,7 +119,8 @@ def run_verification(spark: SparkSession, digests: DataFrame, location: str, k:
     compared = _persisted(result.compared, os.path.join(location, "shards"))
     summary = _persisted(V.verification_summary(compared), os.path.join(location, "summary"))
     sampled = V.sample_mismatched_shards(compared, k)
-    diffs = _persisted(V.diff_documents(V.restrict_to_shards(digests, sampled)), os.path.join(location, "diffs"))
+    diffs = V.in_report_order(V.diff_documents(V.restrict_to_shards(digests, sampled)))
+    diffs = _persisted(diffs, os.path.join(location, "diffs"))
     lines = V.report_lines(summary, compared, diffs)
     V.write_report(lines, os.path.join(location, "report"))
     return V.Verification(compared, summary, sampled, diffs)
@@ -144,13 +145,16 @@ def verify(source: DataFrame, destination: DataFrame, location: str, run: Migrat
     return run_verification(docs.sparkSession, digests, location, k)
 
 
-def verify_migration(spark: SparkSession, folder: str, run: MigrationRun = RUN) -> DataFrame:
+def verify_migration(spark: SparkSession, folder: str, run: MigrationRun = RUN,
+                     read_ns: int | None = None) -> DataFrame:
     """Two-phase reconciliation; returns the differing paths of mismatching shards.
 
     Faults hidden in a shard whose count and checksum still agree are, by
-    design of the checksum phase, not returned.
+    design of the checksum phase, not returned. With ``read_ns`` both databases
+    are compared as they stood at that time.
     """
-    result = run_verification(spark, _digests(spark, folder, run), work_location(spark, "verify"))
+    digests = _digests(spark, folder, run) if read_ns is None else _digests_as_of(spark, folder, run, read_ns)
+    result = run_verification(spark, digests, work_location(spark, "verify"))
     return result.diffs.select("path", "shard", "kind")
 
 
@@ -201,119 +205,97 @@ def verify_collection_group(spark: SparkSession, folder: str, run: MigrationRun
 
 def repair_until_clean(spark: SparkSession, folder: str, run: MigrationRun = RUN,
                        max_rounds: int = 10) -> DataFrame:
-    """Verify and recopy differing shards until a round finds nothing (at most ``max_rounds``).
-
-    The destination is copied once into a table partitioned by shard. Each
-    round diffs the shards still in question (all of them in the first round,
-    so faults the checksums cannot see are found too), records them, and
-    overwrites only those shard partitions with the source's documents.
-    Shards a round found equal stay equal - neither side of them changes -
-    so the next round re-checks only the shards it rewrote.
+    """Verify and repair documents until a round finds nothing (at most ``max_rounds``).
+
+    A round diffs the digests of both sides: all of them first, so that faults
+    the checksums cannot see are found too, then those of the shards just
+    repaired. Below the work folder it writes the shards that differ
+    (``rounds/``), the differing paths (``diffs/``; EXTRA ones are deleted) and the
+    documents copied from the source (``repairs/``). The next round hashes these
+    copies as written. At the end the whole repaired destination is written
+    once (``destination/``). A warning tells when the last round still found
+    differences.
     """
     location = work_location(spark, "repair")
-    destination = os.path.join(location, "destination")
-    src_docs = V.comparable_documents(read_table(spark, folder, "source_docs").select(
-        "name", "fields"), V.SOURCE, run.journal_marker)
-    schema = run.fields_schema(src_docs)
-    src = _persisted(V.assign_shards(src_docs, run.shards), os.path.join(location, "source"))
-    src_digests = _persisted(V.typed_digests(src, schema, run.hints, run.shards),
-                             os.path.join(location, "source-digests"))
-    dst = V.comparable_documents(read_table(spark, folder, "dest_docs").select("name", "fields"),
-                                 V.DESTINATION, run.journal_marker)
-    dst = V.assign_shards(dst, run.shards)
-    stored = dst.schema  # given on every read, since an empty table leaves no file to learn it from
-    _write_by_shard(dst, destination, "errorifexists")
-    in_question = None
-    rounds = 0
+
+    def side(table: str, label: str) -> DataFrame:
+        return V.comparable_documents(read_table(spark, folder, table).select("name", "fields"), label, run.journal_marker)
+
+    src, dst = side("source_docs", V.SOURCE), side("dest_docs", V.DESTINATION)
+    schema = run.fields_schema(src)
+    wanted = _persisted(V.typed_digests(src, schema, run.hints, run.shards), os.path.join(location, "digests", "source"))
+    held = _persisted(V.typed_digests(dst, schema, run.hints, run.shards), os.path.join(location, "digests", "destination"))
+    in_question = wanted.unionByName(held)
     for rounds in range(1, max_rounds + 1):
-        dst = spark.read.schema(stored).parquet(destination)
-        src_part = src_digests
-        if in_question is not None:
-            dst = dst.join(F.broadcast(in_question), "shard", "left_semi")
-            src_part = src_digests.join(F.broadcast(in_question), "shard", "left_semi")
-        dst_digests = V.typed_digests(dst, schema, run.hints, run.shards)
-        diffs = V.diff_documents(src_part.unionByName(dst_digests))
-        bad = _persisted(diffs.select("shard").distinct(),
-                         os.path.join(location, "rounds", f"round={rounds}"))
-        if bad.limit(1).count() == 0:
+        diffs = _persisted(V.diff_documents(in_question), os.path.join(location, "diffs", f"round={rounds}"))
+        bad = _persisted(diffs.select("shard").distinct(), os.path.join(location, "rounds", f"round={rounds}"))
+        if bad.isEmpty():
             break
-        copied = (src.join(F.broadcast(bad), "shard", "left_semi")
-                  .withColumn("side", F.lit(V.DESTINATION))
-                  .withColumn("name", N.full_name(run.destination_root, F.col("path"))))
-        # Dynamic overwrite replaces exactly the shard partitions written; a
-        # repaired shard the source has no document in is removed instead
-        # (the partition was made by this run).
-        _write_by_shard(copied.select("side", "name", "path", "fields", "shard"), destination, "overwrite")
-        refilled = {r.shard for r in copied.select("shard").distinct().collect()}
-        for shard in {r.shard for r in bad.collect()} - refilled:
-            remove_folder_made_here(spark, os.path.join(destination, f"shard={shard}"))
-        in_question = bad
-    docs = spark.read.schema(stored).parquet(destination)
-    return docs.select(N.full_name(run.destination_root, F.col("path")).alias("name"),
-                       H.fingerprint(F.col("fields"), schema, run.hints).alias("content_hash"),
+        copies = (src.join(diffs.where(F.col("kind") != V.EXTRA).select("path"), "path", "left_semi")
+                  .select(F.lit(V.DESTINATION).alias("side"), N.full_name(run.destination_root, F.col("path")).alias("name"), "path", "fields"))
+        copies = _persisted(copies, os.path.join(location, "repairs", f"round={rounds}"))
+        changed = diffs.select("path")
+        dst = dst.join(changed, "path", "left_anti").unionByName(copies)
+        held = held.join(changed, "path", "left_anti").unionByName(V.typed_digests(copies, schema, run.hints, run.shards))
+        in_question = V.restrict_to_shards(wanted.unionByName(held), bad)
+    else:
+        warnings.warn(f"the destination still differed in round {max_rounds}, the last one", stacklevel=2)
+    docs = _persisted(dst.select(N.full_name(run.destination_root, F.col("path")).alias("name"), "fields"),
+                      os.path.join(location, "destination"))
+    return docs.select("name", H.fingerprint(F.col("fields"), schema, run.hints).alias("content_hash"),
                        F.lit(rounds).alias("rounds"))
 
 
-def _write_by_shard(df: DataFrame, path: str, mode: str) -> None:
-    """Write partitioned by shard behind a rebalance, so adaptive execution sizes the files.
-
-    The rebalance hashes rows by shard, splits a large shard over several
-    tasks and merges small ones, so file counts follow the data size rather
-    than tasks x shards.
-    """
-    df.hint("rebalance", "shard").write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("shard").parquet(path)
-
-
 # ------------------------------------------------------------------ read time
 
 def verify_as_of(spark: SparkSession, folder: str, run: MigrationRun = RUN,
                  read_ns: int = 1772460000000000000) -> DataFrame:
     """Verify both databases as they stood at one read time while replication runs.
 
+    Returns the two-phase diff (path, shard, kind); differences here are
+    replication lag or faults.
+    """
+    return verify_migration(spark, folder, run, read_ns)
+
+
+def _digests_as_of(spark: SparkSession, folder: str, run: MigrationRun, read_ns: int) -> DataFrame:
+    """Digest rows of both databases as they stood at ``read_ns``.
+
     Source: snapshot plus changes with a version at or before ``read_ns``.
     Destination: its prior state plus the live changes that had arrived
-    (been committed) by ``read_ns``, under the HWM rule. Returns the two-phase
-    diff (path, shard, kind); differences here are replication lag or faults.
+    (been committed) by ``read_ns``, under the HWM rule. Documents are hashed
+    where they are read, so the merges move digests only.
     """
-    from tidemark.plans.replication import destination_by_source_name
-    hints, shards = run.hints, run.shards
-    # Source side as of the read time.
-    src_docs = R.well_formed(read_table(spark, folder, "source_docs"))
-    schema = run.fields_schema(src_docs)
-    snap = src_docs.select("name", "version_ns", F.lit(1).alias("rank"),
-                           F.lit(None).cast("bigint").alias("seq_ns"),
-                           F.lit(None).cast("string").alias("event_id"),
-                           F.lit(False).alias("deleted"), "fields")
-    events = _deliveries_with_fields(spark, folder, run)
-    named = events.where(F.col("name").isNotNull())
-    changes = named.select("name", F.col("event_ns").alias("version_ns"), F.lit(0).alias("rank"),
-                           F.col("first_arrival_ns").alias("seq_ns"), "event_id",
-                           F.col("is_delete").alias("deleted"), "fields")
-    history = snap.unionByName(changes).where(F.col("version_ns") <= F.lit(read_ns))
-    best = F.min(F.struct((-F.col("version_ns")).alias("nv"), "rank", "seq_ns", "event_id",
-                          "deleted", "fields"))
-    src_state = (history.groupBy("name").agg(best.alias("w")).where(~F.col("w.deleted"))
-                 .select("name", "w.fields"))
-    src_state = V.comparable_documents(src_state, V.SOURCE, run.journal_marker)
-    # Destination side: prior state plus changes committed by the read time.
-    prior = destination_by_source_name(spark, folder, run)
-    journal = read_table(spark, folder, "hwm_journal")
-    live = R.decode_changes(events.where(F.col("first_arrival_ns") <= F.lit(read_ns)),
-                            run.cutoff_ns, payload=["fields"])
-    state = R.apply_mutations(prior, journal, live, payload=["fields"])
-    dst_state = V.comparable_documents(
-        R.rekey(state.where(~F.col("deleted")).select("name", "fields"), run.destination_root),
-        V.DESTINATION, run.journal_marker)
-    docs = src_state.unionByName(dst_state)
-    digests = V.typed_digests(docs, schema, hints, shards)
-    result = run_verification(spark, digests, work_location(spark, "verify-as-of"))
-    return result.diffs.select("path", "shard", "kind")
+    from tidemark.plans.replication import change_feed, destination_by_source_name
 
+    def hashed(docs: DataFrame, fields: str = "fields") -> Column:
+        schema = run.fields_schema(docs, fields)
+        return F.struct(H.fingerprint_digest(F.col(fields), schema, run.hints).alias("digest"),
+                        H.strict_fields_digest(F.col(fields), schema, run.hints).alias("fields_digest"))
 
-def _deliveries_with_fields(spark: SparkSession, folder: str, run: MigrationRun) -> DataFrame:
-    from tidemark.plans.replication import change_feed
+    docs = R.well_formed(read_table(spark, folder, "source_docs"))
+    snap = docs.select("name", "version_ns", F.lit(1).alias("rank"), F.lit(None).cast("bigint").alias("seq_ns"),
+                       F.lit(None).cast("string").alias("event_id"), F.lit(False).alias("deleted"), hashed(docs).alias("hashes"))
     feed = change_feed(spark, folder)
-    return R.delivery_events(feed, run.source_database, {"fields": F.col("data.value.fields")})
+    events = R.delivery_events(feed, run.source_database, {"hashes": hashed(feed, "data.value.fields")})
+    changes = events.where(F.col("name").isNotNull()).select(
+        "name", F.col("event_ns").alias("version_ns"), F.lit(0).alias("rank"), F.col("first_arrival_ns").alias("seq_ns"),
+        "event_id", F.col("is_delete").alias("deleted"), "hashes")
+    history = snap.unionByName(changes).where(F.col("version_ns") <= F.lit(read_ns))
+    newest = F.min(F.struct((-F.col("version_ns")).alias("nv"), "rank", "seq_ns", "event_id", "deleted", "hashes"))
+    source = history.groupBy("name").agg(newest.alias("w")).where(~F.col("w.deleted")).select("name", "w.hashes")
+
+    prior = destination_by_source_name(spark, folder, run)
+    prior = prior.withColumn("hashes", hashed(prior)).drop("fields")
+    live = R.decode_changes(events.where(F.col("first_arrival_ns") <= F.lit(read_ns)), run.cutoff_ns, payload=["hashes"])
+    state = R.apply_mutations(prior, read_table(spark, folder, "hwm_journal"), live, payload=["hashes"])
+    destination = R.rekey(state.where(~F.col("deleted")).select("name", "hashes"), run.destination_root)
+
+    both = (V.comparable_documents(source, V.SOURCE, run.journal_marker)
+            .unionByName(V.comparable_documents(destination, V.DESTINATION, run.journal_marker)))
+    return V.assign_shards(both, run.shards).select(
+        "side", "name", "path", "shard", "hashes.digest", "hashes.fields_digest",
+        H.hex_without_leading_zeros(F.col("hashes.digest")).alias("content_hash"))
 
 
 # ------------------------------------------------------------------ schemaless export
