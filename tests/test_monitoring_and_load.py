@@ -2,8 +2,10 @@
 
 import datetime as dt
 
+from tidemark.operators import feed as FD
 from tidemark.operators import load as L
 from tidemark.operators import monitor as M
+from tidemark.plans import monitoring as MP
 
 TS = dt.datetime(2026, 3, 2, 10, 0, 5)
 
@@ -119,3 +121,48 @@ def test_counter_throughput(spark):
     only_one = M.counter_throughput(_samples(spark, rows[4:5])).collect()
     assert {(r.metric, r.seconds, r.total, r.per_second) for r in only_one} == {
         (write, 0.0, 0.0, None), (noop, 0.0, 0.0, None)}
+
+
+def test_backfill_progress_on_a_stream(spark, tmp_path):
+    write = "backfill/doc_count_write"
+    first = [(0, write, "a", "migrationbackfill-1", 10), (10, write, "a", "migrationbackfill-1", 30),
+             (20, write, "b", "migrationbackfill-1", 5), (70, write, "a", "migrationbackfill-1", 40)]
+    later = [(7200, write, "a", "migrationbackfill-1", 50)]  # moves the watermark past the first minutes
+    folder = f"{tmp_path}/samples"
+    for rows in (first, later):
+        _samples(spark, rows).coalesce(1).write.mode("append").parquet(folder)
+    stream = spark.readStream.schema(_samples(spark, first).schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    query = (M.backfill_progress(stream.withWatermark("ts", "1 minute")).writeStream.option("checkpointLocation", f"{tmp_path}/checkpoint")
+             .trigger(availableNow=True).format("parquet").start(f"{tmp_path}/result"))
+    query.awaitTermination()
+    got = {(r.window_start.minute, r.value) for r in spark.read.parquet(f"{tmp_path}/result").collect()}
+    assert got == {(0, 25.0), (1, 40.0)}
+    batch = {(r.window_start.hour, r.window_start.minute, r.value) for r in M.backfill_progress(_samples(spark, first + later)).collect()}
+    assert batch == {(10, 0, 25.0), (10, 1, 40.0), (12, 0, 50.0)}
+
+
+def test_approximate_percentiles_keep_their_rank_error(spark, tmp_path):
+    # Log messages below are made up for the test.
+    values = [(i * 7919) % 3000 for i in range(3000)]  # every value from 0 to 2999 once
+    messages = [f"MIGRATION_METRIC: lag_ms source=live lag={v}" for v in values]
+    _logs(spark, messages).repartition(5).write.parquet(f"{tmp_path}/function_logs.parquet")
+    accuracy = 100
+    row, = MP.approx_lag_percentiles(spark, str(tmp_path), accuracy=accuracy).collect()
+    assert row.n == 3000
+    for share, found in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
+        assert abs(found + 1 - share * 3000) <= 3000 / accuracy + 1
+
+
+def test_approximate_document_counts_keep_their_error(spark):
+    events = spark.range(40_000).selectExpr("concat('root/documents/c/', id % 20000) AS name", "id % 3600 * 1000000000 AS event_ns")
+    row, = FD.approx_changed_documents(events, relative_error=0.01).collect()
+    assert row.changes == 40_000 and abs(row.approx_documents - 20_000) <= 3 * 0.01 * 20_000
+
+
+def test_pending_changes_over_a_day(spark):
+    second = 1_000_000_000
+    events = spark.createDataFrame([(30 * second, 86_430 * second), (90 * second, 150 * second), (60 * second, 60 * second), (None, 5)],
+                                   "event_ns long, first_arrival_ns long")
+    got = {int(r.window_end.replace(tzinfo=dt.timezone.utc).timestamp()): (r.pending_changes, r.potential_lag_ms)
+           for r in FD.pending_changes_per_window(events).collect()}
+    assert got == {60 * k: (2 if k == 2 else 1, (60 * k - 30) * 1000) for k in range(1, 1441)}

@@ -286,3 +286,23 @@ def test_tagged_verification_returns_the_differences_of_mismatching_shards(spark
     got = {(r.path, r.kind): r.shard for r in V.verify_tagged_migration(spark, odd).collect()}
     assert got and set(got.values()) <= bad
     assert set(got) <= {(r.path, r.kind) for r in V.diff_tagged_documents(spark, odd).collect()}
+
+
+def test_journal_checks_on_a_few_documents(spark, tmp_path):
+    from tidemark.functions import names as N
+    from tidemark.plans.settings import RUN
+    source = [(RUN.source_root + p, 1, v, ("x",)) for p, v in (("users/a", 5), ("users/b", 5), ("orders/x/items/1", 5))]
+    held = [(RUN.destination_root + p, 5, ("x",)) for p in ("users/a", "users/c", "users/d")]
+    marks = [(RUN.source_root + p, v) for p, v in (("users/a", 10), ("users/b", 10), ("users/c", None))]
+    for table, df in (
+            ("source_docs", spark.createDataFrame(source, "name string, create_ns long, version_ns long, fields struct<stage:string>")),
+            ("dest_docs", spark.createDataFrame(held, "name string, version_ns long, fields struct<stage:string>")),
+            ("hwm_journal", spark.createDataFrame(marks, "name string, hwm_ns long").select(N.journal_key("name").alias("journal_key"), "hwm_ns"))):
+        df.write.parquet(f"{tmp_path}/{table}.parquet")
+    folder = str(tmp_path)
+    # b was deleted after its snapshot version; a still exists in the destination.
+    assert [(r.name, r.version_ns, r.hwm_ns) for r in RP.blocked_resurrections(spark, folder).collect()] == [(RUN.source_root + "users/b", 5, 10)]
+    assert {(r.kind, r.name) for r in RP.journal_orphans(spark, folder).collect()} == {
+        ("tombstone", None), ("null_hwm", RUN.destination_root + "users/c"), ("no_journal", RUN.destination_root + "users/d")}
+    assert {(r.collection_id, r.src_count, r.dst_count, r.diff) for r in RP.collection_counts_compare(spark, folder).collect()} == {
+        ("users", 2, 3, 1), ("items", 1, 0, -1)}

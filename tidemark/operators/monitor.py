@@ -144,14 +144,18 @@ def full_match(c: Column, pattern: str) -> Column:
 
 def backfill_progress(samples: DataFrame, job_pattern: str = "migrationbackfill.*",
                       window: str = "1 minute") -> DataFrame:
-    """Per metric and window: the sum over series of each series' mean counter value."""
+    """Per metric and window: the sum over series of each series' mean counter value.
+
+    On a stream with a watermark on ``ts`` too: the second grouping is by the
+    first one's window time, so the watermark reaches it.
+    """
     pts = samples.where(F.col("metric").isin("backfill/doc_count_write",
                                              "backfill/doc_count_noop_write")
                         & full_match(F.col("job_name"), job_pattern))
     per_series = pts.groupBy("series", "metric", F.window("ts", window).alias("w")).agg(
         F.avg("value").alias("_mean"))
-    return (per_series.groupBy("metric", F.col("w.start").alias("window_start"))
-            .agg(F.sum("_mean").alias("value")))
+    return (per_series.groupBy("metric", F.window(F.window_time("w"), window).alias("w")).agg(F.sum("_mean").alias("value"))
+            .select("metric", F.col("w.start").alias("window_start"), "value"))
 
 
 def counter_increments(samples: DataFrame, metrics: Sequence[str] = ("backfill/doc_count_write",),
