@@ -20,6 +20,17 @@ from tidemark.session import ship_with_tasks, work_location
 
 ship_with_tasks(__name__)
 
+# A private key from its first line to its END line. Without one (a text cut off), to the
+# last of its base64: after fields such as "Version: 1", lines with one run of it and no
+# other word, or long runs parted by spaces, quotes or written-out line breaks.
+PRIVATE_KEY = (
+    r"-----BEGIN (?:[A-Z0-9]+ )*PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:(?:[^-]|-(?!----BEGIN ))*?-----END (?:[A-Z0-9]+ )*PRIVATE KEY(?: BLOCK)?-----"
+    r"|(?:[^\S\n]*\n[^\S\n]*[A-Za-z-]+:\x20[^\n]*)*(?:[^\S\n]*\n(?=[^\S\n]*\n))?"
+    r"(?:[^\S\n]*\n[^A-Za-z0-9+/=\n]{0,16}[A-Za-z0-9+/=]+(?:\\[nrt]|[^A-Za-z0-9/=\n]){0,16}(?=\n|\Z)"
+    r"|(?:\\[nrt]|[^A-Za-z0-9/=]){1,16}[A-Za-z0-9+/=]{20,})*"
+    r"(?:(?<=[A-Za-z0-9+/=]{60})(?:\\[nrt]|[^A-Za-z0-9/=\n]){1,16}[A-Za-z0-9+/=]+)?)")
+
 # Kind, pattern, and the group whose length decides with its least length. Letters
 # of "assign" match in either case. Kinds are in the order in which they are listed.
 RULES = [
@@ -27,9 +38,9 @@ RULES = [
     ("access", r"AKIA[A-Z0-9]+", 0, 18),
     ("hex", r"[0-9a-f]{16,}", 0, 16),
     ("forge", r"gh[pousr]_[A-Za-z0-9]+", 0, 40),
-    ("key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----", 0, 0),
+    ("key", PRIVATE_KEY, 0, 0),
 ]
-RULE_VERSION = "1"
+RULE_VERSION = "2"
 
 FINDINGS = "array<struct<start:long,rank:int,kind:string,end:long>>"
 
