@@ -1,5 +1,6 @@
 """Exact vector search against brute force."""
 import math
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -37,6 +38,20 @@ def test_odd_vectors_ties_and_many_equal_ones(spark):
     assert topk.top_matches(df.limit(0), "id", "v", F.lit(True)).count() == 0
 
 
+def test_repeated_ids_keep_all_matches(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i % 40 if i < 80 else 7, rng.integers(-9, 9, 3).astype(float).tolist()) for i in range(120)]  # a third of the rows have id 7
+    df = spark.createDataFrame(rows, "id long, v array<double>")
+    want = Counter()
+    for at, (q, own) in enumerate(rows):
+        if q in (7, 8):
+            scores = sorted((-sum(a * b for a, b in zip(own, v, strict=True)), i) for other, (i, v) in enumerate(rows) if other != at)
+            want.update((q, rank, i, -s) for rank, (s, i) in enumerate(scores[:5], 1))
+    for options in ({"page": 4, "tree_size": 20, "least_trees": 1, "block": 7}, {}):
+        got = topk.top_matches(df, "id", "v", F.col("id").isin(7, 8), k=5, scale=1.0, **options).collect()
+        assert Counter(map(tuple, got)) == want
+
+
 def test_bounds_spare_comparisons_in_clustered_data():
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(20, 8)) * 1000

@@ -21,7 +21,7 @@ from tidemark.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-PAGES = "tree int, longest double, routing binary, radius double, ids binary, vectors binary, distances binary"
+PAGES = "tree int, longest double, routing binary, radius double, rows binary, ids binary, vectors binary, distances binary"
 
 
 def matrix(table: pa.Table, width: int) -> np.ndarray:
@@ -42,8 +42,12 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum((a * a).sum(1)[:, None] + (b * b).sum(1) - 2 * (a @ b.T), 0))
 
 
-def build_pages(tree: int, ids: np.ndarray, vectors: np.ndarray, page: int) -> list[dict]:
-    """Deal vectors to the nearest of some of them; a page holds at most ``2 * page``."""
+def build_pages(tree: int, rows: np.ndarray, vectors: np.ndarray, page: int, ids: np.ndarray | None = None) -> list[dict]:
+    """Deal vectors to the nearest of some of them; a page holds at most ``2 * page``.
+
+    ``rows`` are unique numbers, which also serve as ids if there are no others.
+    """
+    ids = rows if ids is None else ids
     longest = float((vectors.astype(np.float64) ** 2).sum(1).max())
     points = lengthened(vectors, longest)
     chosen = points[np.random.default_rng(tree).choice(len(points), -(-len(points) // page), replace=False)]
@@ -55,16 +59,17 @@ def build_pages(tree: int, ids: np.ndarray, vectors: np.ndarray, page: int) -> l
         members = members[np.argsort(apart[members, number])]
         for own in (members[i:i + 2 * page] for i in range(0, len(members), 2 * page)):
             near = apart[own, number]
-            found.append({"tree": tree, "longest": longest, "routing": routing.tobytes(), "radius": float(near.max()), "ids": ids[own].tobytes(),
-                          "vectors": vectors[own].tobytes(), "distances": near.tobytes()})
+            found.append({"tree": tree, "longest": longest, "routing": routing.tobytes(), "radius": float(near.max()), "rows": rows[own].tobytes(),
+                          "ids": ids[own].tobytes(), "vectors": vectors[own].tobytes(), "distances": near.tobytes()})
     return found
 
 
-def search(pages: list[dict], query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query index, vector id and score of the ``k`` best matches of each query in one tree.
+def search(pages: list[dict], query_rows: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """Query index, row, vector id and score of the ``k`` best matches of each query in one tree.
 
     Each query visits pages in the order of the best score that they can hold,
-    until that falls below its ``k``-th best so far. Ties go to smaller ids.
+    until that falls below its ``k``-th best so far. Ties go to smaller ids. Only the
+    query's own row is left out.
     """
     width = queries.shape[1]
     longest = pages[0]["longest"]
@@ -88,22 +93,22 @@ def search(pages: list[dict], query_ids: np.ndarray, queries: np.ndarray, k: int
             break
         for number in np.unique(page[active]).tolist():
             rows = active[page[active] == number]
-            ids = np.frombuffer(pages[number]["ids"], np.int64)
+            members, ids = (np.frombuffer(pages[number][c], np.int64) for c in ("rows", "ids"))
             near = np.frombuffer(pages[number]["distances"])
             possible = best_score(np.abs(apart[rows, number][:, None] - near), rows) >= top[rows, :1]
             columns = np.flatnonzero(possible.any(0))
             vectors = np.frombuffer(pages[number]["vectors"], np.int64).reshape(-1, width)[columns]
             left = queries[rows]
             scores = left.astype(np.float64) @ vectors.T.astype(np.float64) if exact else left @ vectors.T
-            fits = (scores >= top[rows, :1]) & (ids[columns] != query_ids[rows][:, None])
+            fits = (scores >= top[rows, :1]) & (members[columns] != query_rows[rows][:, None])
             row, column = np.nonzero(fits)
-            kept.append((rows[row], ids[columns][column], scores[row, column].astype(np.int64)))
+            kept.append((rows[row], members[columns][column], ids[columns][column], scores[row, column].astype(np.int64)))
             top[rows] = np.sort(np.concatenate([top[rows], np.where(fits, scores, -np.inf)], axis=1), axis=1)[:, -k:]
-    query, found, score = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (zip(*kept, strict=True) if kept else ([], [], [])))
-    ranked = np.lexsort((found, -score, query))
+    query, found, vec, score = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (zip(*kept, strict=True) if kept else ([], [], [], [])))
+    ranked = np.lexsort((found, vec, -score, query))
     query = query[ranked]
     first = np.arange(len(query)) - np.searchsorted(query, query) < k
-    return query[first], found[ranked][first], score[ranked][first]
+    return query[first], found[ranked][first], vec[ranked][first], score[ranked][first]
 
 
 def top_matches(df: DataFrame, key: str, vector: str, queries: Column, k: int = 20, scale: float = 64.0, page: int = 64,
@@ -112,12 +117,13 @@ def top_matches(df: DataFrame, key: str, vector: str, queries: Column, k: int =
 
     Components are multiplied by ``scale`` and rounded down first. Returns
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to smaller
-    ids. Rows of a query's own id are no candidates for it. Vectors that are null
-    or hold a null, infinite or undefined component, and null keys, take no part;
-    missing components of shorter vectors count as zero.
+    ids. Only a query's own row is no candidate for it. Ids may be repeated: every
+    row is a candidate, and every asking row gets ``k`` matches of its own. Vectors
+    that are null or hold a null, infinite or undefined component, and null keys,
+    take no part; missing components of shorter vectors count as zero.
 
-    Rows are dealt to trees by a hash of their key, so many equal vectors are
-    spread too. Every block of queries meets every tree in a task of its own,
+    Rows are numbered and dealt to trees by a hash of their number, so many equal
+    vectors or ids are spread too. Every block of queries meets every tree in a task of its own,
     which holds ``tree_size`` and ``block`` vectors at most (about; there are at
     least ``least_trees`` trees, to keep a cluster busy).
     """
@@ -125,37 +131,38 @@ def top_matches(df: DataFrame, key: str, vector: str, queries: Column, k: int =
     odd = F.exists(real, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     rows = df.select(F.col(f"`{key}`").alias("id"), real.alias("real"), F.coalesce(queries, F.lit(False)).alias("asks"), odd.alias("odd"))
     rows = rows.where(F.col("id").isNotNull() & ~F.col("odd")).select("id", "asks", F.transform("real", lambda x: F.floor(x * scale)).alias("vector"))
-    rows = materialize(rows, "vectors")
+    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()), "vectors")
     total, asking, width = rows.agg(F.count("*"), F.count_if("asks"), F.max(F.size("vector"))).first()
     width = max(width or 0, 1)
     trees, blocks = max(least_trees, math.ceil(total / tree_size)), max(1, math.ceil(asking / block))
 
     def build(table: pa.Table) -> pa.Table:
-        found = build_pages(table["tree"][0].as_py(), table["id"].to_numpy(), matrix(table, width), page)
+        found = build_pages(table["tree"][0].as_py(), table["row"].to_numpy(), matrix(table, width), page, table["id"].to_numpy().astype(np.int64))
         return pa.Table.from_pylist(found, pa.schema([("tree", pa.int32()), ("longest", pa.float64()), ("routing", pa.binary()), ("radius", pa.float64()),
-                                                      ("ids", pa.binary()), ("vectors", pa.binary()), ("distances", pa.binary())]))
+                                                      ("rows", pa.binary()), ("ids", pa.binary()), ("vectors", pa.binary()), ("distances", pa.binary())]))
 
     def pack(table: pa.Table) -> pa.Table:
-        return pa.table({"block": table["block"][:1], "ids": [table["id"].to_numpy().tobytes()], "queries": [matrix(table, width).tobytes()]})
+        return pa.table({"block": table["block"][:1], "rows": [table["row"].to_numpy().tobytes()],
+                         "ids": [table["id"].to_numpy().astype(np.int64).tobytes()], "queries": [matrix(table, width).tobytes()]})
 
     def match(pages: pa.Table, asked: pa.Table) -> pa.Table:
-        found = ([], [], [])
+        found = ([], [], [], [], [])
         if len(pages):
             for one in asked.to_pylist():
-                ids = np.frombuffer(one["ids"], np.int64)
-                query, vec, score = search(pages.to_pylist(), ids, np.frombuffer(one["queries"], np.int64).reshape(-1, width), k)
-                found = (ids[query], vec, score)
-        return pa.table([pa.array(x, pa.int64()) for x in found], names=["query_id", "vec_id", "score"])
+                numbers, ids = (np.frombuffer(one[c], np.int64) for c in ("rows", "ids"))
+                query, *others = search(pages.to_pylist(), numbers, np.frombuffer(one["queries"], np.int64).reshape(-1, width), k)
+                found = (numbers[query], ids[query], *others)
+        return pa.table([pa.array(x, pa.int64()) for x in found], names=["query", "query_id", "row", "vec_id", "score"])
 
     def part(number: int, seed: int) -> Column:
-        return F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(number)).cast("int")
+        return F.pmod(F.xxhash64("row", F.lit(seed)), F.lit(number)).cast("int")
 
     stored = materialize(rows.withColumn("tree", part(trees, 1)).groupBy("tree").applyInArrow(build, PAGES), "metric-pages")
-    asked = materialize(rows.where("asks").withColumn("block", part(blocks, 2)).groupBy("block").applyInArrow(pack, "block int, ids binary, queries binary"), "query-blocks")
+    asked = materialize(rows.where("asks").withColumn("block", part(blocks, 2)).groupBy("block").applyInArrow(pack, "block int, rows binary, ids binary, queries binary"), "query-blocks")
     left = stored.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).groupBy("tree", "block")
     right = asked.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1)))).groupBy("tree", "block")
-    matches = left.cogroup(right).applyInArrow(match, "query_id long, vec_id long, score long")
+    matches = left.cogroup(right).applyInArrow(match, "query long, query_id long, row long, vec_id long, score long")
     # At most k rows of each query come from each tree.
-    best = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("low"), "vec_id"))), 1, k)
-    return (matches.groupBy("query_id").agg(best.alias("best")).select("query_id", F.posexplode("best").alias("at", "match"))
+    best = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("low"), "vec_id", "row"))), 1, k)
+    return (matches.groupBy("query", "query_id").agg(best.alias("best")).select("query_id", F.posexplode("best").alias("at", "match"))
             .select("query_id", (F.col("at") + 1).alias("rank"), "match.vec_id", (-F.col("match.low")).alias("score")))
