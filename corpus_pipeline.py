@@ -33,7 +33,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw documents so that sources, languages and topics come near their target shares."""
     topic = fresh_name("topic", docs.columns)
     powers = {topic if c == "topic" else c: p for c, p in jobs.MIX.items()}
-    mixed = mixing.mix_sources(docs.withColumn(topic, mixing.topic_of(F.col("text"))), "doc_id", "text", powers)
+    mixed = mixing.mix_sources(docs.withColumn(topic, mixing.topic_of(F.col("text"))), "doc_id", "text", powers, repeat=False)
     return mixed.where("mix_drawn").select(*(f"`{c}`" for c in docs.columns))
 
 

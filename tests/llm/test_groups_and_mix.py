@@ -114,6 +114,20 @@ def test_raked_weights_match_the_target_shares(spark, tiny):
     assert max(free) == pytest.approx(min(free)) and 0.4 < sum(r.mix_tokens for r in rows if r.mix_drawn) / total < 0.8
 
 
+def test_drawn_tokens_have_the_target_shares(spark):
+    # One source and one language outweigh the others by far.
+    docs = spark.range(40_000).select(F.col("id").alias("doc_id"), F.lit("some made up words").alias("text"),
+                                      F.when(F.col("id") % 50 == 0, "rare").when(F.col("id") % 5 == 1, "usual").otherwise("hot").alias("source"),
+                                      F.when(F.col("id") % 7 == 0, "es").otherwise("en").alias("lang"))
+    powers = {"source": 0.3, "lang": 0.5}
+    drawn = mixing.mix_sources(docs, "doc_id", "text", powers)
+    for column, power in powers.items():
+        rows = drawn.groupBy(column).agg(F.sum("mix_tokens").alias("now"), F.sum(F.col("mix_tokens") * F.col("mix_draws")).alias("drawn")).collect()
+        scale, total = sum(r.now ** power for r in rows), sum(r.drawn for r in rows)
+        assert all(abs(r.drawn / total - r.now ** power / scale) < 0.01 for r in rows), rows
+        assert total == pytest.approx(0.8 * sum(r.now for r in rows), rel=0.02)
+
+
 def test_mixing_takes_odd_tables(spark):
     schema = "doc_id long, text string, source string"
     rows = [(None, None, None), (1, "", None), (1, "a b", "x"), (1, "a b", "x")]

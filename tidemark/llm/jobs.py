@@ -64,11 +64,11 @@ MIX = {"source": 0.5, "lang": 0.7, "topic": 0.7}
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Weight and sampling probability of every document, and whether it is drawn for the mix."""
+    """Weight of every document, the probability that it is drawn for the mix, and whether and how often it is."""
     docs = read_table(spark, folder, "documents").withColumn("topic", mixing.topic_of(F.col("text")))
     mixed = mixing.mix_sources(docs, "doc_id", "text", MIX)
     return mixed.select("doc_id", "source", "lang", "topic", F.col("mix_tokens").alias("tokens"), F.col("mix_weight").alias("weight"),
-                        F.col("mix_probability").alias("probability"), F.col("mix_drawn").alias("drawn"))
+                        F.least(F.lit(1.0), "mix_probability").alias("probability"), F.col("mix_drawn").alias("drawn"), F.col("mix_draws").alias("draws"))
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

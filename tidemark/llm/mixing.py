@@ -2,9 +2,9 @@
 
 Documents fall into cells, one for each combination of source, language and
 topic. The tokens of the cells are scaled in turn until their sums along each
-of the three match its target shares. Documents are then drawn with
-probabilities in proportion to their cell's factor. Everything is DataFrame
-operations, so it runs inside the JVM.
+of the three match its target shares. Documents are then drawn in proportion to
+their cell's factor, some more than once, so what is drawn has the target shares
+too. Everything is DataFrame operations, so it runs inside the JVM.
 """
 
 from __future__ import annotations
@@ -77,24 +77,36 @@ def draw_probabilities(cells: DataFrame, share: float) -> DataFrame:
     return ranked.withColumn("probability", F.least(F.lit(1.0), F.coalesce(F.col("factor") * F.col("weight"), F.lit(1.0)))).drop("factor")
 
 
-def mix_sources(df: DataFrame, key: str, text: str, exponents: dict[str, float], share: float = 0.8, seed: int = 11) -> DataFrame:
-    """``df`` with ``mix_tokens``, ``mix_weight``, ``mix_probability`` and ``mix_drawn`` for every row.
+def mix_sources(df: DataFrame, key: str, text: str, exponents: dict[str, float], share: float = 0.8, seed: int = 11,
+                repeat: bool = True) -> DataFrame:
+    """``df`` with ``mix_tokens``, ``mix_weight``, ``mix_probability``, ``mix_draws`` and ``mix_drawn`` for every row.
 
     ``exponents`` names the columns to balance (see ``rake``); nulls in them are
     a value of their own. Tokens are words between white space; null texts have none.
-    A row is drawn if a hash of its key and ``seed`` lies below its probability, so a repeated
-    run draws the same rows, and rows of equal keys are drawn together. Input
-    columns with the names of the added ones are replaced.
+    The draws hold about ``share`` as many tokens as ``df``.
+
+    ``mix_probability`` is ``share`` times the weight. Above 1 it is the expected
+    number of draws: its whole part is certain, and the rest is the probability of
+    one more. ``mix_draws`` says how often the row is to be taken, ``mix_drawn``
+    whether it is at all. A hash of the key and ``seed`` decides, so a repeated run
+    draws the same rows, and rows of equal keys are drawn together. Input columns
+    with the names of the added ones are replaced.
+
+    Without ``repeat`` no row is drawn more than once. Cells of large weight are then
+    drawn whole and others make up the tokens, so the draws only come near the targets.
     """
-    rows = df.drop("mix_tokens", "mix_weight", "mix_probability", "mix_drawn")
+    rows = df.drop("mix_tokens", "mix_weight", "mix_probability", "mix_draws", "mix_drawn")
     rows = rows.withColumn("mix_tokens", F.coalesce(F.regexp_count(f"`{text}`", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long"))
     names = [fresh_name(f"cell{i}", rows.columns) for i in range(len(exponents))]
     cells = rows.groupBy(*(F.col(f"`{c}`").alias(n) for c, n in zip(exponents, names, strict=True))).agg(F.sum("mix_tokens").alias("tokens"))
-    cells = draw_probabilities(rake(materialize(cells, "cells"), dict(zip(names, exponents.values(), strict=True))), share)
+    cells = rake(materialize(cells, "cells"), dict(zip(names, exponents.values(), strict=True)))
+    cells = cells.withColumn("probability", F.col("weight") * share) if repeat else draw_probabilities(cells, share)
     # Read from files of known size: Spark broadcasts the cells if they are small and else joins by shuffling.
     cells = materialize(cells.select(*names, F.col("weight").alias("mix_weight"), F.col("probability").alias("mix_probability")), "cells")
     same = F.lit(True)
     for column, name in zip(exponents, names, strict=True):
         same = same & F.col(f"`{column}`").eqNullSafe(F.col(name))
     chance = F.pmod(F.xxhash64(f"`{key}`", F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
-    return rows.join(cells, same, "left").drop(*names).withColumn("mix_drawn", chance < F.col("mix_probability"))
+    certain = F.floor("mix_probability")
+    draws = certain + (chance < F.col("mix_probability") - certain).cast("long")
+    return rows.join(cells, same, "left").drop(*names).withColumn("mix_draws", draws).withColumn("mix_drawn", F.col("mix_draws") > 0)
