@@ -314,9 +314,10 @@ def apply_mutations(state: DataFrame | None, journal: DataFrame | None, muts: Da
     payload); ``journal`` the marks (``hwm_ns``, null counting as 0). Per key
     the newest mutation replaces the prior document when its version exceeds
     the prior mark; a winning delete leaves a tombstone. Result:
-    ``journal_key``, ``name``, ``hwm_ns``, ``deleted``, ``from_mutation`` and
+    ``journal_key``, ``name``, ``hwm_ns``, ``deleted``, ``from_mutation``, ``op`` and
     the payload. Documents are the rows with ``deleted`` false; tombstones
-    (a mark without a document) are the rest.
+    (a mark without a document) are the rest. ``op`` is the outcome of the key's
+    newest mutation, null for keys without one.
     """
     winners = newest_per_key(muts.where(F.col("version_ns") > 0), payload).select(
         "journal_key", F.col("name").alias("_w_name"), F.col("version_ns").alias("_w_version"),
@@ -337,9 +338,27 @@ def apply_mutations(state: DataFrame | None, journal: DataFrame | None, muts: Da
         F.when(applies, F.col("_w_version")).otherwise(F.col("_p_mark")).alias("hwm_ns"),
         F.when(applies, F.col("_w_deleted")).otherwise(F.col("_p_doc").isNull()).alias("deleted"),
         applies.alias("from_mutation"),
+        F.when(F.col("_w_version").isNotNull(), outcome(F.col("_w_deleted"), applies)).alias("op"),
         *[F.when(applies, F.col(f"_w_{p}")).otherwise(F.col(f"_p_{p}")).alias(p) for p in payload])
 
 
+def deletes_of_absent(held: DataFrame, snapshot: DataFrame, read_ns: int, payload: Sequence[str] = ("fields",)) -> DataFrame:
+    """A delete at ``read_ns`` for each document of ``held`` that a snapshot read at that time lacks.
+
+    After an outage the changes that deleted these documents may never arrive; the
+    snapshot's silence is the evidence. ``held`` has ``name`` (source name), ``journal_key``
+    and the payload; documents are matched by relative path. A write newer than
+    the read keeps its document, since its mark is higher.
+    """
+    path = N.relative_path("name")
+    absent = (held.select("name", "journal_key", path.alias("_path"))
+              .join(snapshot.select(path.alias("_path")), "_path", "left_anti"))
+    return absent.select(
+        "name", "journal_key", F.lit(read_ns).cast("bigint").alias("version_ns"), F.lit(True).alias("deleted"),
+        F.lit(BACKFILL).alias("origin"), F.lit(0).alias("origin_rank"), F.lit(read_ns).cast("bigint").alias("seq_ns"),
+        F.lit(None).cast("string").alias("event_id"), *[F.lit(None).cast(held.schema[p].dataType).alias(p) for p in payload])
+
+
 def outcome_counts(outcomes: DataFrame) -> DataFrame:
     """Outcomes per origin and op, each mutation counted once."""
     return outcomes.groupBy("origin", "op").agg(F.count(F.lit(1)).alias("n"))

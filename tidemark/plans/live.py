@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions import names as N
+from tidemark.functions import hashing as H
 from tidemark.functions.ordering import floor_div
 from tidemark.operators import replicate as R
 from tidemark.plans.replication import destination_by_source_name
@@ -21,6 +21,7 @@ from tidemark.session import work_location
 from tidemark.sources.tables import (
     partition_values, read_change_feed, read_stream_like, read_table, table_path,
 )
+from tidemark.streaming import checksums as CS
 from tidemark.streaming import monitoring as SM
 from tidemark.streaming.replication import ReplicationState, initial_state, replicate_stream
 
@@ -122,9 +123,44 @@ def hwm_filter_stream(spark: SparkSession, folder: str, run: MigrationRun = RUN,
     return run_hwm_stream(spark, folder, location, run).select("event_id", "name", "version_ns", "op")
 
 
-def live_ops_sliding(spark: SparkSession, folder: str, run: MigrationRun = RUN) -> DataFrame:
-    """Live operations per second by op over 5-minute windows sliding every minute (stream)."""
-    location = work_location(spark, "ops-sliding")
+def run_live_checksums(spark: SparkSession, folder: str, location: str, run: MigrationRun = RUN,
+                       max_files_per_trigger: int | None = None, feed_location: str | None = None) -> DataFrame:
+    """Stream the source snapshot and its change feed into shard checksums kept below ``location``.
+
+    A later run with the same ``location`` goes on after the last complete micro-batch.
+    Changes without an event time go to ``quarantine/``, on a stream of their own that
+    reads no document.
+    """
+    docs = read_stream_like(spark, table_path(folder, "source_docs"))
+    snapshot = CS.document_versions(
+        docs, F.col("version_ns"), H.fingerprint_digest(F.col("fields"), run.fields_schema(docs), run.hints), F.lit(False),
+        1, F.lit(0), F.lit(""), run.shards, run.journal_marker)
+    feed = read_change_feed(spark, feed_location or table_path(folder, "change_feed"), stream=True,
+                            max_files_per_trigger=max_files_per_trigger)
+    digest = H.fingerprint_digest(F.col("data.value.fields"), run.fields_schema(feed, "data.value.fields"), run.hints)
+    events = R.delivery_events(feed, run.source_database, {"digest": digest}).where(F.col("name").isNotNull())
+    changes = CS.document_versions(events, F.col("event_ns"), F.col("digest"), F.col("is_delete"), 0,
+                                   F.col("first_arrival_ns"), F.col("event_id"), run.shards, run.journal_marker)
+    untimed = (R.missing_event_time(feed, run.source_database).select("event_id", "arrival_ns", "attempt")
+               .writeStream.format("parquet").option("path", os.path.join(location, "quarantine"))
+               .option("checkpointLocation", os.path.join(location, "quarantine-checkpoint")).trigger(availableNow=True).start())
+    CS.keep_checksums(snapshot.unionByName(changes), location).awaitTermination()
+    untimed.awaitTermination()
+    return CS.current_checksums(spark, location)
+
+
+def live_shard_checksums(spark: SparkSession, folder: str, run: MigrationRun = RUN,
+                         location: str | None = None) -> DataFrame:
+    """The source's shard checksums after the whole change feed, without rescanning its documents."""
+    return run_live_checksums(spark, folder, location or work_location(spark, "live-checksums"), run)
+
+
+def live_ops_sliding(spark: SparkSession, folder: str, run: MigrationRun = RUN, location: str | None = None) -> DataFrame:
+    """Live operations per second by op over 5-minute windows sliding every minute (stream).
+
+    A later run with the same ``location`` goes on where the last one stopped.
+    """
+    location = location or work_location(spark, "ops-sliding")
     logs = read_stream_like(spark, table_path(folder, "function_logs"))
     result = os.path.join(location, "result")
     SM.sliding_ops_stream(logs, result, os.path.join(location, "checkpoint")).awaitTermination()

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import names as N
@@ -23,7 +23,7 @@ from tidemark.plans.cutover import cleanup_after_cutover, remove_folder_made_her
 from tidemark.plans.migration import migrate
 from tidemark.plans.settings import RUN, MigrationRun
 from tidemark.session import work_location
-from tidemark.sources.tables import read_change_feed, read_table, table_path
+from tidemark.sources.tables import read_change_feed, read_table, store, table_path
 
 
 def change_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -327,26 +327,43 @@ def rebuild_journal(spark: SparkSession, folder: str, run: MigrationRun = RUN) -
 
 def _write_state(state: DataFrame, location: str) -> DataFrame:
     """Persist documents and marks together (one row per key) and read them back."""
-    state.write.parquet(location)
-    return state.sparkSession.read.schema(state.schema).parquet(location)
+    return store(state, location)
 
 
-def run_backfill(spark: SparkSession, folder: str, location: str, run: MigrationRun = RUN) -> DataFrame:
+def _write_counted(state: DataFrame, location: str) -> DataFrame:
+    """Write ``state`` to ``state/`` and the number of mutations per outcome to ``outcomes/``.
+
+    The outcomes are counted while the state is written, so nothing is read or
+    joined a second time for them. Snapshot names are unique, so each row has the
+    outcome of one mutation.
+    """
+    seen = Observation("outcomes")
+    counted = state.observe(seen, *[F.count_if(F.col("op") == op).alias(op) for op in R.OUTCOMES])
+    written = _write_state(counted, os.path.join(location, "state"))
+    counts = [(R.BACKFILL, op, n) for op, n in seen.get.items() if n]
+    state.sparkSession.createDataFrame(counts, "origin string, op string, n long").coalesce(1).write.parquet(os.path.join(location, "outcomes"))
+    return written
+
+
+def run_backfill(spark: SparkSession, folder: str, location: str, run: MigrationRun = RUN,
+                 absent_deleted: bool = False) -> DataFrame:
     """Copy the snapshot into the destination and keep the result below ``location``.
 
     ``state/`` holds each document with its new mark (and the tombstones),
-    ``outcomes/`` the counts of WRITE and NOOP_WRITE, ``quarantine/`` the snapshot
-    documents whose names are malformed. Returns the state.
+    ``outcomes/`` the counts of each outcome, ``quarantine/`` the snapshot
+    documents whose names are malformed. With ``absent_deleted`` the destination's
+    documents that the snapshot lacks count as deleted when it was read; journal
+    bookkeeping documents stay. Returns the state.
     """
     malformed = R.malformed(read_table(spark, folder, "source_docs"))
     malformed.write.parquet(os.path.join(location, "quarantine"))
-    muts = R.snapshot_mutations(_snapshot(spark, folder, run), run.backfill_arrival_ns)
+    snapshot = _snapshot(spark, folder, run)
+    muts = R.snapshot_mutations(snapshot, run.backfill_arrival_ns)
     prior = destination_by_source_name(spark, folder, run)
-    state = _write_state(R.apply_mutations(prior, read_table(spark, folder, "hwm_journal"), muts),
-                         os.path.join(location, "state"))
-    outcomes = backfill_outcomes(spark, folder, run).withColumn("origin", F.lit(R.BACKFILL))
-    R.outcome_counts(outcomes).write.parquet(os.path.join(location, "outcomes"))
-    return state
+    if absent_deleted:
+        held = R.exclude_journal(prior, run.journal_marker)
+        muts = muts.unionByName(R.deletes_of_absent(held, snapshot, run.backfill_arrival_ns))
+    return _write_counted(R.apply_mutations(prior, read_table(spark, folder, "hwm_journal"), muts), location)
 
 
 def backfill_snapshot(spark: SparkSession, folder: str, run: MigrationRun = RUN) -> DataFrame:
@@ -361,6 +378,19 @@ def backfill_snapshot(spark: SparkSession, folder: str, run: MigrationRun = RUN)
                        run.content_hash(docs).alias("content_hash"), F.col("from_mutation").alias("from_snapshot"))
 
 
+def resync_after_outage(spark: SparkSession, folder: str, run: MigrationRun = RUN) -> DataFrame:
+    """The destination after a fresh snapshot repaired what an outage of the live path left behind.
+
+    Besides writing newer snapshot documents, documents that the snapshot lacks are
+    deleted, unless the live path wrote them after the snapshot was read. Marks of
+    deleted documents stay as tombstones, so a second run changes nothing.
+    """
+    state = run_backfill(spark, folder, work_location(spark, "resync"), run, absent_deleted=True)
+    docs = state.where(~F.col("deleted"))
+    return docs.select(N.full_name(run.destination_root, N.relative_path("name")).alias("name"),
+                       run.content_hash(docs).alias("content_hash"), F.col("from_mutation").alias("from_snapshot"))
+
+
 def backfill_commit_lag(spark: SparkSession, folder: str, run: MigrationRun = RUN) -> DataFrame:
     """Lag of each document the backfill wrote: commit minus source version, in ms.
 

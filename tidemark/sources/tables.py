@@ -88,6 +88,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def store(df: DataFrame, location: str) -> DataFrame:
+    """Write ``df`` to a new folder and read it back: what follows starts from the files."""
+    df.write.parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)
+
+
 def read_change_feed(spark: SparkSession, location: str, stream: bool = False,
                      schema: T.StructType | None = None,
                      max_files_per_trigger: int | None = None,
