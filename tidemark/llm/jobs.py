@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import classes, licenses, mixing, packing, quality, repeats, secrets, sharding, simhash, topk
+from tidemark.llm import classes, collocations, licenses, mixing, packing, quality, repeats, secrets, sharding, simhash, topk
 from tidemark.llm.tables import read_table
 
 
@@ -87,3 +87,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of each document without passages of 400 bytes that occur more than once."""
     found = repeats.drop_repeats(read_table(spark, folder, "documents"), "doc_id", "text")
     return found.select(F.col("key").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words attract each other most."""
+    return collocations.collocations(read_table(spark, folder, "documents"), "text", "lang")
