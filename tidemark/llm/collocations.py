@@ -217,21 +217,23 @@ def count_phrases(docs: DataFrame, size: int, bitmap: np.ndarray, ranked: tuple[
     return docs.mapInArrow(scan, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def read_phrases(docs: DataFrame, longest: int, bitmap: np.ndarray) -> DataFrame:
-    """Text and cuts of the phrases of 2 to ``longest`` words in the bitmap: at least one row for each.
+def read_phrases(docs: DataFrame, longest: int, bitmap: np.ndarray, wanted: np.ndarray) -> DataFrame:
+    """Text and cuts of the phrases of 2 to ``longest`` words of ``docs`` that the bitmap ``wanted`` has.
 
-    ``cuts`` has the hashes of both parts for each number of words in the first.
+    ``cuts`` has the hashes of both parts for each number of words in the first. ``bitmap`` has all
+    frequent phrases.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(bitmap)  # of fixed size
+    shared = docs.sparkSession.sparkContext.broadcast((bitmap, wanted))  # of fixed size
     cut = pa.struct([("first", pa.int64()), ("rest", pa.int64())])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, seen = Reader(shared.value), np.zeros(0, np.uint64)
+        reader, asked, seen = Reader(shared.value[0]), Reader(shared.value[1]), np.zeros(0, np.uint64)
         for group, languages, codes, (found, starts, ends, begins) in _texts(batches, reader):
-            lengths = list(reader.phrases(found, begins, min(longest + 1, max(len(found), 1))))[:longest]
+            lengths = list(reader.phrases(found, begins, max(1, min(longest, len(found)))))
             data, rows, new = words.LOWER[group.data].tobytes(), [], []
             for size, (keys, held) in enumerate(lengths[1:], 2):
                 at = np.flatnonzero(held)
+                at = at[asked.frequent(keys[at])]
                 own, first = np.unique(keys[at], return_index=True)
                 fresh = ~np.isin(own, seen, assume_unique=True)
                 new.append(own[fresh])
@@ -251,6 +253,23 @@ def read_phrases(docs: DataFrame, longest: int, bitmap: np.ndarray) -> DataFrame
     return docs.mapInArrow(scan, "key long, lang string, size int, phrase string, cuts array<struct<first: long, rest: long>>").dropDuplicates(["key"])
 
 
+def _with_texts(docs: DataFrame, longest: int, bitmap: np.ndarray, phrases: DataFrame, keep) -> DataFrame:
+    """``phrases`` with the columns of :func:`read_phrases`.
+
+    Every task would pass on nearly every frequent phrase, though one place of each is enough. So a
+    few texts are read first, then more, then all, each time only for phrases not met before.
+    """
+    known = None
+    for share in (64, 8, 1):
+        some = docs.where(F.pmod(F.xxhash64("text"), F.lit(share)) == 0)
+        found = keep(read_phrases(some, longest, bitmap, bitmap_of(phrases)).join(phrases, "key"), f"texts-{share}")
+        known = found if known is None else known.unionByName(found)
+        phrases = keep(phrases.join(found, "key", "left_anti"), f"left-{share}")
+        if phrases.isEmpty():
+            break
+    return known
+
+
 def bitmap_of(keys: DataFrame) -> np.ndarray:
     """One bit for each key's place, in :data:`BITMAP_BITS` bits whatever the number of keys."""
     place = F.col("key").bitwiseAND(F.lit(BITMAP_BITS - 1)) + 1
@@ -284,17 +303,16 @@ def collocations(df: DataFrame, text: str, language: str, longest: int = 5, leas
     with scratch(spark, "phrase-counts") as keep:
         single = keep(count_words(docs).where(F.col("lang").isNotNull() | (F.col("n") >= least)), "words")
         totals = single.where("lang is not null").select("lang", F.col("n").alias("n"))
-        counts = single.where("lang is null").select("key", "n")
+        counts = single.where("lang is null").select("key", "n", F.lit(1).alias("size"))
         ranked = phrases = most_frequent(counts)
         bitmap = bitmap_of(counts)
         for size in range(2, longest + 1):
             found = keep(count_phrases(docs, size, bitmap, (phrases, ranked)).where(F.col("n") >= least), f"phrases-{size}")
             if found.isEmpty():
                 break
-            phrases, counts = most_frequent(found), counts.unionByName(found)
+            phrases, counts = most_frequent(found), counts.unionByName(found.withColumn("size", F.lit(size)))
             bitmap = bitmap | bitmap_of(found)
-        a = counts.select("key", F.col("n").alias("a"))
-        known = keep(read_phrases(docs, longest, bitmap).join(a, "key"), "candidates")
+        known = _with_texts(docs, longest, bitmap, counts.where("size > 1").select("key", F.col("n").alias("a")), keep)
         # Counts never rise with length, so a phrase that only occurs inside a longer one does so inside one of the next length.
         inner = known.where("size > 2").select("a", F.explode(F.array(F.element_at("cuts", -1)["first"], F.element_at("cuts", 1)["rest"])).alias("key"))
         left = known.join(inner.groupBy("key").agg(F.max("a").alias("longer")), "key", "left").where("longer is null or longer < a")
