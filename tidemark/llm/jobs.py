@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import classes, collocations, licenses, mixing, packing, quality, repeats, secrets, sharding, simhash, topk
+from tidemark.llm import classes, collocations, jaccard, licenses, mixing, packing, quality, repeats, secrets, sharding, simhash, topk
 from tidemark.llm.tables import read_table
 
 
@@ -92,3 +92,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The 2000 phrases of each language whose words attract each other most."""
     return collocations.collocations(read_table(spark, folder, "documents"), "text", "lang")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of distinct 3-word shingles and the group of documents that share 90 % of theirs."""
+    found = jaccard.similar_documents(read_table(spark, folder, "documents"), "doc_id", "text", shingle=3, percent=90)
+    return found.select(F.col("key").alias("doc_id"), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"))
