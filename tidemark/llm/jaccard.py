@@ -4,11 +4,13 @@ Two sets can only reach the threshold if they share one of the few rarest shingl
 those are indexed. Relations between sets save most of the remaining work:
 
 * Equal sets are one set.
-* Every set of an index list is compared with the list's first set. Where they are similar, the
+* Lists are passed through in order of size, sets too large for a set's answer are skipped, and a
+  1024-bit signature bounds from below in how many shingles two sets differ. Sets without a
+  likely partner leave before any shingles are fetched.
+* Every other set is compared with the first set of a list. Where they are similar, the
   answers of the first hold for it too: it belongs to the same group.
-* What is left are pairs of different groups. Lists are passed through in order of size, blocks of sets
-  too small are skipped, and a 1024-bit signature bounds from below in how many
-  shingles two sets differ. Of two groups' pairs in a list only the most similar is compared first.
+* What is left are pairs of different groups. Of two groups' pairs in a list only the most similar
+  is compared first.
 
 So the pairs of a large group of near copies are never written down.
 """
@@ -52,20 +54,24 @@ def shingle_sets(column: pa.Array, size: int, hasher: words.Hasher) -> Iterator[
 
 
 def measure(docs: DataFrame, size: int) -> DataFrame:
-    """``set`` and ``n`` of each row of ``docs`` (``key``, ``blob``, ``text``), and rows with counts of shingles by slot.
+    """``set``, ``n`` and ``bits`` of each row of ``docs`` (``key``, ``blob``, ``text``), and rows with counts of shingles by slot.
 
-    ``set`` is a hash of the whole set, null for an empty one. A row with a ``slots`` number holds the counts of that range.
+    ``set`` is a hash of the whole set, null for an empty one, and ``bits`` its signature: the parity of
+    the shingles that fall on each bit. So each shingle that two sets do not share changes one bit
+    of their difference at most. A row with a ``slots`` number holds the counts of that range.
     """
     kind = docs.schema["key"].dataType.simpleString()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh64_intdigest
-        hasher, load, names = words.Hasher(), np.zeros(SLOTS, np.int64), ["key", "blob", "set", "n", "slots", "load"]
+        hasher, load, names = words.Hasher(), np.zeros(SLOTS, np.int64), ["key", "blob", "set", "n", "bits", "slots", "load"]
         schema = None
         for batch in batches:
             schema = batch.schema
-            ids, sizes, held = [], [], []
+            ids, sizes, bits, held = [], [], [], []
             for found in shingle_sets(batch.column(2), size, hasher):
+                places = (found >> np.uint64(40)).astype(np.int64) % SIGNATURE
+                bits.append(np.packbits(np.bincount(places, minlength=SIGNATURE) & 1).tobytes())
                 ids.append(xxh64_intdigest(found.tobytes(), 7) if len(found) else 0)
                 sizes.append(len(found))
                 held.append(found)
@@ -75,14 +81,14 @@ def measure(docs: DataFrame, size: int) -> DataFrame:
             if held:
                 load += np.bincount((np.concatenate(held) % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
             sizes = np.array(sizes, np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(np.array(ids, np.uint64).view(np.int64), mask=sizes == 0), pa.array(sizes),
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(np.array(ids, np.uint64).view(np.int64), mask=sizes == 0), pa.array(sizes), pa.array(bits, pa.binary()),
                                               pa.nulls(len(batch), pa.int32()), pa.nulls(len(batch), pa.binary())], names=names)
         if schema is not None and load.any():
             rows = load.astype("<u4").reshape(-1, SLOTS_PER_ROW)
-            none = [pa.nulls(len(rows), t) for t in (schema.field(0).type, schema.field(1).type, pa.int64(), pa.int64())]
+            none = [pa.nulls(len(rows), t) for t in (schema.field(0).type, schema.field(1).type, pa.int64(), pa.int64(), pa.binary())]
             yield pa.RecordBatch.from_arrays([*none, pa.array(np.arange(len(rows), dtype=np.int32)), pa.array([r.tobytes() for r in rows], pa.binary())], names=names)
 
-    return docs.select("key", "blob", "text").mapInArrow(scan, f"key {kind}, blob binary, set long, n long, slots int, load binary")
+    return docs.select("key", "blob", "text").mapInArrow(scan, f"key {kind}, blob binary, set long, n long, bits binary, slots int, load binary")
 
 
 def total_load(measured: DataFrame) -> np.ndarray:
@@ -125,50 +131,57 @@ def rare_shingles(docs: DataFrame, size: int, percent: int, load: np.ndarray) ->
 
 
 def contents(docs: DataFrame, size: int) -> DataFrame:
-    """The shingles and the signature of each ``set`` of ``docs`` (``set``, ``text``).
-
-    A signature bit is the parity of the shingles that fall on it, so each shingle that two sets do
-    not share changes one bit of their difference at most.
-    """
+    """The ``shingles`` of each ``set`` of ``docs`` (``set``, ``text``)."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = words.Hasher()
         for batch in batches:
             for low in range(0, len(batch), 500):
                 part = batch.slice(low, 500)
                 sets = list(shingle_sets(part.column(1), size, hasher))
-                bits = [np.packbits(np.bincount((s >> np.uint64(40)).astype(np.int64) % SIGNATURE, minlength=SIGNATURE) & 1).tobytes() for s in sets]
                 ends = np.append(0, np.cumsum([len(s) for s in sets])).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64))),
-                                                  pa.array(bits, pa.binary())], names=["set", "shingles", "bits"])
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))], names=["set", "shingles"])
 
-    return docs.select("set", "text").mapInArrow(scan, "set long, shingles array<long>, bits binary")
+    return docs.select("set", "text").mapInArrow(scan, "set long, shingles array<long>")
 
 
-def likely_pairs(sets: np.ndarray, groups: np.ndarray, sizes: np.ndarray, bits: np.ndarray, percent: int, best: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of different groups whose signatures allow the threshold; with ``best`` the closest of each two groups."""
+def likely_pairs(sets: np.ndarray, groups: np.ndarray, sizes: np.ndarray, bits: np.ndarray, percent: int, mode: str) -> tuple[np.ndarray, ...]:
+    """Pairs of different groups whose signatures allow the threshold, and in how many bits they differ.
+
+    ``all`` gives all of them, ``closest`` the closest pair of each two groups, ``first`` those with the set of the
+    smallest number, and ``alone`` each set that is in some pair, paired with itself.
+    """
     order = np.argsort(sizes, kind="stable")
     sets, groups, sizes, bits = sets[order], groups[order], sizes[order], bits[order]
-    found = []
-    for low in range(0, len(sets), 64):
-        rows = np.arange(low, min(low + 64, len(sets)))
+    found, partner = [], np.zeros(len(sets), bool)
+    starts = [int(np.argmin(sets))] if mode == "first" else range(0, len(sets), 64)
+    for low in starts:
+        rows = np.arange(low, min(low + (1 if mode == "first" else 64), len(sets)))
+        left = 0 if mode == "first" else low
         high = int(np.searchsorted(sizes, sizes[rows[-1]] * 100 // percent, "right"))  # larger sets cannot reach the threshold
-        both = sizes[rows, None] + sizes[None, low:high]
+        both = sizes[rows, None] + sizes[None, left:high]
         most = both - 2 * ((percent * both + 99 + percent) // (100 + percent))
-        differ = np.bitwise_count(bits[rows, None] ^ bits[None, low:high]).sum(2, dtype=np.int64)
-        fits = (differ <= most) & (groups[rows, None] != groups[None, low:high]) & (rows[:, None] < np.arange(low, high))
+        differ = np.bitwise_count(bits[rows, None] ^ bits[None, left:high]).sum(2, dtype=np.int64)
+        fits = (differ <= most) & (groups[rows, None] != groups[None, left:high])
+        if mode != "first":
+            fits &= rows[:, None] < np.arange(left, high)
         x, y = np.nonzero(fits)
-        found.append((rows[x], y + low, differ[x, y]))
+        if mode == "alone":
+            partner[rows[x]] = partner[y + left] = True
+        else:
+            found.append((rows[x], y + left, differ[x, y]))
+    if mode == "alone":
+        return sets[partner], sets[partner], np.zeros(partner.sum(), np.int64)
     x, y, differ = (np.concatenate(c) for c in zip(*found, strict=True))
-    if best and len(x):
+    if mode == "closest" and len(x):
         one, two = np.minimum(groups[x], groups[y]), np.maximum(groups[x], groups[y])
         order = np.lexsort((differ, two, one))
-        first = np.append(True, (one[order][1:] != one[order][:-1]) | (two[order][1:] != two[order][:-1]))
-        x, y = x[order[first]], y[order[first]]
-    return np.minimum(sets[x], sets[y]), np.maximum(sets[x], sets[y])
+        order = order[np.append(True, (one[order][1:] != one[order][:-1]) | (two[order][1:] != two[order][:-1]))]
+        x, y, differ = x[order], y[order], differ[order]
+    return np.minimum(sets[x], sets[y]), np.maximum(sets[x], sets[y]), differ
 
 
-def pairs_between_groups(lists: DataFrame, percent: int, best: bool) -> DataFrame:
-    """Pairs ``a`` < ``b`` of sets from each index list (``token``) whose ``root`` differs; see :func:`likely_pairs`.
+def pairs_between_groups(lists: DataFrame, percent: int, mode: str) -> DataFrame:
+    """Pairs ``a``, ``b`` of sets from each index list (``token``) whose ``root`` differs; see :func:`likely_pairs`.
 
     A list of more than :data:`LIST_BLOCK` sets is cut into blocks, and any two blocks meet in a task of their own.
     """
@@ -185,10 +198,10 @@ def pairs_between_groups(lists: DataFrame, percent: int, best: bool) -> DataFram
             bits = np.frombuffer(b"".join(table.column(4).slice(0, upto).to_pylist()), np.uint64).reshape(-1, SIGNATURE // 64)
             cuts = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1], [True]])) if upto else np.zeros(1, np.int64)
             several = np.minimum.reduceat(groups, cuts[:-1]) != np.maximum.reduceat(groups, cuts[:-1]) if upto else []
-            found = [likely_pairs(sets[a:b], groups[a:b], sizes[a:b], bits[a:b], percent, best)
+            found = [likely_pairs(sets[a:b], groups[a:b], sizes[a:b], bits[a:b], percent, mode)
                      for a, b, more in zip(cuts[:-1].tolist(), cuts[1:].tolist(), several, strict=True) if more]
-            a, b = (np.concatenate(c) for c in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 2
-            return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+            columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [np.zeros(0, np.int64)] * 3
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["a", "b", "differ"])
 
         for batch in batches:
             held = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch]).combine_chunks()
@@ -201,7 +214,7 @@ def pairs_between_groups(lists: DataFrame, percent: int, best: bool) -> DataFram
             yield pairs(held, len(held))
 
     return (meets.select(place.alias("place"), "set", "root", "n", "bits").repartition("place").sortWithinPartitions("place")
-            .mapInArrow(scan, "a long, b long").distinct())
+            .mapInArrow(scan, "a long, b long, differ long").distinct())
 
 
 def similar_documents(df: DataFrame, key: str, text: str, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -223,10 +236,12 @@ def similar_documents(df: DataFrame, key: str, text: str, shingle: int = 5, perc
         rows = measured.where("slots is null")
         entries = keep(rare_shingles(docs, shingle, percent, total_load(measured)), "entries")
         heads = entries.groupBy("token").agg(F.min("set").alias("head"), F.max("set").alias("other"), F.count(F.lit(1)).alias("entries")).where("head < other")
-        lists = keep(entries.join(heads.drop("other"), "token").distinct(), "lists")
-        blobs = rows.join(lists.select("set").distinct(), "set").groupBy("set").agg(F.min("blob").alias("blob"))
-        texts = docs.select("blob", "text").join(blobs, "blob").dropDuplicates(["blob"])
-        held = keep(contents(texts, shingle), "contents")
+        lists = entries.join(heads.select("token", "entries"), "token").distinct()
+        lists = keep(lists.join(rows.select("set", "bits").dropDuplicates(["set"]), "set").withColumn("root", F.col("set")), "lists")
+        alike = keep(pairs_between_groups(lists, percent, "alone").select(F.col("a").alias("set")).distinct(), "alike")
+        lists = keep(lists.join(alike, "set", "left_semi"), "alike-lists")
+        blobs = rows.join(alike, "set").groupBy("set").agg(F.min("blob").alias("blob"))
+        held = keep(contents(docs.select("blob", "text").join(blobs, "blob").dropDuplicates(["blob"]), shingle), "contents")
 
         def linked(pairs: DataFrame) -> DataFrame:
             """The pairs that reach the threshold."""
@@ -235,12 +250,13 @@ def similar_documents(df: DataFrame, key: str, text: str, shingle: int = 5, perc
             shared = F.size(F.array_intersect("x", "y"))
             return both.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
-        links = keep(linked(lists.where("set <> head").select(F.col("head").alias("a"), F.col("set").alias("b")).distinct()), "links")
+        # A set answers with the closest of the first sets of its lists.
+        first = pairs_between_groups(lists, percent, "first").groupBy("b").agg(F.min_by("a", F.struct("differ", "a")).alias("a"))
+        links = keep(linked(first), "links")
         groups = connected(links)
-        signed = keep(lists.join(held.select("set", "bits"), "set"), "signed")
-        for best in (True, False):
-            placed = signed.join(groups.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
-            more = keep(linked(pairs_between_groups(placed, percent, best)), f"more-{best}")
+        for mode in ("closest", "all"):
+            placed = lists.drop("root").join(groups.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
+            more = keep(linked(pairs_between_groups(placed, percent, mode).select("a", "b").distinct()), f"more-{mode}")
             if not more.isEmpty():
                 links = links.unionByName(more)
                 groups = connected(links)
