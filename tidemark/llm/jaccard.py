@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import text as words
+from tidemark.llm.collocations import bitmap_of
 from tidemark.llm.components import connected
 from tidemark.llm.tables import materialize, scratch
 from tidemark.session import ship_with_tasks
@@ -34,6 +35,7 @@ ship_with_tasks(__name__)
 SLOTS = 1 << 20  # counters that estimate how common a shingle is
 SLOTS_PER_ROW = 1 << 12
 SIGNATURE = 1024
+LONG, WIDE = 300, 8192  # sets of more shingles fill up a signature, so their likely pairs are checked with a wider one
 LIST_BLOCK = 4096  # sets of one index list that meet in one task
 
 
@@ -108,40 +110,57 @@ def total_load(measured: DataFrame) -> np.ndarray:
 
 
 def rare_shingles(docs: DataFrame, size: int, percent: int, load: np.ndarray) -> DataFrame:
-    """The index entries of each text: ``token`` for each of its rarest shingles, with its ``set`` and ``n``."""
+    """The index entries of each text: a ``token`` for each of its rarest shingles, with its ``set``."""
     shared = docs.sparkSession.sparkContext.broadcast(load)  # of fixed size
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh64_intdigest
         hasher, load = words.Hasher(), shared.value
         for batch in batches:
-            tokens, ids, sizes = [np.zeros(0, np.uint64)], [], []
+            tokens, ids = [np.zeros(0, np.uint64)], []
             for found in shingle_sets(batch.column(0), size, hasher):
                 if len(found):
                     most = len(found) - (percent * len(found) + 99) // 100 + 1
                     order = np.lexsort((found, load[found % np.uint64(SLOTS)]))
                     tokens.append(found[order[:most]])
                     ids.append(xxh64_intdigest(found.tobytes(), 7))
-                    sizes.append(len(found))
             counts = [len(t) for t in tokens[1:]]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(tokens).view(np.int64)), pa.array(np.repeat(np.array(ids, np.uint64), counts).view(np.int64)),
-                                              pa.array(np.repeat(np.array(sizes, np.int64), counts))], names=["token", "set", "n"])
+            columns = np.concatenate(tokens), np.repeat(np.array(ids, np.uint64), counts)
+            yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], names=["token", "set"])
 
-    return docs.select("text").mapInArrow(scan, "token long, set long, n long")
+    return docs.select("text").mapInArrow(scan, "token long, set long")
 
 
-def contents(docs: DataFrame, size: int) -> DataFrame:
-    """The ``shingles`` of each ``set`` of ``docs`` (``set``, ``text``)."""
+def contents(docs: DataFrame, size: int, wanted: DataFrame, wide: bool = False) -> DataFrame:
+    """The ``shingles`` of each ``set`` of ``wanted`` (``set``, ``blob``), read from ``docs`` (``blob``, ``text``).
+
+    With ``wide`` a signature of :data:`WIDE` bits takes their place.
+
+    A bitmap of fixed size, with a bit for each wanted text, leaves out nearly all others where they are read.
+    """
+    key = F.xxhash64("blob").alias("key")
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap_of(wanted.select(key)))  # of fixed size
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = words.Hasher()
+        hasher, bits, seen = words.Hasher(), shared.value, set()
         for batch in batches:
-            for low in range(0, len(batch), 500):
-                part = batch.slice(low, 500)
-                sets = list(shingle_sets(part.column(1), size, hasher))
+            place = batch.column(0).to_numpy().view(np.uint64) % np.uint64(8 * len(bits))
+            batch = batch.filter(pa.array((bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & np.uint8(1) > 0))
+            blobs = batch.column(1).to_pylist()
+            fresh = [i for i, blob in enumerate(blobs) if blob not in seen and not seen.add(blob)]
+            for low in range(0, len(fresh), 500):
+                part = batch.take(pa.array(fresh[low:low + 500]))
+                sets = list(shingle_sets(part.column(2), size, hasher))
+                if wide:
+                    places = ((s >> np.uint64(40)).astype(np.int64) % WIDE for s in sets)
+                    sets = [np.packbits(np.bincount(x, minlength=WIDE) & 1).view(np.uint64) for x in places]
                 ends = np.append(0, np.cumsum([len(s) for s in sets])).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))], names=["set", "shingles"])
+                yield pa.RecordBatch.from_arrays([part.column(1), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))], names=["blob", "shingles"])
+            if len(seen) > 1_000_000:  # a text passed on twice does no harm
+                seen.clear()
 
-    return docs.select("set", "text").mapInArrow(scan, "set long, shingles array<long>")
+    found = docs.select(key, "blob", "text").mapInArrow(scan, "blob binary, shingles array<long>")
+    return found.join(wanted.select("blob", "set"), "blob").dropDuplicates(["blob"]).select("set", "shingles")
 
 
 def likely_pairs(sets: np.ndarray, groups: np.ndarray, sizes: np.ndarray, bits: np.ndarray, percent: int, mode: str) -> tuple[np.ndarray, ...]:
@@ -235,28 +254,47 @@ def similar_documents(df: DataFrame, key: str, text: str, shingle: int = 5, perc
         measured = keep(measure(docs, shingle), "sets")
         rows = measured.where("slots is null")
         entries = keep(rare_shingles(docs, shingle, percent, total_load(measured)), "entries")
-        heads = entries.groupBy("token").agg(F.min("set").alias("head"), F.max("set").alias("other"), F.count(F.lit(1)).alias("entries")).where("head < other")
-        lists = entries.join(heads.select("token", "entries"), "token").distinct()
-        lists = keep(lists.join(rows.select("set", "bits").dropDuplicates(["set"]), "set").withColumn("root", F.col("set")), "lists")
+        # Grouped by shingle once, for the three steps that follow.
+        entries = entries.repartition("token").distinct()
+        members = F.bit_xor(F.xxhash64("set")).alias("members")
+        shared = entries.groupBy("token").agg(F.min("set").alias("least"), F.max("set").alias("most"), F.count(F.lit(1)).alias("entries"), members)
+        # Long near copies share many rare shingles, so many lists have the same members: one of them is enough.
+        shared = shared.where("least < most").groupBy("least", "most", "entries", "members").agg(F.min("token").alias("token"))
+        signs = rows.select("set", "n", "bits").dropDuplicates(["set"])
+        lists = keep(entries.join(shared.select("token", "entries"), "token").join(signs, "set").withColumn("root", F.col("set")), "lists")
         alike = keep(pairs_between_groups(lists, percent, "alone").select(F.col("a").alias("set")).distinct(), "alike")
         lists = keep(lists.join(alike, "set", "left_semi"), "alike-lists")
-        blobs = rows.join(alike, "set").groupBy("set").agg(F.min("blob").alias("blob"))
-        held = keep(contents(docs.select("blob", "text").join(blobs, "blob").dropDuplicates(["blob"]), shingle), "contents")
+        texts = keep(rows.join(alike, "set").groupBy("set", "n").agg(F.min("blob").alias("blob")), "texts")
+        wide = contents(docs, shingle, texts.where(F.col("n") > LONG), wide=True).join(texts.select("set", "n"), "set")
+        wide = keep(wide, "wide-signatures")
+
+        def with_both(pairs: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+            """``pairs`` with what ``table`` says of ``a`` as ``x`` and of ``b`` as ``y``."""
+            for side, name in (("a", "x"), ("b", "y")):
+                pairs = pairs.join(table.select(F.col("set").alias(side), F.struct(*[c for c in table.columns if c != "set"]).alias(name)), side, how)
+            return pairs
 
-        def linked(pairs: DataFrame) -> DataFrame:
+        def linked(pairs: DataFrame, name: str) -> DataFrame:
             """The pairs that reach the threshold."""
-            both = (pairs.join(held.select(F.col("set").alias("a"), F.col("shingles").alias("x")), "a")
-                    .join(held.select(F.col("set").alias("b"), F.col("shingles").alias("y")), "b"))
-            shared = F.size(F.array_intersect("x", "y"))
-            return both.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
+            total = F.col("x.n") + F.col("y.n")
+            most = total - 2 * F.ceil(percent * total / (100 + percent))
+            differ = F.aggregate(F.zip_with("x.shingles", "y.shingles", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda all_, n: all_ + n)
+            likely = keep(with_both(pairs, wide, "left").where(F.coalesce(differ <= most, F.lit(True))).select("a", "b"), f"{name}-likely")
+            asked = likely.select(F.col("a").alias("set")).unionByName(likely.select(F.col("b").alias("set"))).distinct()
+            held = keep(contents(docs, shingle, texts.join(asked, "set", "left_semi").select("set", "blob")), f"{name}-shingles")
+            shared = F.size(F.array_intersect("x.shingles", "y.shingles"))
+            reached = 100 * shared >= percent * (F.size("x.shingles") + F.size("y.shingles") - shared)
+            return keep(with_both(likely, held).where(reached).select("a", "b"), name)
 
         # A set answers with the closest of the first sets of its lists.
         first = pairs_between_groups(lists, percent, "first").groupBy("b").agg(F.min_by("a", F.struct("differ", "a")).alias("a"))
-        links = keep(linked(first), "links")
+        compared = first = keep(first.select("a", "b"), "first-pairs")
+        links = linked(first, "first")
         groups = connected(links)
         for mode in ("closest", "all"):
             placed = lists.drop("root").join(groups.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
-            more = keep(linked(pairs_between_groups(placed, percent, mode).select("a", "b").distinct()), f"more-{mode}")
+            pairs = keep(pairs_between_groups(placed, percent, mode).select("a", "b").distinct().join(compared, ["a", "b"], "left_anti"), f"{mode}-pairs")
+            more, compared = linked(pairs, mode), compared.unionByName(pairs)
             if not more.isEmpty():
                 links = links.unionByName(more)
                 groups = connected(links)
