@@ -14,9 +14,9 @@ import argparse
 import inspect
 import sys
 
-from tidemark.plans import audit, feed, live, load, monitoring, replication, verification
+from tidemark.plans import audit, export, feed, live, load, monitoring, replication, verification
 
-JOB_MODULES = (replication, live, verification, monitoring, feed, load, audit)
+JOB_MODULES = (replication, live, verification, monitoring, feed, load, audit, export)
 
 
 def jobs() -> dict:

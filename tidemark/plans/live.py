@@ -18,6 +18,7 @@ from tidemark.operators import replicate as R
 from tidemark.plans.replication import destination_by_source_name
 from tidemark.plans.settings import RUN, MigrationRun
 from tidemark.session import work_location
+from tidemark.sources.json_feed import BROKEN, parse_records, read_records
 from tidemark.sources.tables import (
     partition_values, read_change_feed, read_stream_like, read_table, table_path,
 )
@@ -30,17 +31,19 @@ HOUR_NS = 3_600_000_000_000
 
 def run_live_replication(spark: SparkSession, folder: str, location: str,
                          run: MigrationRun = RUN, max_files_per_trigger: int | None = None,
-                         feed_location: str | None = None, compact_every: int = 100
-                         ) -> ReplicationState:
+                         feed_location: str | None = None, compact_every: int = 100,
+                         stream: DataFrame | None = None) -> ReplicationState:
     """Bootstrap the destination state and apply the change-feed stream to it.
 
-    Re-running with the same ``location`` resumes from its checkpoint.
+    ``stream`` takes the place of the folder's own feed. Re-running with the same
+    ``location`` resumes from its checkpoint.
     """
     state = ReplicationState(spark, os.path.join(location, "state"), ["fields"], run.segment_ns)
     prior = destination_by_source_name(spark, folder, run).select("journal_key", "name", "fields")
     state.bootstrap(initial_state(prior, read_table(spark, folder, "hwm_journal"), ["fields"]))
-    stream = read_change_feed(spark, feed_location or table_path(folder, "change_feed"),
-                              stream=True, max_files_per_trigger=max_files_per_trigger)
+    if stream is None:
+        stream = read_change_feed(spark, feed_location or table_path(folder, "change_feed"),
+                                  stream=True, max_files_per_trigger=max_files_per_trigger)
     query = replicate_stream(stream, state, os.path.join(location, "checkpoint"),
                              run.source_database, run.cutoff_ns, compact_every=compact_every)
     query.awaitTermination()
@@ -59,6 +62,24 @@ def live_replication(spark: SparkSession, folder: str, run: MigrationRun = RUN)
     return docs.select("name", run.content_hash(docs).alias("content_hash"))
 
 
+def replicate_json_feed(spark: SparkSession, folder: str, records: str, location: str, run: MigrationRun = RUN,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """The destination after a feed of JSON records has streamed through replication.
+
+    ``records`` is a folder of text files. Broken records are no changes; their full text goes to
+    ``broken-records/`` below ``location``. A later run with the same ``location`` goes on
+    where the last one stopped.
+    """
+    parsed = parse_records(read_records(spark, records, max_files_per_trigger))
+    aside = (parsed.where(F.col(BROKEN).isNotNull()).select(BROKEN).writeStream.format("parquet")
+             .option("path", os.path.join(location, "broken-records"))
+             .option("checkpointLocation", os.path.join(location, "broken-checkpoint")).trigger(availableNow=True).start())
+    state = run_live_replication(spark, folder, location, run, stream=parsed.where(F.col(BROKEN).isNull()).drop(BROKEN))
+    aside.awaitTermination()
+    docs = R.rekey(state.documents(), run.destination_root)
+    return docs.select("name", run.content_hash(docs).alias("content_hash"))
+
+
 def run_hourly_replication(spark: SparkSession, folder: str, location: str, run: MigrationRun = RUN,
                            compact_every: int = 24) -> ReplicationState:
     """Apply the feed in hourly arrival batches to a persisted destination.
