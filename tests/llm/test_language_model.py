@@ -46,6 +46,20 @@ def test_odd_rows_and_small_heads(spark, head):
     assert classes.score_texts(df.limit(0), "id", "text", F.lit(True), head=head).count() == 0
 
 
+def test_probabilities_of_the_next_word_add_up_to_one(spark):
+    # Texts of one word each, so an end is sure to follow a word with a class. A word without one does not
+    # change what comes next: an end is then as likely as at the start.
+    learned = [(f"w{i}",) for i in range(60) for _ in range(30)]
+    every = [(w, False) for w in sorted({w for w, in learned})] + [("unknown", False), ("", False)]
+    df = spark.createDataFrame([(w, True) for w, in learned] + every, "text string, learn boolean").withColumn("id", F.monotonically_increasing_id())
+    for clustered, head in ((0, 20), (0, 60), (0, 1), (30, 60)):
+        rows = classes.score_texts(df, "id", "text", F.col("learn"), clustered=clustered, head=head, classes=4).where("not learned").collect()
+        end = max(10 ** r.score for r in rows if r.n_tokens == 1)
+        total = sum(10 ** r.score for r in rows if r.n_tokens == 2)
+        assert len(rows) == 62
+        assert 0.99 < end + (total if head == 60 else total / end) <= 1 + 1e-9
+
+
 def test_exchange_separates_two_kinds_of_words():
     rng = np.random.default_rng(4)
     pairs = np.zeros((21, 21))

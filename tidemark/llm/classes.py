@@ -272,9 +272,11 @@ def score_texts(df: DataFrame, key: str, text: str, learn: Column, clustered: in
     step = np.log10((steps + 5 * overall) / (steps.sum(1, keepdims=True) + 5))
     seen = np.concatenate([lexicon.counts, [ends]]) + 0.5
     within = np.bincount(class_of[:-1], weights=seen, minlength=rare + 1)
+    # Words beyond the head share the last class with head words that have no other, and one unknown word.
+    others = max(tokens - int(lexicon.counts.sum()) - ends, 0), max(distinct - size - (ends > 0), 0)
+    within[rare] += others[0] + 0.5 * (others[1] + 1)
     emit = np.append(np.log10(seen / within[class_of[:-1]]), 0.0)
     single = np.append(np.log10(seen), 0.0)
-    others = max(tokens - int(lexicon.counts.sum()) - ends, 0), max(distinct - size - (ends > 0), 0)
     model = spark.sparkContext.broadcast((class_of, step, emit, single))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -297,4 +299,4 @@ def score_texts(df: DataFrame, key: str, text: str, learn: Column, clustered: in
     return (scored.join(rest, "row", "left").select(
         "key", "learned", "n_tokens", (F.col("n_tokens") - n_others + n_seen - (0 if ends else 1)).alias("n_known"), F.lit(int(tokens)).cast("long").alias("train_tokens"),
         (F.col("singles") + other_logs - F.col("n_tokens") * float(np.log10(tokens + 0.5 * (distinct + 1)))).alias("base_score"),
-        (F.col("logs") + other_logs - n_others * float(np.log10(others[0] + 0.5 * (others[1] + 1)))).alias("score")))
+        (F.col("logs") + other_logs - n_others * float(np.log10(within[rare]))).alias("score")))
