@@ -116,3 +116,73 @@ def _tagged_digests(bodies: pd.Series) -> pd.DataFrame:
 def tagged_digests(body: Column) -> Column:
     """Struct of ``digest`` (verifier layout, 64 hex) and ``fields_digest`` (strict)."""
     return _tagged_digests(body)
+
+
+def relink_value(value: dict, old: str, new: str) -> int:
+    """Replace the prefix ``old`` of all references in a value object by ``new``, in place; returns how many had it."""
+    changed = 0
+    for kind, x in value.items():
+        if kind == "reference" and x.startswith(old):
+            value[kind] = new + x[len(old):]
+            changed += 1
+        elif kind in ("array", "map"):
+            changed += sum(relink_value(v, old, new) for v in (x if kind == "array" else x.values()))
+    return changed
+
+
+def relinked(body: Column, old: str, new: str) -> Column:
+    """Struct of the ``body`` with references moved from the prefix ``old`` to ``new``, and their number ``relinked``.
+
+    A body without such references stays as it is, byte for byte.
+    """
+    @F.pandas_udf("body string, relinked bigint")
+    def relink(bodies: pd.Series) -> pd.DataFrame:
+        out = []
+        for text in bodies:
+            members = parse_body(text) if text is not None else {}
+            changed = sum(relink_value(v, old, new) for v in members.values())
+            out.append((json.dumps(members) if changed else text, changed))
+        return pd.DataFrame(out, columns=["body", "relinked"])
+
+    return relink(body)
+
+
+def _value_types(value: dict, path: str, found: set) -> None:
+    kind, x = next(iter(value.items()), ("unset", None))
+    found.add((path, kind))
+    if kind == "array":
+        for v in x:
+            _value_types(v, path + "[]", found)
+    elif kind == "map":
+        _member_types(x, path, found)
+
+
+def _member_types(members: dict, path: str, found: set) -> None:
+    for key, value in members.items():
+        escaped = key.replace("~", "~0").replace("/", "~1").replace("[", "~2")
+        _value_types(value, f"{path}/{escaped}", found)
+
+
+FIELD_TYPES_TYPE = T.ArrayType(T.StructType([
+    T.StructField("field", T.StringType()),
+    T.StructField("type", T.StringType()),
+]))
+
+
+@F.pandas_udf(FIELD_TYPES_TYPE)
+def _field_types(bodies: pd.Series) -> pd.Series:
+    out = []
+    for text in bodies:
+        found: set = set()
+        _member_types(parse_body(text) if text is not None else {}, "", found)
+        out.append([{"field": f, "type": t} for f, t in found])
+    return pd.Series(out, dtype=object)
+
+
+def field_types(body: Column) -> Column:
+    """The distinct (``field``, ``type``) pairs of a body's values at any depth.
+
+    A field is a path of ``/key`` for members and ``[]`` for array elements;
+    ``~``, ``/`` and ``[`` in keys are written ``~0``, ``~1`` and ``~2``.
+    """
+    return _field_types(body)
