@@ -12,9 +12,9 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tidemark.llm import mixing, simhash
+from tidemark.llm import jobs, mixing, simhash
 from tidemark.llm.components import connected
-from tidemark.llm.tables import materialize
+from tidemark.llm.tables import hashed_sample, materialize
 
 
 def fingerprint_model(text, shingle=3):
@@ -128,6 +128,35 @@ def test_drawn_tokens_have_the_target_shares(spark):
         assert total == pytest.approx(0.8 * sum(r.now for r in rows), rel=0.02)
 
 
+def test_given_shares_are_met_or_the_gap_is_told(spark, recwarn):
+    rows = [(i, "one two three", "web" if i % 4 else None, "es" if i % 3 == 0 else "en") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    wanted = {"source": {"web": 0.3, None: 0.7}, "lang": {"es": 3, "en": 1}}
+    mixed = mixing.mix_sources(docs, "doc_id", "text", wanted).withColumn("now", F.col("mix_tokens") * F.col("mix_weight") / 1800)
+    assert not [w for w in recwarn if "target shares" in str(w.message)]
+    for column, value, share in (("source", "web", 0.3), ("source", None, 0.7), ("lang", "es", 0.75), ("lang", "en", 0.25)):
+        assert mixed.where(F.col(column).eqNullSafe(F.lit(value))).agg(F.sum("now")).first()[0] == pytest.approx(share, abs=2e-4)
+    # All Spanish texts are from one source, so they cannot be more than it.
+    tied = docs.withColumn("source", F.when(F.col("lang") == "es", "a").otherwise("b"))
+    with pytest.warns(UserWarning, match="missed by 0.[1-9]"):
+        mixing.mix_sources(tied, "doc_id", "text", {"source": {"a": 0.2, "b": 0.8}, "lang": {"es": 0.7, "en": 0.3}})
+
+
+def test_pipeline_draws_tokens_in_the_target_shares(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    tokens = F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")))
+    before, after = ({r.lang: r.n for r in df.groupBy("lang").agg(tokens.alias("n")).collect()} for df in (docs, corpus_pipeline.mix(spark, docs, "")))
+    scale = sum(n ** jobs.MIX["lang"] for n in before.values())
+    assert all(abs(after[c] / sum(after.values()) - n ** jobs.MIX["lang"] / scale) < 0.05 for c, n in before.items()), (before, after)
+
+
+def test_samples_are_bounded_whatever_the_number_of_tasks(spark):
+    rows = spark.range(0, 100_000, 1, 1000).withColumn("wide", F.repeat(F.lit("x"), 1000))
+    assert 2000 < hashed_sample(rows, 2500, "id").count() <= 2500
+    assert hashed_sample(rows.where("id < 50"), 50, "id").count() == 50
+    assert hashed_sample(rows.select(F.lit(1).alias("same")), 100, "same").count() <= 100
+
+
 def test_mixing_takes_odd_tables(spark):
     schema = "doc_id long, text string, source string"
     rows = [(None, None, None), (1, "", None), (1, "a b", "x"), (1, "a b", "x")]
@@ -145,7 +174,7 @@ def test_pipeline_stages_on_odd_documents(spark, odd, tiny):
         for name, stage in corpus_pipeline.STAGES:
             now = materialize(stage(spark, now, folder), "stage")
             if name != "pack":
-                assert now.columns == table.columns and now.count() <= before
+                assert now.columns == table.columns and (now.count() <= before or name == "mix")  # mixing may draw a row repeatedly
                 before = now.count()
             if name == "secrets":
                 assert now.where("text like '%password=abc%'").count() == 0

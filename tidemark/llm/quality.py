@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import text as words
-from tidemark.llm.tables import materialize
+from tidemark.llm.tables import hashed_sample, materialize
 from tidemark.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -174,7 +174,8 @@ def learn(df: DataFrame, labels: DataFrame, key: str, text: str, label: str = "q
           loss: float = 0.001) -> tuple[DataFrame, list[Forest], list[float]]:
     """The scored statistics of all rows, the forests and the limits; see ``judge`` for the parameters."""
     found = materialize(rule_statistics(df, key, text), "rule-statistics")
-    sample = features(found.orderBy(F.xxhash64("key", *COUNTS)).limit(trees * size).select(*COUNTS).toPandas())
+    sample = features(hashed_sample(found, trees * size, "key", *COUNTS).select(*COUNTS).toPandas())
+    sample = sample[np.lexsort(sample.T)]  # the same forests whatever order the rows come in
     forests = [Forest(sample[:, [i]], trees, size) for i in range(len(STATISTICS))]
 
     @F.pandas_udf("array<double>")
@@ -222,7 +223,7 @@ def judge(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     ``base_failed`` marks texts of under 10 words or with over 20 % of their
     words in repeated windows. Each of the ``STATISTICS`` has a forest of its own,
     so that a document which is odd in one of them stands out; ``anomalies``
-    lists the scores. The forests learn from a sample of ``trees * size``
+    lists the scores. The forests learn from a sample of nearly ``trees * size``
     documents, chosen by a hash of their key and statistics. All labelled
     documents that pass the base rules set the limits (see ``limits``), which a
     kept document does not exceed. Without good labels only the base rules

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import text as words
 from tidemark.llm.components import connected
-from tidemark.llm.tables import fresh_name, materialize
+from tidemark.llm.tables import fresh_name, hashed_sample, materialize
 from tidemark.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -117,7 +117,7 @@ def near_pairs(prints: DataFrame, distance: int, sample_size: int = 4096) -> Dat
     The parts and thresholds follow from a sample of ``sample_size``
     fingerprints and the number of all; any choice of them finds every pair.
     """
-    sample = prints.orderBy(F.xxhash64("fingerprint")).limit(sample_size).toPandas()["fingerprint"].to_numpy(np.int64)
+    sample = hashed_sample(prints, sample_size, "fingerprint").toPandas()["fingerprint"].to_numpy(np.int64)
     found = []
     for number, (own, threshold) in enumerate(allocate(sample.view(np.uint64), prints.count(), distance)):
         flips = [sum(1 << b for b in chosen) for t in range(threshold + 1) for chosen in combinations(own, t)]

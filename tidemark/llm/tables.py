@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.session import work_location
 
@@ -45,6 +46,20 @@ def scratch(spark: SparkSession, job: str) -> Iterator[Callable[[DataFrame, str]
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def hashed_sample(df: DataFrame, most: int, *columns: str) -> DataFrame:
+    """Nearly ``most`` rows of ``df``, and never more, chosen by a hash of ``columns``; all rows if there are no more.
+
+    Each row is judged where it is read, so the tasks together pass on about
+    ``most`` rows however many they are.
+    """
+    total = df.count()
+    if total <= most:
+        return df
+    # Four standard deviations below the limit, so that it cuts rows off only where very many are equal.
+    level = int((most - 4 * most ** 0.5) / total * (1 << 53))
+    return df.where(F.pmod(F.xxhash64(*columns), F.lit(1 << 53)) < max(level, 0)).limit(most)
+
+
 def fresh_name(prefix: str, taken: list[str]) -> str:
     """A column name that no input column has, whatever its case."""
     used = {c.lower() for c in taken}
