@@ -30,11 +30,16 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw documents so that sources, languages and topics come near their target shares."""
+    """Draw documents so that the tokens of sources, languages and topics have their target shares.
+
+    Documents of rare kinds may be drawn more than once; each draw is a row.
+    """
     topic = fresh_name("topic", docs.columns)
     powers = {topic if c == "topic" else c: p for c, p in jobs.MIX.items()}
-    mixed = mixing.mix_sources(docs.withColumn(topic, mixing.topic_of(F.col("text"))), "doc_id", "text", powers, repeat=False)
-    return mixed.where("mix_drawn").select(*(f"`{c}`" for c in docs.columns))
+    mixed = mixing.mix_sources(docs.withColumn(topic, mixing.topic_of(F.col("text"))), "doc_id", "text", powers)
+    draw = fresh_name("draw", mixed.columns)
+    drawn = mixed.withColumn(draw, F.explode(F.array_repeat(F.lit(1), F.col("mix_draws").cast("int"))))
+    return drawn.select(*(f"`{c}`" for c in docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
