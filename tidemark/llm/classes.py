@@ -3,8 +3,8 @@
 Exchange clustering puts words into classes so that neighbouring classes tell
 most about each other. A word's probability is that of its class after the
 class before it, times its share of the class. The most frequent words are
-clustered; words that follow in frequency join the class that suits their
-neighbours; all others form one class that leaves the context as it is.
+clustered; every other word of the training texts joins the class that suits its
+neighbours. Classes of frequent words are held in memory, those of all others in a table.
 """
 
 from __future__ import annotations
@@ -158,7 +158,7 @@ def last_known(classes: np.ndarray, starts: np.ndarray, end: int, rare: int) ->
 
 
 def score_texts(df: DataFrame, key: str, text: str, learn: Column, clustered: int = 1024, head: int = 1 << 17,
-                classes: int = 32) -> DataFrame:
+                classes: int = 32, sweeps: int = 2) -> DataFrame:
     """Log10 probability of every text under a class model and a unigram model.
 
     Both learn from the rows where ``learn`` holds. Tokens are lower-cased (A-Z)
@@ -168,9 +168,15 @@ def score_texts(df: DataFrame, key: str, text: str, learn: Column, clustered: in
     and to one unknown word) and ``score`` (classes). Null texts are empty. With
     nothing to learn from, every token is unknown.
 
-    All training tokens are counted. Only the ``head`` most frequent words (and
-    the pair counts of the ``clustered`` first ones) are held in memory; the
-    others are scored by joining them with the table of counts.
+    The ``clustered`` most frequent words are put into ``classes`` by exchange
+    clustering, for which their pair counts are held in memory. All other training
+    words join the class that fits their neighbours best: first the ``head`` most
+    frequent ones, in ``sweeps`` passes over the texts, then the rest by a
+    table with a row for each word, however many there are.
+
+    The class before a token is that of the last word among the first ``head``; rarer words
+    between leave it as it is. A word that training lacks has the probability of a
+    single unknown word under unigrams.
     """
     spark = df.sparkSession
     docs = df.select(F.col(f"`{key}`").alias("key"), F.coalesce(learn, F.lit(False)).alias("learned"), F.col(f"`{text}`").cast("string").alias("text"))
@@ -254,29 +260,66 @@ def score_texts(df: DataFrame, key: str, text: str, learn: Column, clustered: in
         fit = left @ to_class + right @ from_class - np.maximum(left.sum(1), right.sum(1))[:, None] * inside
         return pd.Series(fit.argmax(1).astype(np.int32))
 
-    joined = (tallied(context_keys).groupBy(F.shiftright("key", 8).alias("number"))
-              .agg(F.collect_list(F.shiftleft("n", 8).bitwiseOR(F.col("key").bitwiseAND(255))).alias("contexts"))  # one for each class and side
-              .select("number", best_class("contexts").alias("class")).toPandas())  # ``head`` rows at most
-    class_of[joined["number"].to_numpy(np.int64)] = joined["class"]
+    # How often each neighbour class stands on each side: one number for each.
+    contexts = F.collect_list(F.shiftleft("n", 8).bitwiseOR(F.col("side"))).alias("contexts")
+    for _ in range(sweeps):  # the first one knows only the classes of clustered neighbours
+        sides = tallied(context_keys).select(F.shiftright("key", 8).alias("number"), F.col("key").bitwiseAND(255).alias("side"), "n")
+        joined = sides.groupBy("number").agg(contexts).select("number", best_class("contexts").alias("class")).toPandas()  # ``head`` rows at most
+        class_of[joined["number"].to_numpy(np.int64)] = joined["class"]
+    # Words that never stand beside one with a class join the largest.
+    class_of[:size][class_of[:size] == rare] = int(np.argmax(inside))
+
+    def tail_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        """The words beyond the head, with the class before and after each and the row that it is in."""
+        for batch in batches:
+            for low, bounds, numbers in sequences(batch.column(1)):
+                own = class_of[numbers]
+                at = np.flatnonzero(own == rare)
+                part = batch.slice(low, len(bounds) - 1)
+                rows = part.column(0).to_numpy()[np.searchsorted(bounds, at, "right") - 1]
+                yield part.column(2).flatten().to_numpy(), last_known(own, bounds[:-1], classes, rare)[at], own[np.minimum(at + 1, len(own) - 1)], rows
+
+    def tail_sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for word, before, after, _ in tail_words(batches):
+            known = after != rare
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([word, word[known]])), pa.array(np.concatenate([before, 128 + after[known]]))],
+                                             names=["word", "side"])
+
+    def tail_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for word, before, _, rows in tail_words(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(word), pa.array(before)], names=["row", "word", "before"])
+
+    # None of these words is frequent, so they are shuffled by word once for both steps.
+    places = encoded.select("row", "tokens", "others", "learned")
+    tail = (places.where("learned").mapInArrow(tail_sides, "word long, side long").repartition("word")
+            .groupBy("word", "side").agg(F.count("*").alias("n")).groupBy("word").agg(contexts, F.sum(F.when(F.col("side") < 128, F.col("n"))).alias("n")))
+    tail = materialize(tail.withColumn("class", best_class("contexts")), "word-classes")
 
     def step_keys(numbers: np.ndarray, starts: np.ndarray) -> np.ndarray:
         own = class_of[numbers]
-        return last_known(own, starts, classes, rare) * (rare + 1) + own
+        return (last_known(own, starts, classes, rare) * (rare + 1) + own)[own != rare]
 
     found = tallied(step_keys).toPandas()
-    steps = np.zeros((rare + 1) ** 2)
-    steps[found["key"].to_numpy(np.int64)] = found["n"]
-    steps = steps.reshape(rare + 1, rare + 1)
+    steps = np.zeros((rare, rare + 1))
+    steps.flat[found["key"].to_numpy(np.int64)] = found["n"]
+    side = F.explode("contexts").alias("context")
+    more = (tail.select("class", side).select("class", F.col("context").bitwiseAND(255).alias("before"), F.shiftright("context", 8).alias("n"))
+            .where(F.col("before") < 128).groupBy("before", "class").agg(F.sum("n").alias("n")).toPandas())  # one row for each pair of classes
+    steps[more["before"].to_numpy(np.int64), more["class"].to_numpy(np.int64)] += more["n"].to_numpy(np.float64)
+    steps = steps[:, :rare]
+    unknown = min(0.5 / (tokens + 0.5 * (distinct + 1)), 0.5)
     # Few counts lean on the classes' overall shares.
-    overall = (steps.sum(0) + 0.5) / (steps.sum() + 0.5 * (rare + 1))
-    step = np.log10((steps + 5 * overall) / (steps.sum(1, keepdims=True) + 5))
+    overall = (steps.sum(0) + 0.5) / (steps.sum() + 0.5 * rare)
+    step = np.log10((steps + 5 * overall) / (steps.sum(1, keepdims=True) + 5) * (1 - unknown))
     seen = np.concatenate([lexicon.counts, [ends]]) + 0.5
-    within = np.bincount(class_of[:-1], weights=seen, minlength=rare + 1)
-    # Words beyond the head share the last class with head words that have no other, and one unknown word.
-    others = max(tokens - int(lexicon.counts.sum()) - ends, 0), max(distinct - size - (ends > 0), 0)
-    within[rare] += others[0] + 0.5 * (others[1] + 1)
+    within = np.bincount(class_of[:-1], weights=seen, minlength=rare)
+    sizes = tail.groupBy("class").agg(F.sum(F.col("n") + 0.5).alias("n")).toPandas()
+    within[sizes["class"].to_numpy(np.int64)] += sizes["n"].to_numpy(np.float64)
     emit = np.append(np.log10(seen / within[class_of[:-1]]), 0.0)
     single = np.append(np.log10(seen), 0.0)
+    # A class without words is never asked for. Words beyond the head are scored apart.
+    shares = step - np.log10(np.maximum(within, 0.5))
+    step = np.column_stack([step, np.zeros(rare)])
     model = spark.sparkContext.broadcast((class_of, step, emit, single))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -291,12 +334,14 @@ def score_texts(df: DataFrame, key: str, text: str, learn: Column, clustered: in
                 yield pa.RecordBatch.from_arrays(columns, names=["row", "key", "learned", "n_tokens", "logs", "singles"])
 
     scored = encoded.select("row", "key", "learned", "tokens").mapInArrow(score, f"row long, key {df.schema[key].dataType.simpleString()}, learned boolean, n_tokens long, logs double, singles double")
-    rest = (encoded.select("row", F.explode("others").alias("word")).join(counts, "word", "left")
-            .groupBy("row").agg(F.count("*").alias("n_others"), F.count("n").alias("n_seen"),
-                                F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("other_logs")))
+    found = places.mapInArrow(tail_places, "row long, word long, before long").join(tail.select("word", "class", "n"), "word", "left")
+    weight = F.log10(F.coalesce("n", F.lit(0)) + 0.5)
+    share = F.get(F.lit([float(x) for x in shares.ravel()]), (F.col("before") * rare + F.col("class")).cast("int"))
+    rest = found.groupBy("row").agg(F.count("*").alias("n_others"), F.count("n").alias("n_seen"), F.sum(weight).alias("other_singles"),
+                                    F.sum(F.coalesce(weight + share, F.lit(float(np.log10(unknown))))).alias("other_logs"))
     zero = F.lit(0)
-    n_others, n_seen, other_logs = (F.coalesce(c, zero) for c in ("n_others", "n_seen", "other_logs"))
+    n_others, n_seen, other_singles, other_logs = (F.coalesce(c, zero) for c in ("n_others", "n_seen", "other_singles", "other_logs"))
     return (scored.join(rest, "row", "left").select(
         "key", "learned", "n_tokens", (F.col("n_tokens") - n_others + n_seen - (0 if ends else 1)).alias("n_known"), F.lit(int(tokens)).cast("long").alias("train_tokens"),
-        (F.col("singles") + other_logs - F.col("n_tokens") * float(np.log10(tokens + 0.5 * (distinct + 1)))).alias("base_score"),
-        (F.col("logs") + other_logs - n_others * float(np.log10(within[rare]))).alias("score")))
+        (F.col("singles") + other_singles - F.col("n_tokens") * float(np.log10(tokens + 0.5 * (distinct + 1)))).alias("base_score"),
+        (F.col("logs") + other_logs).alias("score")))
