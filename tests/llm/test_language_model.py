@@ -68,3 +68,12 @@ def test_exchange_separates_two_kinds_of_words():
             pairs[a, b] = rng.integers(5, 20) if (a // 3) % 2 == (b // 3) % 2 else 0
     own = classes.exchange(pairs, 2)
     assert own[-1] == 2 and len({(own[a], (a // 3) % 2) for a in range(20)}) == 2
+
+
+def test_words_beyond_the_head_have_classes_too(spark):
+    # Made up: nouns follow one of the two most frequent words and verbs the other; only these two fit into the head.
+    texts = [f"{lead} {lead} {kind}{i % 30}" for i in range(300) for lead, kind in (("the", "noun"), ("to", "verb"))]
+    df = spark.createDataFrame([(i, t, True) for i, t in enumerate(texts)] + [(-1, "the the noun5", False), (-2, "the the verb5", False)],
+                               "id long, text string, learn boolean")
+    rows = {r[0]: r.score for r in classes.score_texts(df, "id", "text", F.col("learn"), clustered=2, head=2, classes=2).where("key < 0").collect()}
+    assert rows[-1] > rows[-2] + 1
