@@ -71,8 +71,9 @@ def export_collections(spark: SparkSession, folder: str, run: MigrationRun = RUN
     R.malformed(docs).write.parquet(os.path.join(work_location(spark, "export-quarantine"), "names"))
     write_export(docs, location)
     exported = read_export(spark, location)
-    lanes = H.digest_lanes(H.fingerprint_digest(F.col("fields"), run.fields_schema(exported), run.hints))
-    sums = exported.groupBy("collection_id").agg(F.count(F.lit(1)).alias("doc_count"), F.max("version_ns").alias("newest_ns"),
-                                                 *[F.bit_xor(x).alias(f"x{i}") for i, x in enumerate(lanes)])
+    # Digests are columns before they are aggregated: Spark takes no reflective call, as doubles need, inside an aggregate.
+    digests = exported.select("collection_id", "version_ns", H.fingerprint_digest(F.col("fields"), run.fields_schema(exported), run.hints).alias("digest"))
+    sums = digests.groupBy("collection_id").agg(F.count(F.lit(1)).alias("doc_count"), F.max("version_ns").alias("newest_ns"),
+                                                *[F.bit_xor(x).alias(f"x{i}") for i, x in enumerate(H.digest_lanes(F.col("digest")))])
     checksum = H.lanes_to_hex([F.coalesce(f"x{i}", F.lit(0).cast("bigint")) for i in range(H.XOR_LANES)])
     return sums.select("collection_id", "doc_count", "newest_ns", checksum.alias("checksum"))
