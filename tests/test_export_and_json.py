@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
+import models
 from tidemark.operators import replicate as R
 from tidemark.plans import export
 from tidemark.sources.json_feed import parse_records
@@ -38,6 +39,17 @@ def test_only_the_wanted_groups_files_are_read(spark, odd, tmp_path):
     assert several.count() == sum(R.scan_collection_group(read_table(spark, odd, "source_docs"), c).count() for c in ("orders", "users"))
 
 
+def test_each_group_has_its_count_newest_version_and_checksum(spark, odd):
+    expected = {}
+    for r in models.rows(odd, "source_docs", ["name", "version_ns", "fields"]):
+        if "/documents/" in r["name"]:
+            path = models.relative_path(r["name"]).split("/")
+            group = expected.setdefault(path[-2] if len(path) > 1 else None, [0, 0, 0])
+            group[:] = group[0] + 1, max(group[1], r["version_ns"]), group[2] ^ int(models.fingerprint(r["fields"]) if r["fields"] is not None else "0", 16)
+    got = {r.collection_id: [r.doc_count, r.newest_ns, int(r.checksum, 16)] for r in export.export_collections(spark, odd).collect()}
+    assert got == expected and len(got) > 1
+
+
 def test_broken_records_are_set_aside_whole(spark):
     # Made-up records, some cut off or damaged on purpose.
     good = '{"event_id":"a","event_ns":5,"unknown":{"x":[1]},"data":{"value":{"name":"n","fields":{"amount":-0.0,"blob":"AAE="}}}}'
