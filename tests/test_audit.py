@@ -168,3 +168,15 @@ def test_live_checksums_of_an_empty_feed_are_those_of_the_snapshot(spark, odd, t
     got = live.run_live_checksums(spark, odd, str(tmp_path / "state"), feed_location=str(feed))
     sums = verification.shard_checksums(spark, odd).where("side = 'source'").drop("side")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, sums.collect()))
+
+
+def test_live_checksums_are_kept_without_a_call_for_each_document(spark, odd, tmp_path):
+    expected = models.shard_sums({models.relative_path(n): f for n, f in _latest(odd).items() if models.comparable(n)})
+    feed, location = tmp_path / "feed", str(tmp_path / "state")
+    feed.mkdir()
+    for f in _split_feed(odd, 4):
+        shutil.copy(f, feed)
+    got = live.run_live_checksums(spark, odd, location, max_files_per_trigger=1, feed_location=str(feed), compact_every=2)
+    assert {r.shard: (r.doc_count, r.checksum) for r in got.collect()} == expected
+    assert {f.name for f in (tmp_path / "state" / "bases").iterdir()} >= {"covered=1", "covered=3"}
+    assert not (tmp_path / "state" / "progress" / "state").exists()  # no keyed state, so no call for each key

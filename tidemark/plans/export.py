@@ -12,7 +12,7 @@ from tidemark.functions import names as N
 from tidemark.operators import replicate as R
 from tidemark.plans.settings import RUN, MigrationRun
 from tidemark.session import work_location
-from tidemark.sources.tables import partition_values, read_table
+from tidemark.sources.tables import complete_partitions, partition_values, read_table
 
 GROUP = "group_key"
 
@@ -39,14 +39,9 @@ def write_export(docs: DataFrame, location: str) -> str:
     return target
 
 
-def _complete(spark: SparkSession, folder: str) -> bool:
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
-
-
 def read_export(spark: SparkSession, location: str) -> DataFrame:
     """All documents of the newest complete export, with their ``collection_id``."""
-    numbers = [n for n in partition_values(spark, location, "export") if _complete(spark, os.path.join(location, f"export={n}"))]
+    numbers = complete_partitions(spark, location, "export")
     if not numbers:
         raise ValueError(f"no complete export below {location}")
     return spark.read.parquet(os.path.join(location, f"export={numbers[-1]}"))

@@ -145,7 +145,8 @@ def hwm_filter_stream(spark: SparkSession, folder: str, run: MigrationRun = RUN,
 
 
 def run_live_checksums(spark: SparkSession, folder: str, location: str, run: MigrationRun = RUN,
-                       max_files_per_trigger: int | None = None, feed_location: str | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, feed_location: str | None = None,
+                       compact_every: int = 100) -> DataFrame:
     """Stream the source snapshot and its change feed into shard checksums kept below ``location``.
 
     A later run with the same ``location`` goes on after the last complete micro-batch.
@@ -165,7 +166,7 @@ def run_live_checksums(spark: SparkSession, folder: str, location: str, run: Mig
     untimed = (R.missing_event_time(feed, run.source_database).select("event_id", "arrival_ns", "attempt")
                .writeStream.format("parquet").option("path", os.path.join(location, "quarantine"))
                .option("checkpointLocation", os.path.join(location, "quarantine-checkpoint")).trigger(availableNow=True).start())
-    CS.keep_checksums(snapshot.unionByName(changes), location).awaitTermination()
+    CS.keep_checksums(snapshot.unionByName(changes), location, compact_every=compact_every).awaitTermination()
     untimed.awaitTermination()
     return CS.current_checksums(spark, location)
 
