@@ -254,8 +254,8 @@ def similar_documents(df: DataFrame, key: str, text: str, shingle: int = 5, perc
         measured = keep(measure(docs, shingle), "sets")
         rows = measured.where("slots is null")
         entries = keep(rare_shingles(docs, shingle, percent, total_load(measured)), "entries")
-        # Grouped by shingle once, for the three steps that follow.
-        entries = entries.repartition("token").distinct()
+        # Grouped by shingle once, for the steps that follow. With the filter, which leaves out nothing, Spark sees that they read the same rows.
+        entries = entries.where("token is not null and set is not null").repartition("token").distinct()
         members = F.bit_xor(F.xxhash64("set")).alias("members")
         shared = entries.groupBy("token").agg(F.min("set").alias("least"), F.max("set").alias("most"), F.count(F.lit(1)).alias("entries"), members)
         # Long near copies share many rare shingles, so many lists have the same members: one of them is enough.
