@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tidemark.llm import collocations
@@ -49,3 +50,22 @@ def test_tables_without_frequent_phrases_give_no_rows(spark):
     empty = spark.createDataFrame([], "text string, lang string, n long, key long")
     assert collocations.collocations(empty, "text", "lang").isEmpty()
     assert collocations.collocations(spark.createDataFrame([("a b c", "en")], "text string, lang string"), "text", "lang").isEmpty()
+
+
+def test_bitmap_takes_few_jobs_however_many_partitions(spark):
+    changed = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        spark.sparkContext.setJobGroup("bitmap", "bitmap of keys")
+        keys = [0, 5, 40_000, collocations.BITMAP_BITS - 1, collocations.BITMAP_BITS + 7, -1]
+        found = collocations.bitmap_of(spark.createDataFrame([(k,) for k in keys], "key long"))
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("bitmap")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    places = np.flatnonzero(np.unpackbits(found, bitorder="little")).tolist()
+    assert places == sorted({k % collocations.BITMAP_BITS for k in keys})
+    assert 0 < len(jobs) < 10

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tidemark.llm import jobs, mixing, simhash
-from tidemark.llm.components import connected
+from tidemark.llm.components import connected, joined
 from tidemark.llm.tables import hashed_sample, materialize
 
 
@@ -94,6 +94,15 @@ def test_components_of_chains_and_stars(spark):
     assert len(found) == len(nodes) and {r.node: r.root for r in found} == {n: r for n, r in roots_model(pairs, sorted(nodes | {5})).items() if n in nodes}
 
 
+def test_groups_joined_by_further_links(spark):
+    rng = np.random.default_rng(9)
+    first, more = ([(int(a), int(b)) for a, b in rng.integers(0, 200, (n, 2)) if a != b] for n in (70, 40))
+    groups = connected(spark.createDataFrame(first, "a long, b long"))
+    found = joined(groups, spark.createDataFrame(more, "a long, b long")).collect()
+    nodes = sorted({n for pair in first + more for n in pair})
+    assert len(found) == len(nodes) and {r.node: r.root for r in found} == roots_model(first + more, nodes)
+
+
 def test_raked_weights_match_the_target_shares(spark, tiny):
     docs = spark.read.parquet(f"{tiny}/documents.parquet").withColumn("topic", mixing.topic_of(F.col("text")))
     docs = docs.withColumn("lang", F.when(F.col("lang") != "es", F.col("lang"))).withColumn("mix_weight", F.lit("old"))

@@ -275,7 +275,7 @@ def bitmap_of(keys: DataFrame) -> np.ndarray:
     place = F.col("key").bitwiseAND(F.lit(BITMAP_BITS - 1)) + 1
     blocks = keys.groupBy(F.bitmap_bucket_number(place).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     found = np.zeros((BITMAP_BITS >> 15, 4096), np.uint8)
-    for row in blocks.toLocalIterator():
+    for row in blocks.collect():  # 8 MB at most
         found[row.block - 1] = np.frombuffer(row.bits, np.uint8)
     return found.reshape(-1)
 

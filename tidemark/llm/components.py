@@ -19,15 +19,30 @@ def connected(links: DataFrame) -> DataFrame:
     def signature(df: DataFrame):
         return df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
 
+    def both_ways(df: DataFrame, *ends: tuple[str, str]) -> DataFrame:
+        """A row ``a``, ``b`` for each two columns of a row."""
+        rows = F.array(*[F.struct(F.col(x).alias("a"), F.col(y).alias("b")) for x, y in ends])
+        return df.select(F.explode(rows).alias("link")).select("link.a", "link.b")
+
     near = Window.partitionBy("a")
-    links = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct(), "links")
-    before = None
-    while (now := signature(links)) != before:
-        before = now
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        larger = (both.withColumn("least", F.least("a", F.min("b").over(near))).where("b > a")
-                  .select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())
-        smaller = larger.withColumn("least", F.min("b").over(near))
-        smaller = smaller.select("a", F.col("least").alias("b")).unionByName(smaller.select(F.col("b").alias("a"), F.col("least").alias("b")))
+    links, before, now = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b"), None, ()
+    while now != before:
+        larger = (both_ways(links, ("a", "b"), ("b", "a")).withColumn("least", F.least("a", F.min("b").over(near))).where("b > a")
+                  .select(F.col("b").alias("a"), F.col("least").alias("b")))
+        smaller = both_ways(larger.withColumn("least", F.min("b").over(near)), ("a", "least"), ("b", "least"))
         links = materialize(smaller.where("a <> b").distinct(), "links")
+        before, now = now, signature(links)
     return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
+
+
+def joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (``node``, ``root``; see :func:`connected`) after ``links`` (a, b) between them and to further nodes.
+
+    Only the roots are connected anew, so the work grows with the links and not with the size of the groups.
+    """
+    for side in ("a", "b"):
+        roots = groups.select(F.col("node").alias(side), F.col("root").alias("top"))
+        links = links.join(roots, side, "left").withColumn(side, F.coalesce("top", side)).drop("top")
+    over = connected(links).select(F.col("node").alias("root"), F.col("root").alias("top"))
+    # What has no group here was alone until now.
+    return materialize(groups.join(over, "root", "full").select(F.coalesce("node", "root").alias("node"), F.coalesce("top", "root").alias("root")), "groups")

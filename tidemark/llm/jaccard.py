@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import text as words
 from tidemark.llm.collocations import bitmap_of
-from tidemark.llm.components import connected
+from tidemark.llm.components import connected, joined
 from tidemark.llm.tables import materialize, scratch
 from tidemark.session import ship_with_tasks
 
@@ -202,7 +202,7 @@ def likely_pairs(sets: np.ndarray, groups: np.ndarray, sizes: np.ndarray, bits:
 def pairs_between_groups(lists: DataFrame, percent: int, mode: str) -> DataFrame:
     """Pairs ``a``, ``b`` of sets from each index list (``token``) whose ``root`` differs; see :func:`likely_pairs`.
 
-    A list of more than :data:`LIST_BLOCK` sets is cut into blocks, and any two blocks meet in a task of their own.
+    A pair comes once for each list that it is in. A list of more than :data:`LIST_BLOCK` sets is cut into blocks, and any two blocks meet in a task of their own.
     """
     blocks = F.ceil(F.col("entries") / LIST_BLOCK).cast("int")
     own = F.pmod(F.xxhash64("set"), blocks).cast("int")
@@ -233,7 +233,7 @@ def pairs_between_groups(lists: DataFrame, percent: int, mode: str) -> DataFrame
             yield pairs(held, len(held))
 
     return (meets.select(place.alias("place"), "set", "root", "n", "bits").repartition("place").sortWithinPartitions("place")
-            .mapInArrow(scan, "a long, b long, differ long").distinct())
+            .mapInArrow(scan, "a long, b long, differ long"))
 
 
 def similar_documents(df: DataFrame, key: str, text: str, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -280,6 +280,8 @@ def similar_documents(df: DataFrame, key: str, text: str, shingle: int = 5, perc
             most = total - 2 * F.ceil(percent * total / (100 + percent))
             differ = F.aggregate(F.zip_with("x.shingles", "y.shingles", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda all_, n: all_ + n)
             likely = keep(with_both(pairs, wide, "left").where(F.coalesce(differ <= most, F.lit(True))).select("a", "b"), f"{name}-likely")
+            if likely.isEmpty():
+                return likely
             asked = likely.select(F.col("a").alias("set")).unionByName(likely.select(F.col("b").alias("set"))).distinct()
             held = keep(contents(docs, shingle, texts.join(asked, "set", "left_semi").select("set", "blob")), f"{name}-shingles")
             shared = F.size(F.array_intersect("x.shingles", "y.shingles"))
@@ -289,15 +291,13 @@ def similar_documents(df: DataFrame, key: str, text: str, shingle: int = 5, perc
         # A set answers with the closest of the first sets of its lists.
         first = pairs_between_groups(lists, percent, "first").groupBy("b").agg(F.min_by("a", F.struct("differ", "a")).alias("a"))
         compared = first = keep(first.select("a", "b"), "first-pairs")
-        links = linked(first, "first")
-        groups = connected(links)
+        groups = connected(linked(first, "first"))
         for mode in ("closest", "all"):
             placed = lists.drop("root").join(groups.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
             pairs = keep(pairs_between_groups(placed, percent, mode).select("a", "b").distinct().join(compared, ["a", "b"], "left_anti"), f"{mode}-pairs")
             more, compared = linked(pairs, mode), compared.unionByName(pairs)
             if not more.isEmpty():
-                links = links.unionByName(more)
-                groups = connected(links)
+                groups = joined(groups, more)
         firsts = rows.where("set is not null").groupBy("set").agg(F.min("key").alias("first"))
         named = firsts.join(groups.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
         lowest = named.groupBy("root").agg(F.min("first").alias("component"))
